@@ -36,22 +36,28 @@ def normalize_headers(df: DataFrame, renames: Mapping[str, str] | None = None) -
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             renames: Mapping[str, str] | None = None) -> DataFrame:
+             renames: Mapping[str, str] | None = None, normalize: bool = True) -> DataFrame:
     """Loads a CSV file with one header row into a staging DataFrame.
 
     With ``schema`` (recommended at scale, as it saves an inference pass) the
     file's header, after normalisation, must name exactly the schema's columns
     in order, and every row must have that width; otherwise the load fails.
     Without it the types are inferred. Empty unquoted fields are NULL; a
-    quoted empty string stays an empty string.
+    quoted empty string stays an empty string. With ``normalize=False`` the
+    headers are kept as written.
     """
+    def fix(name: str) -> str:
+        if renames and name in renames:
+            return renames[name]
+        return snake_case(name) if normalize else name
+
     options = dict(header="true", escape='"', mode="FAILFAST", nullValue="",
                    emptyValue="", enforceSchema="false")
     if schema is None:
         df = spark.read.options(inferSchema="true", **options).csv(path)
-        return normalize_headers(df, renames)
-    header = spark.read.options(header="true", escape='"').csv(path).columns
-    names = [(renames or {}).get(c, snake_case(c)) for c in header]
+        return df.toDF(*[fix(c) for c in df.columns])
+    header = spark.read.options(header="true", escape='"', inferSchema="false").csv(path).columns
+    names = [fix(c) for c in header]
     if names != schema.fieldNames():
         raise ValueError(f"{path}: header {names} does not match {schema.fieldNames()}")
     # Read with the file's own header names, then rename to the schema's.
