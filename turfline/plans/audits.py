@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import union_all
+from turfline.plans.tables import modeled_sql
 from turfline.schemas import KEYS, PLAYER_TABLES, SEASON_TABLES, STAT_TABLES
 from turfline.sources.layers import Layers, as_layers
 
@@ -114,3 +115,39 @@ def key_conflicts(spark: SparkSession, source: str | Layers) -> DataFrame:
               .where(F.col("rows") >= 2)
               .select(F.lit(t).alias("table_name"), "player_id", "year", "rows")
         for t in SEASON_TABLES])
+
+
+# --- SQL statements ----------------------------------------------------------------
+#
+# DuckDB SQL over the given tables that states each audit's result.
+
+AUDIT_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in ROW_COUNT_TABLES)
+
+AUDIT_PRIMARY_KEY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count, count(player_id) AS id_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {', '.join(KEYS[t])} FROM {t}
+                              WHERE {' AND '.join(f'{k} IS NOT NULL' for k in KEYS[t])}))
+         AS distinct_key_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {', '.join(KEYS[t])} FROM {t}
+                              WHERE {' AND '.join(f'{k} IS NOT NULL' for k in KEYS[t])}))
+         = count(*) AS key_holds
+FROM {t}""" for t in PLAYER_TABLES)
+
+AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name,
+       (SELECT count(player_id) FROM {t}) AS id_count,
+       (SELECT count(*) FROM {t} c JOIN players p ON c.player_id = p.player_id) AS joined_count,
+       (SELECT count(*) FROM {t} c WHERE c.player_id IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM players p WHERE p.player_id = c.player_id)) AS orphan_count"""
+    for t in STAT_TABLES)
+
+ORPHAN_STAT_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, player_id, count(*) AS rows FROM {t} c
+WHERE player_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM players p WHERE p.player_id = c.player_id)
+GROUP BY player_id""" for t in STAT_TABLES)
+
+KEY_CONFLICTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, player_id, year, count(*) AS rows
+FROM ({modeled_sql(t)}) GROUP BY player_id, year HAVING count(*) >= 2""" for t in SEASON_TABLES)

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from turfline.functions.cleaners import normalize_experience, split_year_range
 from turfline.operators.tables import union_all
 from turfline.plans import clean, model
+from turfline.plans.tables import MODELED_SEASONS_SQL, cleaned_sql, modeled_sql
+from turfline.plans.weather import (COLD_RUSHING_YARDS_SQL, DOME_PASSING_YARDS_SQL,
+                                    PLAYER_GAME_CONTEXT_SQL)
 from turfline.schemas import CLEANED, PLAYER_TABLES, SHORT_NAMES, STAGING, STAT_TABLES
 from turfline.session import checkpoint_root
-from turfline.sources.io import (create_view, load_csv, qualified, replace_table,
-                                 rewrite_table, write_snapshot, write_typed)
+from turfline.sources.io import (create_table_as, create_view, load_csv, qualified,
+                                 replace_table, rewrite_table, write_snapshot, write_typed)
 from turfline.sources.layers import Layers, as_layers
 
 
@@ -210,3 +213,73 @@ def clean_rb_games_in_place(spark: SparkSession, source: str | Layers,
     layers = as_layers(spark, source)
     replace_table(model.model_rb_games(layers.staging("rb_game_logs")), namespace, table)
     return clean_table_in_place(spark, namespace, table)
+
+
+def create_modeled_tables(spark: SparkSession, source: str | Layers,
+                          namespace: str = "modeled") -> DataFrame:
+    """First creation of the modeled layer: each table is created new, and the
+    job fails, leaving existing tables untouched, if one already exists.
+    Returns (table_name, row_count)."""
+    layers = as_layers(spark, source)
+    counts = []
+    plans = {SHORT_NAMES[t]: model.MODELERS[t](layers.staging(t)) for t in PLAYER_TABLES}
+    plans["seasons"] = model.model_seasons(*[layers.staging(t) for t in STAT_TABLES])
+    for name, plan in plans.items():
+        counts.append(_count(create_table_as(plan, namespace, name), table_name=name))
+    return union_all(*counts)
+
+
+def model_weather_tables(spark: SparkSession, source: str | Layers,
+                         namespace: str = "modeled") -> DataFrame:
+    """Replaces the modeled game scores (dates typed), teams and stadiums with
+    copies of staging; returns the modeled game scores."""
+    layers = as_layers(spark, source)
+    replace_table(layers.modeled("teams"), namespace, "teams")
+    replace_table(layers.modeled("stadiums"), namespace, "stadiums")
+    return replace_table(layers.modeled("game_scores"), namespace, "game_scores")
+
+
+# --- SQL statements ----------------------------------------------------------------
+#
+# DuckDB SQL over the given tables that states what each job reports.
+
+def _counts_sql(rows: list[tuple[str, ...]], count_sql: list[str], names: list[str]) -> str:
+    parts = []
+    for labels, count in zip(rows, count_sql):
+        cols = ", ".join(f"'{v}' AS {n}" for v, n in zip(labels, names))
+        parts.append(f"SELECT {cols}, ({count}) AS row_count")
+    return " UNION ALL ".join(parts)
+
+
+REFRESH_PLAYER_STATS_SQL = _counts_sql(
+    [(layer, SHORT_NAMES[t]) for t in PLAYER_TABLES for layer in ("modeled", "cleaned")]
+    + [("modeled", "seasons"), ("cleaned", "seasons")],
+    [f"SELECT count(*) FROM ({modeled_sql(t)})" for t in PLAYER_TABLES for _ in (0, 1)]
+    + [f"SELECT count(*) FROM ({MODELED_SEASONS_SQL})",
+       f"SELECT count(*) FROM (SELECT DISTINCT player_id FROM ({MODELED_SEASONS_SQL}))"],
+    ["layer", "table_name"])
+
+LOAD_STAGING_FILES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"CAST({len(STAGING[t].fields)} AS BIGINT) AS column_count FROM {t}" for t in PLAYER_TABLES)
+
+REFRESH_WEATHER_TABLES_SQL = _counts_sql(
+    [("staging", t) for t in ("game_scores", "teams", "stadiums")]
+    + [("modeled", t) for t in ("game_scores", "teams", "stadiums")] + [("cleaned", "stadiums")],
+    [f"SELECT count(*) FROM {t}" for t in ("game_scores", "teams", "stadiums")] * 2
+    + ["SELECT count(*) FROM stadiums"],
+    ["layer", "table_name"])
+
+PUBLISH_REPORTING_VIEWS_SQL = _counts_sql(
+    [("v_players_who_played_all_games",), ("v_average_rushing_yards_in_cold_weather",),
+     ("v_average_passing_yards_in_dome",)],
+    [f"SELECT count(*) FROM ({PLAYER_GAME_CONTEXT_SQL})",
+     f"SELECT count(*) FROM ({COLD_RUSHING_YARDS_SQL})",
+     f"SELECT count(*) FROM ({DOME_PASSING_YARDS_SQL})"],
+    ["view_name"])
+
+SNAPSHOT_STAGE_ROWS_SQL = _counts_sql(
+    [("read",), ("normalized",), ("cleaned",)], ["SELECT count(*) FROM players"] * 3, ["stage"])
+
+PREVIEW_ROWS_SQL = cleaned_sql(
+    "players", source="SELECT * FROM players ORDER BY player_id LIMIT 100")

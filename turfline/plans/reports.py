@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import above_mean, top_k
+from turfline.plans.tables import (CLEANED_DEFENSE_SQL, CLEANED_PASSING_SQL, CLEANED_PLAYERS_SQL,
+                                   CLEANED_RECEIVING_SQL, CLEANED_RUSHING_SQL,
+                                   CLEANED_SEASONS_SQL, MODELED_PASSING_SQL, MODELED_PLAYERS_SQL,
+                                   MODELED_RECEIVING_SQL, MODELED_RUSHING_SQL)
 from turfline.sources.layers import Layers, as_layers
 
 
@@ -355,3 +359,128 @@ def above_average_receptions(spark: SparkSession, source: str | Layers) -> DataF
     return above_mean(receiving, "receptions") \
         .select("player_id", "receptions", "yards_per_reception", "receiving_yards") \
         .orderBy(F.desc("receiving_yards"))
+
+
+# --- SQL statements ----------------------------------------------------------------
+#
+# DuckDB SQL over the staging tables that states what each report returns,
+# written the direct way (row-level joins, plain averages); the tests compare
+# the reports with them.
+
+PLAYERS_FROM_COLLEGE_SQL = "SELECT name FROM players WHERE college = 'Texas' ORDER BY name"
+FULL_SEASON_DEFENDERS_SQL = "SELECT name FROM defense_stats WHERE games_played = 16 ORDER BY name"
+HIGH_RATED_PASSERS_SQL = """
+SELECT name, passer_rating FROM passing_stats WHERE passer_rating > 80
+ORDER BY passer_rating DESC"""
+AWAY_WINS_SQL = """
+SELECT name FROM qb_game_logs WHERE outcome = 'W' AND home_or_away = 'Away' ORDER BY name"""
+HIGH_YARDAGE_RECEIVERS_SQL = """
+SELECT name, yards_per_game FROM receiving_stats WHERE yards_per_game >= 100
+ORDER BY yards_per_game DESC"""
+FOUR_TOUCHDOWN_GAMES_SQL = "SELECT name FROM rb_game_logs WHERE rushing_tds = '4' ORDER BY name"
+HIGH_VOLUME_RUSHERS_SQL = """
+SELECT name, rushing_attempts_per_game FROM rushing_stats WHERE rushing_attempts_per_game > 20
+ORDER BY rushing_attempts_per_game DESC"""
+
+COLLEGE_TOP_PASSERS_SQL = f"""
+SELECT p.name, s.passer_rating FROM ({MODELED_PLAYERS_SQL}) p JOIN ({MODELED_PASSING_SQL}) s
+  ON p.player_id = s.player_id
+WHERE s.passer_rating > 100 AND p.college = 'Texas' ORDER BY s.passer_rating DESC"""
+SHORT_BUSY_RUSHERS_SQL = f"""
+SELECT p.name, p.height__inches, s.rushing_attempts_per_game
+FROM ({MODELED_PLAYERS_SQL}) p JOIN ({MODELED_RUSHING_SQL}) s ON p.player_id = s.player_id
+WHERE s.rushing_attempts_per_game > 15 AND p.height__inches < 72
+ORDER BY p.height__inches"""
+HEAVY_TOP_PASSERS_SQL = f"""
+SELECT p.name, p.weight__lbs, s.passer_rating
+FROM ({MODELED_PLAYERS_SQL}) p JOIN ({MODELED_PASSING_SQL}) s ON p.player_id = s.player_id
+WHERE s.passer_rating > 100 AND p.weight__lbs >= 220 ORDER BY s.passer_rating DESC"""
+VETERAN_GAMES_PLAYED_SQL = f"""
+SELECT p.name, p.age, s.games_played
+FROM ({MODELED_PLAYERS_SQL}) p LEFT JOIN passing_stats s ON p.player_id = s.player_id
+WHERE p.age >= 35 ORDER BY p.age DESC"""
+HEAVY_PLAYER_RUSHING_SQL = f"""
+SELECT p.name, p.weight__lbs, s.rushing_attempts_per_game
+FROM ({MODELED_PLAYERS_SQL}) p LEFT JOIN ({MODELED_RUSHING_SQL}) s ON p.player_id = s.player_id
+WHERE p.weight__lbs >= 220 ORDER BY s.rushing_attempts_per_game DESC NULLS LAST"""
+QUARTERBACK_RECEIVING_SQL = f"""
+SELECT p.name, s.yards_per_game
+FROM ({MODELED_PLAYERS_SQL}) p LEFT JOIN ({MODELED_RECEIVING_SQL}) s ON p.player_id = s.player_id
+WHERE p.position = 'QB' ORDER BY s.yards_per_game DESC NULLS LAST"""
+
+PLAYERS_PER_COLLEGE_SQL = """
+SELECT college, count(DISTINCT player_id) AS players FROM players WHERE college IS NOT NULL
+GROUP BY college ORDER BY players DESC, college"""
+PLAYERS_PER_HIGH_SCHOOL_SQL = """
+SELECT high_school, count(DISTINCT player_id) AS players FROM players
+WHERE high_school IS NOT NULL GROUP BY high_school ORDER BY players DESC, high_school"""
+AVERAGE_HEIGHT_WEIGHT_BY_POSITION_SQL = """
+SELECT position, count(DISTINCT player_id) AS players,
+       avg(height__inches) AS avg_height_inches, avg(weight__lbs) AS avg_weight_lbs
+FROM (SELECT DISTINCT player_id, position, height__inches, weight__lbs FROM players)
+GROUP BY position"""
+WEIGHT_BY_POSITION_SQL = f"""
+SELECT position, avg(weight__lbs) AS avg_weight FROM ({CLEANED_PLAYERS_SQL})
+WHERE current_status = 'Active' GROUP BY position ORDER BY avg_weight DESC"""
+
+FULL_SEASON_COUNT_SQL = f"""
+SELECT count(player_id) AS player_count FROM ({CLEANED_SEASONS_SQL}) WHERE games_played = 16"""
+SHORT_SEASON_MAX_RUSHING_SQL = f"""
+SELECT max(r.rushing_yards) AS max_rushing_yards
+FROM ({CLEANED_RUSHING_SQL}) r JOIN ({CLEANED_SEASONS_SQL}) s ON r.player_id = s.player_id
+WHERE s.games_played <= 10 AND r.year >= 2000 GROUP BY r.year"""
+
+RECEPTION_YARDS_BY_POSITION_SQL = f"""
+SELECT r.position, avg(c.yards_per_reception) AS avg_yards_per_reception
+FROM ({CLEANED_RUSHING_SQL}) r JOIN ({CLEANED_RECEIVING_SQL}) c ON r.player_id = c.player_id
+WHERE r.position IN ('RB', 'WR', 'TE') GROUP BY r.position"""
+RECEPTION_YARDS_BY_POSITION_SAME_YEAR_SQL = f"""
+SELECT r.position, avg(c.yards_per_reception) AS avg_yards_per_reception
+FROM ({CLEANED_RUSHING_SQL}) r JOIN ({CLEANED_RECEIVING_SQL}) c
+  ON r.player_id = c.player_id AND r.year = c.year
+WHERE r.position IN ('RB', 'WR', 'TE') GROUP BY r.position"""
+
+CAREER_RUSHING_LEADERS_SQL = f"""
+SELECT p.name, CAST(sum(r.rushing_yards) AS BIGINT) AS career_rushing_yards
+FROM ({CLEANED_PLAYERS_SQL}) p JOIN ({CLEANED_RUSHING_SQL}) r ON p.player_id = r.player_id
+GROUP BY p.name HAVING sum(r.rushing_yards) > 0
+ORDER BY career_rushing_yards DESC, p.name NULLS FIRST LIMIT 25"""
+CAREER_TOUCHDOWN_LEADERS_SQL = f"""
+SELECT p.name, CAST(sum(s.td_passes) AS BIGINT) AS total_tds
+FROM ({CLEANED_PLAYERS_SQL}) p JOIN ({CLEANED_PASSING_SQL}) s ON p.player_id = s.player_id
+WHERE p.position = 'QB'
+GROUP BY p.name HAVING sum(s.td_passes) > 0
+ORDER BY total_tds DESC, p.name NULLS FIRST LIMIT 25"""
+CAREER_RUSHING_LEADERS_BY_PLAYER_SQL = f"""
+WITH totals AS (
+  SELECT player_id, CAST(sum(rushing_yards) AS BIGINT) AS career_rushing_yards
+  FROM ({CLEANED_RUSHING_SQL}) WHERE player_id IS NOT NULL GROUP BY player_id
+  HAVING sum(rushing_yards) > 0 ORDER BY career_rushing_yards DESC, player_id LIMIT 25)
+SELECT t.player_id, n.name, t.career_rushing_yards
+FROM totals t LEFT JOIN (SELECT DISTINCT player_id, name FROM players) n
+  ON t.player_id = n.player_id
+ORDER BY t.career_rushing_yards DESC, t.player_id"""
+
+ABOVE_AVERAGE_PASSERS_SQL = f"""
+WITH s AS ({CLEANED_PASSING_SQL})
+SELECT s.player_id, s.passer_rating FROM s JOIN ({CLEANED_PLAYERS_SQL}) p
+  ON s.player_id = p.player_id
+WHERE p.current_status = 'Active' AND p.position = 'QB'
+  AND s.passer_rating > (SELECT avg(passer_rating) FROM s)
+ORDER BY s.passer_rating DESC"""
+YOUNG_ABOVE_AVERAGE_TACKLERS_SQL = f"""
+WITH d AS ({CLEANED_DEFENSE_SQL})
+SELECT d.player_id, d.solo_tackles, p.position FROM d JOIN ({CLEANED_PLAYERS_SQL}) p
+  ON d.player_id = p.player_id
+WHERE d.solo_tackles > (SELECT avg(solo_tackles) FROM d) AND p.age <= 25
+ORDER BY d.solo_tackles DESC"""
+BELOW_AVERAGE_RUSH_ATTEMPTS_SQL = f"""
+WITH r AS ({CLEANED_RUSHING_SQL})
+SELECT player_id, rushing_yards FROM r
+WHERE rushing_attempts < (SELECT avg(rushing_attempts) FROM r)
+ORDER BY rushing_yards DESC"""
+ABOVE_AVERAGE_RECEPTIONS_SQL = f"""
+WITH c AS ({CLEANED_RECEIVING_SQL})
+SELECT player_id, receptions, yards_per_reception, receiving_yards FROM c
+WHERE receptions > (SELECT avg(receptions) FROM c)
+ORDER BY receiving_yards DESC"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turfline.plans import clean
+from turfline.plans.clean import THOUSANDS_MARKED, TOUCHDOWN_MARKED
+from turfline.schemas import CLEANED, KEYS, MODELED_COLUMNS, STAGING
 from turfline.sources.layers import Layers, as_layers
 
 
@@ -96,3 +98,134 @@ def cleaned_seasons_by_year(spark: SparkSession, source: str | Layers) -> DataFr
 def cleaned_stadiums(spark: SparkSession, source: str | Layers) -> DataFrame:
     return as_layers(spark, source).cleaned("stadiums")
 
+
+
+# --- SQL statements of the layers ------------------------------------------------
+#
+# DuckDB SQL over the staging tables, registered under their given names. They
+# state what each layer holds independently of the DataFrame code and are the
+# building blocks of the report statements that the tests compare with.
+
+def _number_sql(column: str, type_name: str, strip_t: bool, strip_commas: bool,
+                null_is_zero: bool) -> str:
+    expr = f"CASE WHEN {column} = '--' THEN '0' ELSE {column} END"
+    if null_is_zero:
+        expr = f"COALESCE({expr}, '0')"
+    if strip_t:
+        expr = f"replace({expr}, 'T', '')"
+    if strip_commas:
+        expr = f"replace({expr}, ',', '')"
+    return f"CAST(trim({expr}) AS {type_name}) AS {column}"
+
+
+def modeled_sql(table: str) -> str:
+    """SELECT of a modeled table: NULL keys dropped, projected, exact repeats removed."""
+    cols = ", ".join(MODELED_COLUMNS[table])
+    if table == "players":
+        return f"SELECT {cols} FROM players"
+    keys = " AND ".join(f"{k} IS NOT NULL" for k in KEYS[table])
+    return f"SELECT DISTINCT {cols} FROM {table} WHERE {keys}"
+
+
+def _game_date_sql(rollover: bool) -> str:
+    month = "CAST(split_part(game_date, '/', 1) AS INTEGER)"
+    day = "CAST(split_part(game_date, '/', 2) AS INTEGER)"
+    year = f"year + CASE WHEN {month} <= 2 THEN 1 ELSE 0 END" if rollover else "year"
+    return f"make_date(CAST({year} AS INTEGER), {month}, {day}) AS game_date"
+
+
+def cleaned_sql(table: str, rollover: bool = False, text_dates: bool = False,
+                source: str | None = None) -> str:
+    """SELECT of a cleaned table, over the modeled statement of the same table
+    (or over ``source``)."""
+    source = f"({source or modeled_sql(table)})"
+    if table == "players":
+        exprs = {
+            "birthday": ("CASE WHEN birthday IS NULL THEN NULL "
+                         "WHEN length(split_part(birthday, '/', 3)) <> 4 "
+                         "OR split_part(birthday, '/', 2) = '' THEN NULL "
+                         "ELSE make_date(CAST(split_part(birthday, '/', 3) AS INTEGER), "
+                         "CAST(split_part(birthday, '/', 1) AS INTEGER), "
+                         "CAST(split_part(birthday, '/', 2) AS INTEGER)) END AS birthday"),
+            "experience": ("CASE WHEN experience IS NULL THEN NULL ELSE "
+                           "rpad(left(replace(split_part(experience, ' ', 1), 'st', ''), 1), "
+                           "1, ' ') || ' Season(s)' END AS experience"),
+            "years_played": "'' AS years_played",
+            "year_started": ("CAST(trim(split_part(years_played, ' - ', 1)) AS BIGINT) "
+                             "AS year_started"),
+            "year_ended": "CAST(trim(split_part(years_played, ' - ', 2)) AS BIGINT) AS year_ended",
+        }
+    else:
+        staged = {f.name: f.dataType.simpleString() for f in STAGING[table].fields}
+        exprs = {}
+        for f in CLEANED[table].fields:
+            kind = f.dataType.simpleString()
+            if staged.get(f.name) == "string" and kind in ("bigint", "double"):
+                exprs[f.name] = _number_sql(
+                    f.name, "BIGINT" if kind == "bigint" else "DOUBLE",
+                    f.name in TOUCHDOWN_MARKED[table], f.name in THOUSANDS_MARKED[table],
+                    table == "defense_stats")
+        if table == "receiving_stats":
+            exprs["season"] = "CAST(NULL AS VARCHAR) AS season"
+        if table in ("qb_game_logs", "rb_game_logs"):
+            exprs["game_date"] = ("year || '-' || replace(game_date, '/', '-') AS game_date"
+                                  if text_dates else _game_date_sql(rollover))
+    cols = ", ".join(exprs.get(f.name, f.name) for f in CLEANED[table].fields)
+    return f"SELECT {cols} FROM {source}"
+
+
+MODELED_SEASONS_SQL = " UNION ALL ".join(
+    f"SELECT player_id, year, games_played FROM {t}" for t in (
+        "defense_stats", "passing_stats", "receiving_stats", "rushing_stats",
+        "rushing_stats", "qb_game_logs", "rb_game_logs"))
+
+CLEANED_SEASONS_SQL = f"""
+SELECT player_id, year, games_played FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id
+    ORDER BY year DESC NULLS LAST, games_played DESC NULLS LAST) AS rank
+  FROM ({MODELED_SEASONS_SQL})) WHERE rank = 1
+"""
+
+CLEANED_SEASONS_BY_YEAR_SQL = f"""
+SELECT player_id, year, max(games_played) AS games_played
+FROM ({MODELED_SEASONS_SQL}) GROUP BY player_id, year
+"""
+
+MODELED_GAME_SCORES_SQL = """
+SELECT * REPLACE (make_date(TRY_CAST(split_part(schedule_date, '/', 3) AS INTEGER),
+                            TRY_CAST(split_part(schedule_date, '/', 1) AS INTEGER),
+                            TRY_CAST(split_part(schedule_date, '/', 2) AS INTEGER))
+                  AS schedule_date)
+FROM game_scores
+"""
+
+CLEANED_STADIUMS_SQL = """
+SELECT stadium_name,
+       CASE WHEN stadium_location IS NULL THEN NULL
+            ELSE split_part(stadium_location, ',', 1) END AS stadium_city,
+       CASE WHEN stadium_location IS NULL THEN NULL
+            ELSE split_part(stadium_location, ',', 2) END AS stadium_state,
+       stadium_open, stadium_close, stadium_type, stadium_address,
+       stadium_weather_station_code, stadium_weather_type,
+       CAST(replace(stadium_capacity, ',', '') AS BIGINT) AS stadium_capacity,
+       stadium_surface, STATION AS station_id, NAME AS station_name,
+       LATITUDE AS latitude, LONGITUDE AS longitude, ELEVATION AS elevation
+FROM stadiums
+"""
+
+MODELED_PLAYERS_SQL = modeled_sql("players")
+MODELED_DEFENSE_SQL = modeled_sql("defense_stats")
+MODELED_PASSING_SQL = modeled_sql("passing_stats")
+MODELED_RECEIVING_SQL = modeled_sql("receiving_stats")
+MODELED_RUSHING_SQL = modeled_sql("rushing_stats")
+MODELED_QB_GAMES_SQL = modeled_sql("qb_game_logs")
+MODELED_RB_GAMES_SQL = modeled_sql("rb_game_logs")
+CLEANED_PLAYERS_SQL = cleaned_sql("players")
+CLEANED_DEFENSE_SQL = cleaned_sql("defense_stats")
+CLEANED_PASSING_SQL = cleaned_sql("passing_stats")
+CLEANED_RECEIVING_SQL = cleaned_sql("receiving_stats")
+CLEANED_RUSHING_SQL = cleaned_sql("rushing_stats")
+CLEANED_QB_GAMES_SQL = cleaned_sql("qb_game_logs")
+CLEANED_QB_GAMES_CALENDAR_DATES_SQL = cleaned_sql("qb_game_logs", rollover=True)
+CLEANED_RB_GAMES_SQL = cleaned_sql("rb_game_logs")
+CLEANED_RB_GAMES_TEXT_DATES_SQL = cleaned_sql("rb_game_logs", text_dates=True)

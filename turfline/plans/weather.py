@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import games_per_day, join_on_date, pair_mean, weighted_pairs
+from turfline.plans.tables import CLEANED_QB_GAMES_SQL, MODELED_GAME_SCORES_SQL
 from turfline.sources.layers import Layers, as_layers
 
 
@@ -217,3 +218,73 @@ def weather_passing_regression(spark: SparkSession, source: str | Layers,
     return solved.where(F.col("_guard").isNull()) \
                  .select(F.explode(terms).alias("t"), F.col("n").alias("rows")) \
                  .select("t.term", "t.coefficient", "rows")
+
+
+# --- SQL statements ----------------------------------------------------------------
+#
+# DuckDB SQL over the given tables, written the direct way: every (game row,
+# game) pair is built and averaged. The tests compare the reports with them.
+
+def rounded_mean_sql(expr: str, places: int = 2) -> str:
+    """Mean of ``expr`` (at most four decimals) rounded half away from zero,
+    computed in integers so that no binary fraction disturbs the rounding."""
+    units = f"sum(CAST(round({expr} * 10000) AS HUGEINT))"
+    n = f"count({expr})"
+    step = 10 ** (4 - places)
+    half = step // 2
+    return (f"CAST(CASE WHEN {units} >= 0 THEN ({units} + {half} * {n}) // ({step} * {n}) "
+            f"ELSE -((-{units} + {half} * {n}) // ({step} * {n})) END AS DOUBLE) / {10 ** places}")
+
+
+_PAIRS = f"""({CLEANED_QB_GAMES_SQL}) q JOIN ({MODELED_GAME_SCORES_SQL}) g
+  ON q.game_date = g.schedule_date AND q.year = g.schedule_season"""
+
+PLAYER_GAME_CONTEXT_SQL = f"""
+SELECT q.player_id, g.stadium, g.team_home, g.team_away, g.score_home, g.score_away,
+       g.schedule_season
+FROM {_PAIRS}"""
+
+WINDY_COMPLETION_RATE_SQL = f"""
+SELECT q.player_id, {rounded_mean_sql('q.completion_percentage')} AS avg_completion_percentage
+FROM {_PAIRS} WHERE g.weather_wind_mph > 20 GROUP BY q.player_id"""
+
+COLD_RUSHING_YARDS_SQL = f"""
+SELECT q.player_id, {rounded_mean_sql('q.rushing_yards')} AS avg_rushing_yards
+FROM {_PAIRS} WHERE g.weather_temperature < 20 GROUP BY q.player_id"""
+
+DOME_PASSING_YARDS_SQL = f"""
+SELECT q.player_id, avg(q.passing_yards) AS avg_passing_yards
+FROM ({CLEANED_QB_GAMES_SQL}) q JOIN ({MODELED_GAME_SCORES_SQL}) g
+  ON q.game_date = g.schedule_date
+WHERE g.weather_detail = 'DOME' GROUP BY q.player_id ORDER BY avg_passing_yards DESC"""
+
+DOME_PASSING_YARDS_SAME_SEASON_SQL = f"""
+SELECT q.player_id, avg(q.passing_yards) AS avg_passing_yards
+FROM {_PAIRS} WHERE g.weather_detail = 'DOME' GROUP BY q.player_id
+ORDER BY avg_passing_yards DESC"""
+
+RAIN_PASSING_EFFECT_SQL = f"""
+SELECT coalesce(contains(g.weather_detail, 'Rain'), false) AS rain, count(*) AS pairs,
+       avg(q.passing_yards) AS avg_passing_yards,
+       avg(q.completion_percentage) AS avg_completion_percentage
+FROM {_PAIRS} GROUP BY 1"""
+
+UNMATCHED_GAME_LOGS_SQL = f"""
+SELECT q.player_id, q.year, q.season, q.week, q.game_date FROM ({CLEANED_QB_GAMES_SQL}) q
+WHERE NOT EXISTS (SELECT 1 FROM ({MODELED_GAME_SCORES_SQL}) g
+                  WHERE g.schedule_date = q.game_date AND g.schedule_season = q.year)"""
+
+MATCH_LOGS_TO_OWN_GAME_SQL = f"""
+WITH q AS (
+  SELECT *, CAST(CASE WHEN month(game_date) <= 2 THEN game_date + INTERVAL 1 YEAR
+                      ELSE game_date END AS DATE) AS calendar_date
+  FROM ({CLEANED_QB_GAMES_SQL}))
+SELECT q.player_id, q.year, q.week, q.passing_yards, q.completion_percentage,
+       q.calendar_date AS game_date, g.team_home, g.team_away, g.score_home, g.score_away,
+       g.weather_temperature, g.weather_wind_mph, g.weather_detail
+FROM q JOIN ({MODELED_GAME_SCORES_SQL}) g
+  ON g.schedule_date = q.calendar_date AND g.schedule_season = q.year
+JOIN teams t
+  ON t.team_name = CASE WHEN q.home_or_away = 'Home' THEN g.team_away
+                        WHEN q.home_or_away = 'Away' THEN g.team_home END
+ AND t.team_id = q.opponent"""

@@ -8,11 +8,23 @@ definitions they stand for.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DataType, DateType, DoubleType, LongType,
+                               StringType, StructField, StructType)
+
+# The column types the tables use, by their SQL names.
+TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "double": DoubleType(),
+    "date": DateType(), "boolean": BooleanType(),
+}
 
 
 def ddl(text: str) -> StructType:
-    return StructType.fromDDL(text)
+    """``'a string, b bigint'`` as a StructType of nullable fields."""
+    fields = []
+    for part in text.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, TYPES[type_name], True))
+    return StructType(fields)
 
 
 # --- staging ---------------------------------------------------------------
