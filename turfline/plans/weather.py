@@ -162,18 +162,26 @@ FEATURES = ("weather_temperature", "weather_wind_mph", "dome")
 
 def weather_passing_regression(spark: SparkSession, source: str | Layers,
                                tolerance: float = 1e-12) -> DataFrame:
-    """Least-squares fit of passing yards on temperature, wind and dome.
+    """Least-squares fit of passing yards on temperature, wind and dome over
+    quarterback games matched to their own game; see :func:`fit_passing_yards`."""
+    rows = match_logs_to_own_game(spark, source).where(
+        F.col("passing_yards").isNotNull() & F.col("weather_temperature").isNotNull()
+        & F.col("weather_wind_mph").isNotNull())
+    return fit_passing_yards(rows, tolerance)
+
+
+def fit_passing_yards(rows: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Ordinary least squares with an intercept: passing yards on temperature,
+    wind and dome (1.0 when the weather detail is exactly ``'DOME'``).
 
     One aggregation computes the means and the population covariances of the
     label and the three features (Spark's covariance aggregates merge partial
     results stably); the 3x3 normal equations of the centred problem are then
     solved by Cramer's rule in column expressions, so the fit never leaves
     the DataFrame plan. Collinear features (a determinant of the correlation
-    matrix below ``tolerance``) fail the job.
+    matrix below ``tolerance``, which includes a constant feature) fail the job.
+    Returns (term, coefficient, rows).
     """
-    rows = match_logs_to_own_game(spark, source).where(
-        F.col("passing_yards").isNotNull() & F.col("weather_temperature").isNotNull()
-        & F.col("weather_wind_mph").isNotNull())
     data = rows.select(F.col("passing_yards").cast("double").alias("y"),
                        F.col("weather_temperature").cast("double").alias("t"),
                        F.col("weather_wind_mph").cast("double").alias("w"),
