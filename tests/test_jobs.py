@@ -96,3 +96,12 @@ def test_snapshot_dumps_three_stages(spark, data_dir, scratch):
     assert len(run) == len("YYYY_MM_DD_HH_MM_SS")
     assert sorted(os.listdir(f"{root}/{run}")) == ["cleaned", "normalized", "read"]
     assert spark.table(qualified(ns, "players")).count() == n
+
+
+def test_approx_distinct_keys_within_five_percent(spark, data_dir):
+    from turfline.plans import audits
+    root = f"{data_dir}/sf0.01"
+    for row in audits.approx_distinct_keys(spark, root).collect():
+        exact = spark.read.parquet(f"{root}/{row.table_name}.parquet") \
+                     .select("player_id").dropna().distinct().count()
+        assert abs(row.approx_distinct_players - exact) <= 0.05 * exact

@@ -51,16 +51,17 @@ def audit_primary_key(spark: SparkSession, source: str | Layers) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, source: str | Layers,
-                         rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL player ids per table (HyperLogLog++).
+                         lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL player ids per table, from HyperLogLog sketches.
 
-    With the default relative standard deviation of 1% an estimate is well
-    within 5% of the exact count, at a fixed few kilobytes of state per task.
+    Each task builds a fixed-size sketch (2^14 buckets by default, a relative
+    standard error near 0.8%, so a 5% error is some six standard errors away)
+    and the sketches are merged, with no shuffle of the ids themselves.
     """
     layers = as_layers(spark, source)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("player_id", lg_config_k))
     return union_all(*[
-        layers.staging(t).agg(F.approx_count_distinct("player_id", rsd)
-                              .alias("approx_distinct_players"))
+        layers.staging(t).agg(estimate.alias("approx_distinct_players"))
               .select(F.lit(t).alias("table_name"), "approx_distinct_players")
         for t in PLAYER_TABLES])
 
