@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from turfline.plans import audits, jobs, reports, tables, weather
+from turfline.plans import audits, games, jobs, reports, tables, weather
 from turfline.streaming import ingest
 
 CASES = [
@@ -74,6 +74,9 @@ CASES = [
     (weather.rain_passing_effect, weather.RAIN_PASSING_EFFECT_SQL),
     (weather.unmatched_game_logs, weather.UNMATCHED_GAME_LOGS_SQL),
     (weather.match_logs_to_own_game, weather.MATCH_LOGS_TO_OWN_GAME_SQL),
+    (games.team_season_records, games.TEAM_SEASON_RECORDS_SQL),
+    (games.points_by_stadium_type, games.POINTS_BY_STADIUM_TYPE_SQL),
+    (games.favorite_cover_rate, games.FAVORITE_COVER_RATE_SQL),
 ]
 
 JOB_CASES = [
