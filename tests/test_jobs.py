@@ -105,3 +105,20 @@ def test_approx_distinct_keys_within_five_percent(spark, data_dir):
         exact = spark.read.parquet(f"{root}/{row.table_name}.parquet") \
                      .select("player_id").dropna().distinct().count()
         assert abs(row.approx_distinct_players - exact) <= 0.05 * exact
+
+
+def test_reports_from_saved_tables_equal_reports_from_folder(spark, data_dir):
+    from tests.compare import normalized
+    from turfline.plans import reports, weather
+    from turfline.sources.layers import CatalogLayers
+    root = f"{data_dir}/sf0.001"
+    mod, cln = _ns("modeled"), _ns("cleaned")
+    jobs.refresh_player_stats(spark, root, mod, cln).collect()
+    jobs.model_weather_tables(spark, root, mod)
+    jobs.publish_reporting_views(spark, root, mod, cln, _ns("reporting")).collect()
+    saved = CatalogLayers(spark, {"modeled": mod, "cleaned": cln})
+    for query in (reports.career_rushing_leaders, reports.reception_yards_by_position,
+                  reports.above_average_passers, reports.full_season_count,
+                  weather.cold_rushing_yards):
+        assert normalized(query(spark, saved).collect()) == \
+            normalized(query(spark, root).collect()), query.__name__

@@ -162,7 +162,3 @@ def rounded_avg(c: Column | str, scale: int = 2) -> Column:
     """
     return F.round(F.avg(_col(c).cast("decimal(18,4)")), scale).cast("double")
 
-
-def exact_number(c: Column | str) -> Column:
-    """A number as an exact decimal, for sums that must not drift."""
-    return _col(c).cast("decimal(18,4)")
