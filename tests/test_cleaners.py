@@ -24,6 +24,7 @@ def test_sentinel_and_numbers(spark):
     df = values(spark, "v", "--", "-2", " 12 ", None)
     assert one(df, number_rule("v", LongType())) == [0, -2, 12, None]
     assert one(df, number_rule("v", LongType(), null_is_zero=True)) == [0, -2, 12, 0]
+    assert one(df, number_rule("v", LongType(), missing=None)) == [None, -2, 12, None]
 
 
 @pytest.mark.parametrize("bad", ["", "1.0", "abc"])

@@ -42,9 +42,17 @@ THOUSANDS_MARKED = {
 
 
 def number_rule(c: str, to_type, strip_t: bool = False, strip_commas: bool = False,
-                null_is_zero: bool = False, strict: bool = True) -> Column:
-    """The statistics number rule for one text column."""
-    expr = fill_sentinel_or_null(c) if null_is_zero else fill_sentinel(c)
+                null_is_zero: bool = False, strict: bool = True,
+                missing: str | None = "0") -> Column:
+    """The statistics number rule for one text column.
+
+    ``missing`` is what the ``'--'`` marker becomes: 0 by default, so that
+    unrecorded statistics count as zeros in averages; ``None`` keeps them out.
+    """
+    if null_is_zero and missing is not None:
+        expr = fill_sentinel_or_null(c, missing)
+    else:
+        expr = fill_sentinel(c, missing)
     if strip_t:
         expr = strip_marker(expr)
     if strip_commas:
@@ -53,7 +61,7 @@ def number_rule(c: str, to_type, strip_t: bool = False, strip_commas: bool = Fal
 
 
 def number_rules(table: str, schema: StructType, strict: bool = True,
-                 null_is_zero: bool = False) -> dict[str, Column]:
+                 null_is_zero: bool = False, missing: str | None = "0") -> dict[str, Column]:
     """Number rules for every column that is text in staging and numeric in ``schema``."""
     staged = {f.name: f.dataType for f in STAGING[table].fields}
     rules = {}
@@ -64,7 +72,7 @@ def number_rules(table: str, schema: StructType, strict: bool = True,
                 field.name, field.dataType,
                 strip_t=field.name in TOUCHDOWN_MARKED[table],
                 strip_commas=field.name in THOUSANDS_MARKED[table],
-                null_is_zero=null_is_zero, strict=strict)
+                null_is_zero=null_is_zero, strict=strict, missing=missing)
     return rules
 
 
@@ -82,30 +90,41 @@ def clean_players(modeled: DataFrame, strict: bool = True,
     return apply_rules(modeled, rules, CLEANED["players"])
 
 
-def clean_defense(modeled: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed defensive seasons; here NULL statistics become 0 as well."""
+def clean_defense(modeled: DataFrame, strict: bool = True,
+                  missing: str | None = "0") -> DataFrame:
+    """Typed defensive seasons; here NULL statistics become 0 as well.
+
+    With ``missing=None`` the ``'--'`` marker becomes NULL and NULLs stay NULL.
+    """
     schema = CLEANED["defense_stats"]
-    return apply_rules(modeled, number_rules("defense_stats", schema, strict, True), schema)
+    rules = number_rules("defense_stats", schema, strict, True, missing)
+    return apply_rules(modeled, rules, schema)
 
 
-def clean_passing(modeled: DataFrame, strict: bool = True) -> DataFrame:
+def clean_passing(modeled: DataFrame, strict: bool = True,
+                  missing: str | None = "0") -> DataFrame:
     schema = CLEANED["passing_stats"]
-    return apply_rules(modeled, number_rules("passing_stats", schema, strict), schema)
+    rules = number_rules("passing_stats", schema, strict, missing=missing)
+    return apply_rules(modeled, rules, schema)
 
 
-def clean_receiving(modeled: DataFrame, strict: bool = True) -> DataFrame:
+def clean_receiving(modeled: DataFrame, strict: bool = True,
+                    missing: str | None = "0") -> DataFrame:
     """Typed receiving seasons; gains an always-NULL ``season`` column."""
     schema = CLEANED["receiving_stats"]
-    return apply_rules(modeled, number_rules("receiving_stats", schema, strict), schema)
+    rules = number_rules("receiving_stats", schema, strict, missing=missing)
+    return apply_rules(modeled, rules, schema)
 
 
-def clean_rushing(modeled: DataFrame, strict: bool = True) -> DataFrame:
+def clean_rushing(modeled: DataFrame, strict: bool = True,
+                  missing: str | None = "0") -> DataFrame:
     schema = CLEANED["rushing_stats"]
-    return apply_rules(modeled, number_rules("rushing_stats", schema, strict), schema)
+    rules = number_rules("rushing_stats", schema, strict, missing=missing)
+    return apply_rules(modeled, rules, schema)
 
 
 def clean_qb_games(modeled: DataFrame, strict: bool = True,
-                   rollover_months: int = 0) -> DataFrame:
+                   rollover_months: int = 0, missing: str | None = "0") -> DataFrame:
     """Typed quarterback games.
 
     ``game_date`` is dated with the row's season year, so a January game lands
@@ -113,16 +132,16 @@ def clean_qb_games(modeled: DataFrame, strict: bool = True,
     next calendar year instead.
     """
     schema = CLEANED["qb_game_logs"]
-    rules = number_rules("qb_game_logs", schema, strict)
+    rules = number_rules("qb_game_logs", schema, strict, missing=missing)
     rules["game_date"] = compose_date("year", "game_date", rollover_months, strict)
     return apply_rules(modeled, rules, schema)
 
 
 def clean_rb_games(modeled: DataFrame, strict: bool = True,
-                   rollover_months: int = 0) -> DataFrame:
+                   rollover_months: int = 0, missing: str | None = "0") -> DataFrame:
     """Typed running-back games; see :func:`clean_qb_games` for ``game_date``."""
     schema = CLEANED["rb_game_logs"]
-    rules = number_rules("rb_game_logs", schema, strict)
+    rules = number_rules("rb_game_logs", schema, strict, missing=missing)
     rules["game_date"] = compose_date("year", "game_date", rollover_months, strict)
     return apply_rules(modeled, rules, schema)
 

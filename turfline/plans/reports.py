@@ -26,18 +26,27 @@ from turfline.sources.layers import Layers, as_layers
 
 # --- filters on staging ---------------------------------------------------------
 
+def _by_name(rows: DataFrame, *tie_break: str) -> DataFrame:
+    """The ``name`` column of ``rows`` in name order.
+
+    The extra sort keys make the order total, so the range partitioning of the
+    sort spreads the rows of one very common name over many tasks.
+    """
+    return rows.orderBy("name", *tie_break).select("name")
+
+
 def players_from_college(spark: SparkSession, source: str | Layers,
                          college: str = "Texas") -> DataFrame:
     """Names of profiles from one college, by name."""
     players = as_layers(spark, source).staging("players")
-    return players.where(F.col("college") == college).select("name").orderBy("name")
+    return _by_name(players.where(F.col("college") == college), "player_id")
 
 
 def full_season_defenders(spark: SparkSession, source: str | Layers,
                           games: int = 16) -> DataFrame:
     """Names on defensive seasons with exactly ``games`` games played, by name."""
     defense = as_layers(spark, source).staging("defense_stats")
-    return defense.where(F.col("games_played") == games).select("name").orderBy("name")
+    return _by_name(defense.where(F.col("games_played") == games), "player_id", "year", "team")
 
 
 def high_rated_passers(spark: SparkSession, source: str | Layers,
@@ -51,8 +60,8 @@ def high_rated_passers(spark: SparkSession, source: str | Layers,
 def away_wins(spark: SparkSession, source: str | Layers) -> DataFrame:
     """Names on quarterback games won away from home, by name."""
     games = as_layers(spark, source).staging("qb_game_logs")
-    return games.where((F.col("outcome") == "W") & (F.col("home_or_away") == "Away")) \
-                .select("name").orderBy("name")
+    won_away = games.where((F.col("outcome") == "W") & (F.col("home_or_away") == "Away"))
+    return _by_name(won_away, "player_id", "year", "season", "week")
 
 
 def high_yardage_receivers(spark: SparkSession, source: str | Layers,
@@ -70,7 +79,8 @@ def four_touchdown_games(spark: SparkSession, source: str | Layers,
     The comparison is on the raw text: ``' 4 '`` and ``'--'`` do not match.
     """
     games = as_layers(spark, source).staging("rb_game_logs")
-    return games.where(F.col("rushing_tds") == F.lit(touchdowns)).select("name").orderBy("name")
+    return _by_name(games.where(F.col("rushing_tds") == F.lit(touchdowns)),
+                    "player_id", "year", "season", "week")
 
 
 def high_volume_rushers(spark: SparkSession, source: str | Layers,
