@@ -122,3 +122,12 @@ def test_reports_from_saved_tables_equal_reports_from_folder(spark, data_dir):
                   weather.cold_rushing_yards):
         assert normalized(query(spark, saved).collect()) == \
             normalized(query(spark, root).collect()), query.__name__
+
+
+def test_replace_table_when_the_catalog_forgot_the_table(spark):
+    ns = _ns("modeled")
+    replace_table(spark.range(3), ns, "t")
+    # The catalog entry goes, the folder stays: as after a session whose
+    # catalog was not kept.
+    spark.sql(f"DROP TABLE {qualified(ns, 't')}")
+    assert replace_table(spark.range(5), ns, "t").count() == 5

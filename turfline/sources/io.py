@@ -86,11 +86,24 @@ def create_table_as(df: DataFrame, namespace: str, name: str) -> DataFrame:
     return spark.table(qualified(namespace, name))
 
 
+def table_location(spark: SparkSession, namespace: str, name: str) -> str:
+    """The folder of ``namespace.name``: a sub-folder of the namespace's location."""
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{name}"
+
+
 def replace_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Creates or replaces ``namespace.name`` with ``df``; rerunnable."""
+    """Creates or replaces ``namespace.name`` with ``df``; rerunnable.
+
+    The table is written at its fixed folder below the namespace's location
+    and registered there, so a rerun replaces it even when the catalog no
+    longer lists it (a session catalog that was not kept, a stop between the
+    write and the registration).
+    """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(namespace, name))
+    df.write.mode("overwrite").format("parquet") \
+        .option("path", table_location(spark, namespace, name)) \
+        .saveAsTable(qualified(namespace, name))
     return spark.table(qualified(namespace, name))
 
 
@@ -103,17 +116,14 @@ def rewrite_table(spark: SparkSession, namespace: str, name: str, transform) ->
     """Replaces a table with ``transform`` of itself.
 
     A table cannot be overwritten while it is being read, so the result is
-    written to a sibling table first, then the original is dropped and the
-    sibling renamed into its place.
+    written to a sibling table first; then the original's catalog entry is
+    dropped and the sibling renamed into its place.
     """
     target = qualified(namespace, name)
-    sibling_name = f"{name}__rewrite"
-    sibling = qualified(namespace, sibling_name)
-    spark.sql(f"DROP TABLE IF EXISTS {sibling}")
-    transform(spark.table(target)).write.mode("errorifexists").format("parquet") \
-        .saveAsTable(sibling)
+    sibling = replace_table(transform(spark.table(target)), namespace, f"{name}__rewrite")
+    del sibling
     spark.sql(f"DROP TABLE {target}")
-    spark.sql(f"ALTER TABLE {sibling} RENAME TO {target}")
+    spark.sql(f"ALTER TABLE {qualified(namespace, name + '__rewrite')} RENAME TO {target}")
     return spark.table(target)
 
 
