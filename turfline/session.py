@@ -14,7 +14,9 @@ def build_session(app_name: str = "turfline", master: str | None = None,
     """Return a session with adaptive execution on.
 
     On a cluster leave ``master`` unset so that the launcher decides; pass extra
-    settings (shuffle partitions, checkpoint folder, warehouse) through ``conf``.
+    settings through ``conf``: a shuffle partition count sized to the largest
+    shuffle (for example a few thousand for tens of terabytes), the shared
+    checkpoint folder and the warehouse.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,12 @@ def build_session(app_name: str = "turfline", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Scan splits and post-shuffle partitions of a few hundred megabytes
+        # keep task counts manageable on very large inputs while every
+        # partition still fits an executor's memory; adaptive execution
+        # coalesces the many initial shuffle partitions down to that size.
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     }
     settings.update(conf or {})
     for key, value in settings.items():

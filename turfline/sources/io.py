@@ -120,10 +120,10 @@ def rewrite_table(spark: SparkSession, namespace: str, name: str, transform) ->
     dropped and the sibling renamed into its place.
     """
     target = qualified(namespace, name)
-    sibling = replace_table(transform(spark.table(target)), namespace, f"{name}__rewrite")
-    del sibling
+    sibling = f"{name}__rewrite"
+    replace_table(transform(spark.table(target)), namespace, sibling)
     spark.sql(f"DROP TABLE {target}")
-    spark.sql(f"ALTER TABLE {qualified(namespace, name + '__rewrite')} RENAME TO {target}")
+    spark.sql(f"ALTER TABLE {qualified(namespace, sibling)} RENAME TO {target}")
     return spark.table(target)
 
 
