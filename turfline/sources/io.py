@@ -51,11 +51,14 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
             return renames[name]
         return snake_case(name) if normalize else name
 
+    # Spark reads a quoted empty field as its empty value and an unquoted one
+    # as its null value; an empty value that cannot occur in text keeps the
+    # two apart, and it is turned back into '' below.
     options = dict(header="true", escape='"', mode="FAILFAST", nullValue="",
-                   emptyValue="", enforceSchema="false")
+                   emptyValue=QUOTED_EMPTY, enforceSchema="false")
     if schema is None:
         df = spark.read.options(inferSchema="true", **options).csv(path)
-        return df.toDF(*[fix(c) for c in df.columns])
+        return _restore_empty(df.toDF(*[fix(c) for c in df.columns]))
     header = spark.read.options(header="true", escape='"', inferSchema="false").csv(path).columns
     names = [fix(c) for c in header]
     if names != schema.fieldNames():
@@ -64,7 +67,16 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     file_schema = StructType([f.__class__(h, f.dataType, True)
                               for h, f in zip(header, schema.fields)])
     df = spark.read.options(**options).schema(file_schema).csv(path)
-    return df.toDF(*schema.fieldNames())
+    return _restore_empty(df.toDF(*schema.fieldNames()))
+
+
+QUOTED_EMPTY = "\u0000"
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.col(c) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+        if t == "string" else F.col(c) for c, t in df.dtypes])
 
 
 # --- catalog tables --------------------------------------------------------
