@@ -131,3 +131,18 @@ def test_replace_table_when_the_catalog_forgot_the_table(spark):
     # catalog was not kept.
     spark.sql(f"DROP TABLE {qualified(ns, 't')}")
     assert replace_table(spark.range(5), ns, "t").count() == 5
+
+
+def test_views_return_the_rows_of_their_reports(spark, data_dir):
+    from tests.compare import normalized
+    from turfline.plans import weather
+    root = f"{data_dir}/sf0.001"
+    mod, cln, rep = _ns("modeled"), _ns("cleaned"), _ns("reporting")
+    jobs.publish_reporting_views(spark, root, mod, cln, rep).collect()
+    for view, query in (("v_players_who_played_all_games", weather.player_game_context),
+                        ("v_average_rushing_yards_in_cold_weather", weather.cold_rushing_yards),
+                        ("v_average_passing_yards_in_dome", weather.dome_passing_yards)):
+        published = spark.table(qualified(rep, view))
+        expected = query(spark, root)
+        assert published.columns == expected.columns
+        assert normalized(published.collect()) == normalized(expected.collect()), view
