@@ -53,3 +53,21 @@ def test_pair_reports_do_not_build_pairs(spark, data_dir):
     # aggregation input is one row per game row.
     text = plan(weather.cold_rushing_yards(spark, f"{data_dir}/sf0.001"))
     assert "count(1)" in text and "weather_temperature" in text
+
+
+@pytest.mark.parametrize("query,partial", [
+    (tables.cleaned_seasons, "partial_max(struct("),
+    (tables.cleaned_seasons_by_year, "partial_max(games_played"),
+    (reports.career_rushing_leaders, "partial_sum(rushing_yards"),
+    (reports.reception_yards_by_position, "partial_count(1)"),
+    (audits.audit_foreign_keys, "partial_count(1)"),
+], ids=lambda v: getattr(v, "__name__", "partial"))
+def test_keyed_aggregates_combine_before_the_shuffle(spark, data_dir, query, partial):
+    # A player id holding a large share of the rows must be reduced map-side:
+    # the partial aggregate sits below the exchange on the key.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query(spark, f"{data_dir}/sf0.001").explain()
+    tree = out.getvalue()
+    exchange = tree.index("Exchange hashpartitioning")
+    assert partial in tree[exchange:], "no partial aggregate below the first exchange"
