@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from turfline.operators.tables import (above_mean, latest_per_key, model_entity, pair_mean,
-                                       union_distinct)
+from turfline.operators.tables import above_mean, model_entity, pair_mean, union_distinct
 from turfline.plans import clean, model
 
 

@@ -29,10 +29,18 @@ def snake_case(header: str) -> str:
     return re.sub(r"[^0-9a-z]", "_", header.lower()).rstrip("_")
 
 
+def header_name(header: str, renames: Mapping[str, str] | None = None,
+                normalize: bool = True) -> str:
+    """A file header's column name: an explicit rename, else its snake-case
+    form (or the header itself when not normalising)."""
+    if renames and header in renames:
+        return renames[header]
+    return snake_case(header) if normalize else header
+
+
 def normalize_headers(df: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Renames every column to its snake-case form (or an explicit rename)."""
-    renames = renames or {}
-    return df.toDF(*[renames.get(c, snake_case(c)) for c in df.columns])
+    return df.toDF(*[header_name(c, renames) for c in df.columns])
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -46,11 +54,6 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     quoted empty string stays an empty string. With ``normalize=False`` the
     headers are kept as written.
     """
-    def fix(name: str) -> str:
-        if renames and name in renames:
-            return renames[name]
-        return snake_case(name) if normalize else name
-
     # Spark reads a quoted empty field as its empty value and an unquoted one
     # as its null value; an empty value that cannot occur in text keeps the
     # two apart, and it is turned back into '' below.
@@ -58,9 +61,9 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | None = None,
                    emptyValue=QUOTED_EMPTY, enforceSchema="false")
     if schema is None:
         df = spark.read.options(inferSchema="true", **options).csv(path)
-        return _restore_empty(df.toDF(*[fix(c) for c in df.columns]))
+        return _restore_empty(df.toDF(*[header_name(c, renames, normalize) for c in df.columns]))
     header = spark.read.options(header="true", escape='"', inferSchema="false").csv(path).columns
-    names = [fix(c) for c in header]
+    names = [header_name(c, renames, normalize) for c in header]
     if names != schema.fieldNames():
         raise ValueError(f"{path}: header {names} does not match {schema.fieldNames()}")
     # Read with the file's own header names, then rename to the schema's.
@@ -150,7 +153,3 @@ def write_snapshot(df: DataFrame, folder: str, stage: str) -> None:
     """Dumps a stage's rows as JSON lines under ``folder/stage``, NULLs written as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/{stage}")
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """A one-row DataFrame holding ``df``'s row count."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
