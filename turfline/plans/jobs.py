@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,26 @@ from turfline.plans.weather import (COLD_RUSHING_YARDS_SQL, DOME_PASSING_YARDS_S
                                     PLAYER_GAME_CONTEXT_SQL)
 from turfline.schemas import CLEANED, PLAYER_TABLES, SHORT_NAMES, STAGING, STAT_TABLES
 from turfline.session import checkpoint_root
-from turfline.sources.io import (create_table_as, create_view, load_csv, qualified,
-                                 replace_table, rewrite_table, write_snapshot, write_typed)
+from turfline.sources.io import (create_table_as, create_view, ensure_namespace, load_csv,
+                                 qualified, replace_table, rewrite_table, write_snapshot,
+                                 write_typed)
 from turfline.sources.layers import Layers, as_layers
 
 
+def run_all(tasks: list, workers: int = 4) -> list:
+    """Runs independent write steps as concurrent Spark jobs, in task order.
+
+    Small tables leave most of a cluster idle when written one after another;
+    submitting them together lets the scheduler fill it. Every step is
+    awaited, and the first failure is raised after all have finished, so a
+    rerun finds each table either replaced or untouched.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+    return [future.result() for future in futures]
+
+
 def _count(table: DataFrame, **labels: str) -> DataFrame:
     return table.agg(F.count(F.lit(1)).alias("row_count")).select(
         *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
@@ -39,20 +55,32 @@ def _count(table: DataFrame, **labels: str) -> DataFrame:
 def refresh_player_stats(spark: SparkSession, source: str | Layers,
                          modeled_ns: str = "modeled", cleaned_ns: str = "cleaned") -> DataFrame:
     """Staging to modeled to cleaned for profiles, the six statistics tables
-    and seasons; returns (layer, table_name, row_count) for the 16 tables."""
+    and seasons; returns (layer, table_name, row_count) for the 16 tables.
+
+    Each cleaned table is read from the modeled table just saved, which cuts
+    the lineage; the eight table chains are independent and run concurrently.
+    """
     layers = as_layers(spark, source)
-    counts = []
-    for table in PLAYER_TABLES:
+    for namespace in (modeled_ns, cleaned_ns):
+        ensure_namespace(spark, namespace)
+
+    def refresh(table: str) -> tuple[DataFrame, DataFrame]:
         name = SHORT_NAMES[table]
         modeled = replace_table(model.MODELERS[table](layers.staging(table)), modeled_ns, name)
-        cleaned = replace_table(clean.CLEANERS[table](modeled), cleaned_ns, name)
+        return modeled, replace_table(clean.CLEANERS[table](modeled), cleaned_ns, name)
+
+    def refresh_seasons() -> tuple[DataFrame, DataFrame]:
+        seasons = replace_table(model.model_seasons(*[layers.staging(t) for t in STAT_TABLES]),
+                                modeled_ns, "seasons")
+        return seasons, write_typed(clean.clean_seasons(seasons), cleaned_ns, "seasons",
+                                    CLEANED["seasons"])
+
+    tasks = [lambda t=t: refresh(t) for t in PLAYER_TABLES] + [refresh_seasons]
+    names = [SHORT_NAMES[t] for t in PLAYER_TABLES] + ["seasons"]
+    counts = []
+    for name, (modeled, cleaned) in zip(names, run_all(tasks)):
         counts += [_count(modeled, layer="modeled", table_name=name),
                    _count(cleaned, layer="cleaned", table_name=name)]
-    seasons = replace_table(model.model_seasons(*[layers.staging(t) for t in STAT_TABLES]),
-                            modeled_ns, "seasons")
-    kept = write_typed(clean.clean_seasons(seasons), cleaned_ns, "seasons", CLEANED["seasons"])
-    counts += [_count(seasons, layer="modeled", table_name="seasons"),
-               _count(kept, layer="cleaned", table_name="seasons")]
     return union_all(*counts)
 
 
@@ -62,16 +90,20 @@ def load_staging_files(spark: SparkSession, files: Mapping[str, str],
     staging tables with snake-case names and the staging types.
 
     Returns (table_name, row_count, column_count) per file. A header or row
-    that does not fit the table's schema fails the job.
+    that does not fit the table's schema fails the job. Files load concurrently.
     """
-    out = []
-    for table, path in files.items():
-        schema = STAGING[table]
-        saved = replace_table(load_csv(spark, path, schema), namespace, table)
-        out.append(saved.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "row_count",
-            F.lit(len(schema.fields)).cast("bigint").alias("column_count")))
-    return union_all(*out)
+    ensure_namespace(spark, namespace)
+
+    def load(table: str, path: str) -> DataFrame:
+        return replace_table(load_csv(spark, path, STAGING[table]), namespace, table)
+
+    tables = list(files.items())
+    saved = run_all([lambda t=t, p=p: load(t, p) for t, p in tables])
+    return union_all(*[
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias("table_name"), "row_count",
+            F.lit(len(STAGING[t].fields)).cast("bigint").alias("column_count"))
+        for (t, _), df in zip(tables, saved)])
 
 
 def refresh_weather_tables(spark: SparkSession, files: Mapping[str, str],
@@ -80,17 +112,23 @@ def refresh_weather_tables(spark: SparkSession, files: Mapping[str, str],
     """Loads the game-scores, teams and stadiums CSV files (headers equal to the
     column names) into staging, replaces the modeled copies (game dates typed)
     and the cleaned stadiums; returns (layer, table_name, row_count)."""
-    counts = []
-    for table in ("game_scores", "teams", "stadiums"):
+    for namespace in (staging_ns, modeled_ns, cleaned_ns):
+        ensure_namespace(spark, namespace)
+
+    def refresh(table: str) -> list[DataFrame]:
         staged = replace_table(load_csv(spark, files[table], STAGING[table], normalize=False),
                                staging_ns, table)
         modeled = model.model_game_scores(staged) if table == "game_scores" else staged
-        modeled = replace_table(modeled, modeled_ns, table)
-        counts += [_count(staged, layer="staging", table_name=table),
-                   _count(modeled, layer="modeled", table_name=table)]
+        out = [staged, replace_table(modeled, modeled_ns, table)]
         if table == "stadiums":
-            cleaned = replace_table(clean.clean_stadiums(modeled), cleaned_ns, table)
-            counts.append(_count(cleaned, layer="cleaned", table_name=table))
+            out.append(replace_table(clean.clean_stadiums(out[1]), cleaned_ns, table))
+        return out
+
+    tables = ("game_scores", "teams", "stadiums")
+    counts = []
+    for table, written in zip(tables, run_all([lambda t=t: refresh(t) for t in tables])):
+        for layer, df in zip(("staging", "modeled", "cleaned"), written):
+            counts.append(_count(df, layer=layer, table_name=table))
     return union_all(*counts)
 
 
