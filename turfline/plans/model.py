@@ -64,9 +64,10 @@ def model_seasons(defense: DataFrame, passing: DataFrame, receiving: DataFrame,
                   rushing: DataFrame, qb_games: DataFrame, rb_games: DataFrame) -> DataFrame:
     """Stacks (player_id, year, games_played) from the six staging statistics tables.
 
-    Nothing is filtered or deduplicated. Rushing rows appear twice, as in the
-    original seasons table, and game-log rows carry their per-game count (0 or
-    1) beside the per-season counts of the season tables.
+    Nothing is filtered or deduplicated. The seasons table is defined with the
+    rushing table stacked twice, so rushing rows appear twice; game-log rows
+    carry their per-game count (0 or 1) beside the per-season counts of the
+    season tables.
     """
     cols = ["player_id", "year", "games_played"]
     parts = [t.select(*cols) for t in (defense, passing, receiving, rushing, rushing,
