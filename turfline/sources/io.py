@@ -150,6 +150,10 @@ def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> D
 
 
 def write_snapshot(df: DataFrame, folder: str, stage: str) -> None:
-    """Dumps a stage's rows as JSON lines under ``folder/stage``, NULLs written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/{stage}")
+    """Dumps a stage's rows as JSON lines under ``folder/stage``, NULLs written as null.
+
+    The stage folder must not exist yet: a dump never replaces earlier files.
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", "false") \
+        .json(f"{folder}/{stage}")
 
