@@ -46,7 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     that the data survives the loss of any executor. When the setting is
     absent the catalog's warehouse folder is used instead.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Spark Connect sessions expose no SparkContext.
+            root = None
     if not root:
         # Fall back to the warehouse, which a cluster keeps on shared storage.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
