@@ -326,7 +326,10 @@ def career_rushing_leaders_by_player(spark: SparkSession, source: str | Layers,
         .groupBy("player_id").agg(F.sum("rushing_yards").alias("career_rushing_yards")) \
         .where(F.col("career_rushing_yards") > 0)
     leaders = top_k(totals, "career_rushing_yards", k, "player_id")
-    names = layers.staging("players").select("player_id", "name").distinct()
+    # Only the winners' names are looked up: the semi-join builds on the k ids,
+    # so the profile table is scanned once and never shuffled whole.
+    names = layers.staging("players").select("player_id", "name") \
+        .join(leaders.select("player_id"), "player_id", "left_semi").distinct()
     return leaders.join(names, "player_id", "left") \
                   .select("player_id", "name", "career_rushing_yards") \
                   .orderBy(F.desc("career_rushing_yards"), F.asc("player_id"))
