@@ -74,6 +74,7 @@ CASES = [
     (weather.rain_passing_effect, weather.RAIN_PASSING_EFFECT_SQL),
     (weather.unmatched_game_logs, weather.UNMATCHED_GAME_LOGS_SQL),
     (weather.match_logs_to_own_game, weather.MATCH_LOGS_TO_OWN_GAME_SQL),
+    (reports.top_rushing_seasons_by_position, reports.TOP_RUSHING_SEASONS_BY_POSITION_SQL),
     (games.team_season_records, games.TEAM_SEASON_RECORDS_SQL),
     (games.points_by_stadium_type, games.POINTS_BY_STADIUM_TYPE_SQL),
     (games.favorite_cover_rate, games.FAVORITE_COVER_RATE_SQL),

@@ -45,6 +45,7 @@ CASES = [
     (reports.above_average_receptions, [desc("receiving_yards")]),
     (weather.dome_passing_yards, [desc("avg_passing_yards")]),
     (weather.dome_passing_yards_same_season, [desc("avg_passing_yards")]),
+    (reports.top_rushing_seasons_by_position, [asc("year"), asc("position"), asc("rank")]),
     (games.team_season_records, [asc("schedule_season"), asc("team_id")]),
     (games.favorite_cover_rate, [asc("schedule_season")]),
 ]

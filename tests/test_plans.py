@@ -71,3 +71,12 @@ def test_keyed_aggregates_combine_before_the_shuffle(spark, data_dir, query, par
     tree = out.getvalue()
     exchange = tree.index("Exchange hashpartitioning")
     assert partial in tree[exchange:], "no partial aggregate below the first exchange"
+
+
+def test_ranked_top_k_limits_each_task_before_the_shuffle(spark, data_dir):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        reports.top_rushing_seasons_by_position(spark, f"{data_dir}/sf0.001").explain()
+    tree = out.getvalue()
+    exchange = tree.index("Exchange hashpartitioning(position")
+    assert "WindowGroupLimit" in tree[exchange:] and "Partial" in tree[exchange:]

@@ -13,7 +13,7 @@ skew and repeated profile rows act as a multiplier, not as extra rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import above_mean, top_k
@@ -335,6 +335,26 @@ def career_rushing_leaders_by_player(spark: SparkSession, source: str | Layers,
                   .orderBy(F.desc("career_rushing_yards"), F.asc("player_id"))
 
 
+def top_rushing_seasons_by_position(spark: SparkSession, source: str | Layers,
+                                    k: int = 3) -> DataFrame:
+    """The ``k`` largest rushing-yards seasons per position and year.
+
+    Ranked with ``row_number`` over (position, year), ties broken by player id;
+    seasons without yards are not ranked. Spark applies the rank limit inside
+    each task before the shuffle, so a position holding most of the rows
+    still sends at most ``k`` rows per task and group.
+    """
+    rushing = as_layers(spark, source).cleaned("rushing_stats") \
+        .where(F.col("rushing_yards").isNotNull())
+    order = Window.partitionBy("position", "year") \
+        .orderBy(F.desc("rushing_yards"), F.asc("player_id"))
+    ranked = rushing.select("position", "year", "player_id", "rushing_yards",
+                            F.row_number().over(order).alias("rank"))
+    return ranked.where(F.col("rank") <= k) \
+        .select("position", "year", "rank", "player_id", "rushing_yards") \
+        .orderBy("year", "position", "rank")
+
+
 def above_average_passers(spark: SparkSession, source: str | Layers,
                           status: str = "Active", position: str = "QB") -> DataFrame:
     """Passing seasons of active quarterbacks rated above the all-seasons mean."""
@@ -497,3 +517,11 @@ WITH c AS ({CLEANED_RECEIVING_SQL})
 SELECT player_id, receptions, yards_per_reception, receiving_yards FROM c
 WHERE receptions > (SELECT avg(receptions) FROM c)
 ORDER BY receiving_yards DESC"""
+
+TOP_RUSHING_SEASONS_BY_POSITION_SQL = f"""
+SELECT position, year, rank, player_id, rushing_yards FROM (
+  SELECT position, year, player_id, rushing_yards,
+         row_number() OVER (PARTITION BY position, year
+                            ORDER BY rushing_yards DESC, player_id NULLS FIRST) AS rank
+  FROM ({CLEANED_RUSHING_SQL}) WHERE rushing_yards IS NOT NULL)
+WHERE rank <= 3 ORDER BY year NULLS FIRST, position NULLS FIRST, rank"""
