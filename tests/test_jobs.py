@@ -146,3 +146,15 @@ def test_views_return_the_rows_of_their_reports(spark, data_dir):
         expected = query(spark, root)
         assert published.columns == expected.columns
         assert normalized(published.collect()) == normalized(expected.collect()), view
+
+
+def test_rewrite_completes_after_a_stop_between_drop_and_rename(spark):
+    from turfline.sources.io import rewrite_table
+    ns = _ns("modeled")
+    replace_table(spark.range(4), ns, "t")
+    rewrite_table(spark, ns, "t", lambda df: df.where("id < 2"))
+    assert spark.table(qualified(ns, "t")).count() == 2
+    # A stop after the drop: only the sibling is left.
+    replace_table(spark.range(3), ns, "t__rewrite")
+    spark.sql(f"DROP TABLE {qualified(ns, 't')}")
+    assert rewrite_table(spark, ns, "t", lambda df: df).count() == 3

@@ -132,12 +132,17 @@ def rewrite_table(spark: SparkSession, namespace: str, name: str, transform) ->
 
     A table cannot be overwritten while it is being read, so the result is
     written to a sibling table first; then the original's catalog entry is
-    dropped and the sibling renamed into its place.
+    dropped and the sibling renamed into its place. A run stopped between the
+    drop and the rename is completed by the next call, which finds only the
+    sibling and renames it.
     """
     target = qualified(namespace, name)
     sibling = f"{name}__rewrite"
-    replace_table(transform(spark.table(target)), namespace, sibling)
-    spark.sql(f"DROP TABLE {target}")
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        replace_table(transform(spark.table(target)), namespace, sibling)
+        spark.sql(f"DROP TABLE {target}")
+    elif not spark.catalog.tableExists(f"{namespace}.{sibling}"):
+        raise ValueError(f"no table {namespace}.{name} to rewrite")
     spark.sql(f"ALTER TABLE {qualified(namespace, sibling)} RENAME TO {target}")
     return spark.table(target)
 
