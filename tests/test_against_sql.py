@@ -78,6 +78,7 @@ CASES = [
     (games.team_season_records, games.TEAM_SEASON_RECORDS_SQL),
     (games.points_by_stadium_type, games.POINTS_BY_STADIUM_TYPE_SQL),
     (games.favorite_cover_rate, games.FAVORITE_COVER_RATE_SQL),
+    (games.weather_coverage_by_stadium, games.WEATHER_COVERAGE_BY_STADIUM_SQL),
 ]
 
 JOB_CASES = [

@@ -48,6 +48,7 @@ CASES = [
     (reports.top_rushing_seasons_by_position, [asc("year"), asc("position"), asc("rank")]),
     (games.team_season_records, [asc("schedule_season"), asc("team_id")]),
     (games.favorite_cover_rate, [asc("schedule_season")]),
+    (games.weather_coverage_by_stadium, [asc("stadium_name")]),
 ]
 
 

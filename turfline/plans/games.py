@@ -1,5 +1,6 @@
 """Reports on the game scores themselves: team records, scoring by stadium
-type, and how favourites and totals fared against the betting lines.
+type, how favourites and totals fared against the betting lines, and how
+well each stadium's games are covered by weather readings.
 
 Game scores carry a few exact repeats of a row; these reports count each game
 once by removing exact repeats of the columns they use. Teams are named as of
@@ -100,6 +101,31 @@ def favorite_cover_rate(spark: SparkSession, source: str | Layers) -> DataFrame:
         "overs", "unders").orderBy("schedule_season")
 
 
+def weather_coverage_by_stadium(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Per stadium and its weather station: games played there, how many carry
+    temperature, wind and humidity readings, and the first and last season.
+
+    Every stadium is listed, with zero games when none was played there; a
+    game counts once however often its row repeats.
+    """
+    layers = as_layers(spark, source)
+    games = layers.modeled("game_scores").distinct()
+    per_stadium = games.groupBy("stadium").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count("weather_temperature").alias("games_with_temperature"),
+        F.count("weather_wind_mph").alias("games_with_wind"),
+        F.count("weather_humidity").alias("games_with_humidity"),
+        F.min("schedule_season").alias("first_season"),
+        F.max("schedule_season").alias("last_season"))
+    stadiums = layers.cleaned("stadiums").select(
+        "stadium_name", "station_id", F.col("stadium_name").alias("stadium"))
+    counts = ["games", "games_with_temperature", "games_with_wind", "games_with_humidity"]
+    return stadiums.join(per_stadium, "stadium", "left").select(
+        "stadium_name", "station_id",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
+        "first_season", "last_season").orderBy("stadium_name")
+
+
 # --- SQL statements ----------------------------------------------------------------
 #
 # DuckDB SQL over the given tables stating each report's result.
@@ -150,3 +176,18 @@ SELECT schedule_season, games, covers, pushes,
        CASE WHEN games - pushes = 0 THEN NULL ELSE covers / (games - pushes) END AS cover_rate,
        overs, unders
 FROM c WHERE games > 0 ORDER BY schedule_season"""
+
+WEATHER_COVERAGE_BY_STADIUM_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM ({MODELED_GAME_SCORES_SQL})),
+c AS (
+  SELECT stadium, count(*) AS games, count(weather_temperature) AS games_with_temperature,
+         count(weather_wind_mph) AS games_with_wind, count(weather_humidity) AS games_with_humidity,
+         min(schedule_season) AS first_season, max(schedule_season) AS last_season
+  FROM g GROUP BY stadium)
+SELECT s.stadium_name, s.station_id, coalesce(c.games, 0) AS games,
+       coalesce(c.games_with_temperature, 0) AS games_with_temperature,
+       coalesce(c.games_with_wind, 0) AS games_with_wind,
+       coalesce(c.games_with_humidity, 0) AS games_with_humidity,
+       c.first_season, c.last_season
+FROM ({CLEANED_STADIUMS_SQL}) s LEFT JOIN c ON c.stadium = s.stadium_name
+ORDER BY s.stadium_name"""
