@@ -30,7 +30,9 @@ from turfline.session import checkpoint_root
 from turfline.sources.io import (create_table_as, create_view, ensure_namespace, load_csv,
                                  qualified, replace_table, rewrite_table, write_snapshot,
                                  write_typed)
-from turfline.sources.layers import Layers, as_layers
+from turfline.sources.layers import CLEANED as CLEANED_LAYER
+from turfline.sources.layers import MODELED as MODELED_LAYER
+from turfline.sources.layers import CatalogLayers, Layers, as_layers
 
 
 def run_all(tasks: list, workers: int = 4) -> list:
@@ -47,6 +49,15 @@ def run_all(tasks: list, workers: int = 4) -> list:
     return [future.result() for future in futures]
 
 
+def _save(layers: Layers, layer: str, table: str, namespace: str, name: str) -> None:
+    """Saves a layer's table as ``namespace.name`` unless it already is that table."""
+    if isinstance(layers, CatalogLayers) and layers.namespaces[layer] == namespace \
+            and SHORT_NAMES.get(table, table) == name:
+        return
+    df = layers.cleaned(table) if layer == CLEANED_LAYER else layers.modeled(table)
+    replace_table(df, namespace, name)
+
+
 def _count(table: DataFrame, **labels: str) -> DataFrame:
     return table.agg(F.count(F.lit(1)).alias("row_count")).select(
         *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
@@ -179,8 +190,8 @@ def publish_reporting_views(spark: SparkSession, source: str | Layers,
     """Saves cleaned quarterback games and modeled game scores, then publishes
     three stored views over them; returns (view_name, row_count)."""
     layers = as_layers(spark, source)
-    replace_table(layers.cleaned("qb_game_logs"), cleaned_ns, "qb_games")
-    replace_table(layers.modeled("game_scores"), modeled_ns, "game_scores")
+    _save(layers, CLEANED_LAYER, "qb_game_logs", cleaned_ns, "qb_games")
+    _save(layers, MODELED_LAYER, "game_scores", modeled_ns, "game_scores")
     names = {"logs": qualified(cleaned_ns, "qb_games"),
              "games": qualified(modeled_ns, "game_scores")}
     counts = []
@@ -272,9 +283,9 @@ def model_weather_tables(spark: SparkSession, source: str | Layers,
     """Replaces the modeled game scores (dates typed), teams and stadiums with
     copies of staging; returns the modeled game scores."""
     layers = as_layers(spark, source)
-    replace_table(layers.modeled("teams"), namespace, "teams")
-    replace_table(layers.modeled("stadiums"), namespace, "stadiums")
-    return replace_table(layers.modeled("game_scores"), namespace, "game_scores")
+    for table in ("teams", "stadiums", "game_scores"):
+        _save(layers, MODELED_LAYER, table, namespace, table)
+    return spark.table(qualified(namespace, "game_scores"))
 
 
 # --- SQL statements ----------------------------------------------------------------
