@@ -89,7 +89,7 @@ def refresh_player_stats(spark: SparkSession, source: str | Layers,
     tasks = [lambda t=t: refresh(t) for t in PLAYER_TABLES] + [refresh_seasons]
     names = [SHORT_NAMES[t] for t in PLAYER_TABLES] + ["seasons"]
     counts = []
-    for name, (modeled, cleaned) in zip(names, run_all(tasks)):
+    for name, (modeled, cleaned) in zip(names, run_all(tasks, workers=len(tasks))):
         counts += [_count(modeled, layer="modeled", table_name=name),
                    _count(cleaned, layer="cleaned", table_name=name)]
     return union_all(*counts)
