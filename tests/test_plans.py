@@ -80,3 +80,15 @@ def test_ranked_top_k_limits_each_task_before_the_shuffle(spark, data_dir):
     tree = out.getvalue()
     exchange = tree.index("Exchange hashpartitioning(position")
     assert "WindowGroupLimit" in tree[exchange:] and "Partial" in tree[exchange:]
+
+
+@pytest.mark.parametrize("table", ["players", "defense_stats", "passing_stats",
+                                   "receiving_stats", "rushing_stats", "qb_game_logs",
+                                   "rb_game_logs"])
+def test_every_cleaner_is_one_projection(spark, data_dir, table):
+    from turfline.plans.clean import CLEANERS
+    from turfline.schemas import MODELED_COLUMNS
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet") \
+                .select(*MODELED_COLUMNS[table])
+    text = plan(CLEANERS[table](rows))
+    assert "Exchange" not in text and "WholeStageCodegen" in text
