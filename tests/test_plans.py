@@ -91,4 +91,4 @@ def test_every_cleaner_is_one_projection(spark, data_dir, table):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet") \
                 .select(*MODELED_COLUMNS[table])
     text = plan(CLEANERS[table](rows))
-    assert "Exchange" not in text and "WholeStageCodegen" in text
+    assert "Exchange" not in text and "* Project" in text
