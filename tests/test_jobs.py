@@ -158,3 +158,15 @@ def test_rewrite_completes_after_a_stop_between_drop_and_rename(spark):
     replace_table(spark.range(3), ns, "t__rewrite")
     spark.sql(f"DROP TABLE {qualified(ns, 't')}")
     assert rewrite_table(spark, ns, "t", lambda df: df).count() == 3
+
+
+def test_layers_as_sql_views(spark, data_dir):
+    from pyspark.sql import functions as F
+    from turfline.plans import tables
+    from turfline.sources.layers import register_views
+    root = f"{data_dir}/sf0.001"
+    names = register_views(spark, root)
+    assert {"staging_players", "modeled_rushing_stats", "cleaned_seasons"} <= set(names)
+    by_sql = spark.sql("SELECT sum(rushing_yards), count(*) FROM cleaned_rushing_stats").first()
+    by_df = tables.cleaned_rushing(spark, root).agg(F.sum("rushing_yards"), F.count("*")).first()
+    assert tuple(by_sql) == tuple(by_df)

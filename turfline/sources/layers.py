@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turfline.plans import clean, model
-from turfline.schemas import SHORT_NAMES
+from turfline.schemas import PLAYER_TABLES, SHORT_NAMES
 from turfline.sources.io import qualified, read_table
 
 STAGING, MODELED, CLEANED = "staging", "modeled", "cleaned"
@@ -90,3 +90,27 @@ class CatalogLayers(Layers):
 def as_layers(spark: SparkSession, source: str | Layers) -> Layers:
     """A folder path becomes :class:`FolderLayers`; a :class:`Layers` is used as is."""
     return source if isinstance(source, Layers) else FolderLayers(spark, source)
+
+
+def register_views(spark: SparkSession, source: str | Layers) -> list[str]:
+    """Registers every layer table as a temporary view for Spark SQL.
+
+    Views are named ``<layer>_<table>`` (``cleaned_rushing_stats``,
+    ``modeled_seasons``, ``staging_game_scores`` ...); they are plans, not
+    copies, so each query over them runs the layer's plan. Returns the names.
+    """
+    layers = as_layers(spark, source)
+    views = {}
+    for table in PLAYER_TABLES:
+        views[f"staging_{table}"] = layers.staging(table)
+        views[f"modeled_{table}"] = layers.modeled(table)
+        views[f"cleaned_{table}"] = layers.cleaned(table)
+    for table in ("game_scores", "teams", "stadiums"):
+        views[f"staging_{table}"] = layers.staging(table)
+        views[f"modeled_{table}"] = layers.modeled(table)
+    views["cleaned_stadiums"] = layers.cleaned("stadiums")
+    views["modeled_seasons"] = layers.modeled("seasons")
+    views["cleaned_seasons"] = layers.cleaned("seasons")
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)
