@@ -110,7 +110,8 @@ def test_query_matches_sql(spark, data_dir, folder, query, sql):
     assert_same(query(spark, root), duck(root), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", JOB_CASES, ids=[q.__name__ for q, _ in JOB_CASES])
-def test_job_matches_sql(spark, data_dir, query, sql):
-    root = _folder(data_dir, "sf0.001")
+def test_job_matches_sql(spark, data_dir, folder, query, sql):
+    root = _folder(data_dir, folder)
     assert_same(query(spark, root), duck(root), sql)
