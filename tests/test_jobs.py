@@ -170,3 +170,13 @@ def test_layers_as_sql_views(spark, data_dir):
     by_sql = spark.sql("SELECT sum(rushing_yards), count(*) FROM cleaned_rushing_stats").first()
     by_df = tables.cleaned_rushing(spark, root).agg(F.sum("rushing_yards"), F.count("*")).first()
     assert tuple(by_sql) == tuple(by_df)
+
+
+def test_views_skip_tables_a_catalog_lacks(spark, data_dir):
+    from turfline.sources.layers import CatalogLayers, register_views
+    mod, cln = _ns("modeled"), _ns("cleaned")
+    jobs.refresh_player_stats(spark, f"{data_dir}/sf0.001", mod, cln).collect()
+    names = register_views(spark, CatalogLayers(spark, {"staging": _ns("staging"),
+                                                        "modeled": mod, "cleaned": cln}))
+    assert "cleaned_rushing_stats" in names and "modeled_seasons" in names
+    assert "staging_players" not in names and "cleaned_stadiums" not in names

@@ -13,6 +13,7 @@ Report functions accept either, or a folder path.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from turfline.plans import clean, model
@@ -93,24 +94,26 @@ def as_layers(spark: SparkSession, source: str | Layers) -> Layers:
 
 
 def register_views(spark: SparkSession, source: str | Layers) -> list[str]:
-    """Registers every layer table as a temporary view for Spark SQL.
+    """Registers every available layer table as a temporary view for Spark SQL.
 
     Views are named ``<layer>_<table>`` (``cleaned_rushing_stats``,
     ``modeled_seasons``, ``staging_game_scores`` ...); they are plans, not
-    copies, so each query over them runs the layer's plan. Returns the names.
+    copies, so each query over them runs the layer's plan. Tables a catalog
+    does not hold yet are skipped. Returns the names registered.
     """
     layers = as_layers(spark, source)
-    views = {}
-    for table in PLAYER_TABLES:
-        views[f"staging_{table}"] = layers.staging(table)
-        views[f"modeled_{table}"] = layers.modeled(table)
-        views[f"cleaned_{table}"] = layers.cleaned(table)
-    for table in ("game_scores", "teams", "stadiums"):
-        views[f"staging_{table}"] = layers.staging(table)
-        views[f"modeled_{table}"] = layers.modeled(table)
-    views["cleaned_stadiums"] = layers.cleaned("stadiums")
-    views["modeled_seasons"] = layers.modeled("seasons")
-    views["cleaned_seasons"] = layers.cleaned("seasons")
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return sorted(views)
+    wanted = [(layer, table) for table in PLAYER_TABLES
+              for layer in (STAGING, MODELED, CLEANED)]
+    wanted += [(layer, table) for table in ("game_scores", "teams", "stadiums")
+               for layer in (STAGING, MODELED)]
+    wanted += [(CLEANED, "stadiums"), (MODELED, "seasons"), (CLEANED, "seasons")]
+    readers = {STAGING: layers.staging, MODELED: layers.modeled, CLEANED: layers.cleaned}
+    names = []
+    for layer, table in wanted:
+        try:
+            df = readers[layer](table)
+        except AnalysisException:
+            continue
+        df.createOrReplaceTempView(f"{layer}_{table}")
+        names.append(f"{layer}_{table}")
+    return sorted(names)
