@@ -16,62 +16,77 @@ from turfline.sources.layers import Layers, as_layers
 
 
 def modeled_players(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Profiles, a full copy of staging with repeats kept."""
     return as_layers(spark, source).modeled("players")
 
 
 def modeled_defense(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Defensive seasons: NULL keys dropped, 13 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("defense_stats")
 
 
 def modeled_passing(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Passing seasons: NULL keys dropped, 19 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("passing_stats")
 
 
 def modeled_receiving(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Receiving seasons: NULL keys dropped, 12 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("receiving_stats")
 
 
 def modeled_rushing(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Rushing seasons: NULL keys dropped, 15 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("rushing_stats")
 
 
 def modeled_qb_games(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Quarterback games: NULL keys dropped, 26 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("qb_game_logs")
 
 
 def modeled_rb_games(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Running-back games: NULL keys dropped, 22 columns, exact repeats removed."""
     return as_layers(spark, source).modeled("rb_game_logs")
 
 
 def modeled_seasons(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Player, season and games played stacked from the six statistics tables."""
     return as_layers(spark, source).modeled("seasons")
 
 
 def modeled_game_scores(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Game scores with the schedule date typed as a date, repeats kept."""
     return as_layers(spark, source).modeled("game_scores")
 
 
 def cleaned_players(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Profiles with experience normalised, birthday parsed and career years split."""
     return as_layers(spark, source).cleaned("players")
 
 
 def cleaned_defense(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed defensive seasons under the declared schema."""
     return as_layers(spark, source).cleaned("defense_stats")
 
 
 def cleaned_passing(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed passing seasons under the declared schema."""
     return as_layers(spark, source).cleaned("passing_stats")
 
 
 def cleaned_receiving(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed receiving seasons under the declared schema."""
     return as_layers(spark, source).cleaned("receiving_stats")
 
 
 def cleaned_rushing(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed rushing seasons under the declared schema."""
     return as_layers(spark, source).cleaned("rushing_stats")
 
 
 def cleaned_qb_games(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed quarterback games, dated with the season year."""
     return as_layers(spark, source).cleaned("qb_game_logs")
 
 
@@ -82,6 +97,7 @@ def cleaned_qb_games_calendar_dates(spark: SparkSession, source: str | Layers) -
 
 
 def cleaned_rb_games(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Typed running-back games, dated with the season year."""
     return as_layers(spark, source).cleaned("rb_game_logs")
 
 
@@ -96,6 +112,7 @@ def cleaned_seasons_by_year(spark: SparkSession, source: str | Layers) -> DataFr
 
 
 def cleaned_stadiums(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Stadiums with city and state split and station columns renamed."""
     return as_layers(spark, source).cleaned("stadiums")
 
 
