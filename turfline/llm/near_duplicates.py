@@ -7,9 +7,9 @@ band's bucket a joint likelihood estimate of the similarity sorts out most pairs
 left is confirmed on the full shingle sets.
 
 Documents with equal sets are one node from the start. Buckets of any size are compared in
-blocks of bounded size. The first rounds keep only the best partner of each document and bucket,
-which joins a large group of copies with few comparisons; the last round takes every remaining
-pair between different groups, so no link that could join two groups is left out.
+blocks of bounded size. The first rounds take only as many links from a block as join its groups,
+so a large group of copies grows together with few verifications; the last round takes every
+remaining pair between different groups, so no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -59,16 +59,48 @@ def similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -
     more, less = np.sum(a > b, axis=1)[:, None], np.sum(a < b, axis=1)[:, None]
     same = a.shape[1] - more - less
     u = (n_a / (n_a + n_b))[:, None]
-    grid = np.linspace(0, 1, 101)[None, :] * np.minimum(u / (1 - u), (1 - u) / u)
+    rows, tiny = np.arange(len(a)), 1e-12
 
     def p(x: np.ndarray) -> np.ndarray:
         return -np.log1p(-np.clip(x, 0, 1) * (SPACING - 1) / SPACING) / np.log(SPACING)
 
-    first, second = p(u - (1 - u) * grid), p(1 - u - u * grid)
-    tiny = 1e-12
-    fit = more * np.log(first + tiny) + less * np.log(second + tiny) \
-        + same * np.log(np.maximum(1 - first - second, tiny))
-    return grid[np.arange(len(grid)), np.argmax(fit, axis=1)]
+    def best(grid: np.ndarray) -> np.ndarray:
+        first, second = p(u - (1 - u) * grid), p(1 - u - u * grid)
+        fit = more * np.log(first + tiny) + less * np.log(second + tiny) \
+            + same * np.log(np.maximum(1 - first - second, tiny))
+        return grid[rows, np.argmax(fit, axis=1)][:, None]
+
+    # The likelihood has one peak, so a coarse grid and a fine one around its best value find it.
+    most = np.minimum(u / (1 - u), (1 - u) / u)
+    coarse = best(np.linspace(0, 1, 11)[None, :] * most)
+    return best(np.clip(coarse + np.linspace(-0.1, 0.1, 21)[None, :] * most, 0, most))[:, 0]
+
+
+def forest(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Indices of the links of a spanning forest that prefers heavy links.
+
+    In each round every group takes its heaviest link to another one (Boruvka's method).
+    """
+    names, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    order = np.argsort(-weight, kind="stable")
+    a, b = ends[:len(weight)][order], ends[len(weight):][order]
+    group, left, chosen = np.arange(len(names)), np.arange(len(order)), []
+    while True:
+        left = left[group[a[left]] != group[b[left]]]
+        if not len(left):
+            return order[np.concatenate(chosen)] if chosen else order[:0]
+        first = np.full(len(names), len(order))
+        np.minimum.at(first, group[a[left]], left)
+        np.minimum.at(first, group[b[left]], left)
+        links = np.unique(first[first < len(order)])
+        chosen.append(links)
+        while True:  # spread the smallest name over the links just taken
+            x, y = group[a[links]], group[b[links]]
+            if np.array_equal(x, y):
+                break
+            parent = np.arange(len(names))
+            np.minimum.at(parent, np.maximum(x, y), np.minimum(x, y))
+            group = parent[group]
 
 
 # --- documents to nodes ---------------------------------------------------------
@@ -150,15 +182,15 @@ def _pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         begin = end
 
 
-def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataFrame:
     """Pairs (a, b) of nodes of different groups that share a bucket and look similar enough.
 
     ``members`` has node, component, n_shingles, registers, band, bucket, blocks and block. With
-    ``best_only`` each node keeps its most similar partner per block; otherwise every pair whose
-    estimate lies less than ``MARGIN`` below the threshold is returned, from the first band that
+    ``sparse`` only as many links are kept per block as join its groups, the most similar ones
+    first; otherwise every pair whose estimate lies less than ``MARGIN`` below the threshold is returned, from the first band that
     the two share.
     """
-    least = threshold - (0.0 if best_only else MARGIN)
+    least = threshold - (0.0 if sparse else MARGIN)
 
     def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         col = {c: table.column(c).to_numpy() for c in table.column_names if c != "registers"}
@@ -180,7 +212,7 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
                 continue
             near = similarity(regs[i], regs[j], col["n_shingles"][i], col["n_shingles"][j])
             keep = near >= least
-            if not best_only:
+            if not sparse:
                 shared = np.all(same.reshape(len(i), BANDS, BAND_ROWS), axis=2)
                 keep &= np.argmax(shared, axis=1) == col["band"][i]
             out.append((i[keep], j[keep], near[keep]))
@@ -188,11 +220,12 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
             none = np.zeros(0, dtype=np.int64)
             return none, none
         i, j, near = (np.concatenate(x) for x in zip(*out))
-        if best_only and len(i):
-            rows, other = np.concatenate([i, j]), np.concatenate([j, i])
-            order = np.lexsort((col["node"][other], -np.concatenate([near, near]), rows))
-            first = order[np.append(True, np.diff(rows[order]) != 0)]
-            i, j = rows[first], other[first]
+        if sparse:
+            # Groups of different buckets have nothing to do with each other.
+            bucket = np.cumsum(new) * np.int64(table.num_rows)
+            _, group = np.unique(col["component"], return_inverse=True)
+            links = forest(bucket[i] + group[i], bucket[j] + group[j], near)
+            i, j = i[links], j[links]
         return col["node"][i], col["node"][j]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +285,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80
 
     groups = None
     links = None
-    for best_only in (True, True, False):
+    for sparse in (True, True, False):
         members = buckets.join(nodes.drop("set_hash"), "node")
         if groups is None:
             members = members.withColumn("component", F.col("node"))
@@ -260,7 +293,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80
             members = members.join(groups, "node", "left") \
                 .withColumn("component", F.coalesce("component", "node"))
             members = members.join(_undecided(members), "bucket")
-        found = saved(confirmed(candidate_pairs(members, threshold, best_only), texts, width,
+        found = saved(confirmed(candidate_pairs(members, threshold, sparse), texts, width,
                                 threshold_percent), "similar_documents")
         links = found if links is None else links.union(found)
         groups = saved(components(links), "document_groups")
