@@ -56,6 +56,8 @@ def test_in_place_cleaning_refuses_a_typed_table(spark, data_dir):
     before = out.count()
     with pytest.raises(ValueError):
         jobs.clean_table_in_place(spark, ns, "rb_games")
+    with pytest.raises(ValueError):
+        jobs.clean_rb_games_in_place(spark, f"{data_dir}/sf0.001", ns)
     assert spark.table(qualified(ns, "rb_games")).count() == before
     sample = spark.table(qualified(ns, "rb_games")).where(F.col("game_date").isNotNull()).first()
     assert sample.game_date.startswith(f"{sample.year}-")
@@ -148,16 +150,38 @@ def test_views_return_the_rows_of_their_reports(spark, data_dir):
         assert normalized(published.collect()) == normalized(expected.collect()), view
 
 
-def test_rewrite_completes_after_a_stop_between_drop_and_rename(spark):
+def test_a_failed_replace_keeps_the_old_table(spark):
+    ns = _ns("modeled")
+    replace_table(spark.range(4), ns, "t")
+    failing = spark.range(8).select(F.expr("IF(id = 7, raise_error('made up'), id)").alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        replace_table(failing, ns, "t")
+    assert spark.table(qualified(ns, "t")).count() == 4
+
+
+def test_rewrites_in_a_row_and_with_another_schema(spark):
     from turfline.sources.io import rewrite_table
     ns = _ns("modeled")
     replace_table(spark.range(4), ns, "t")
+    rewrite_table(spark, ns, "t", lambda df: df.where("id < 3"))
     rewrite_table(spark, ns, "t", lambda df: df.where("id < 2"))
     assert spark.table(qualified(ns, "t")).count() == 2
-    # A stop after the drop: only the sibling is left.
-    replace_table(spark.range(3), ns, "t__rewrite")
-    spark.sql(f"DROP TABLE {qualified(ns, 't')}")
-    assert rewrite_table(spark, ns, "t", lambda df: df).count() == 3
+    out = rewrite_table(spark, ns, "t", lambda df: df.select(F.col("id").cast("string").alias("name")))
+    assert sorted(r.name for r in out.collect()) == ["0", "1"]
+
+
+def test_saved_tables_have_the_declared_schema(spark, data_dir):
+    from turfline.plans import saving
+    from turfline.schemas import CLEANED
+    root, ns = f"{data_dir}/sf0.001", _ns("saved")
+    made = saving.create_rushing(spark, root, ns)
+    assert spark.table(qualified(ns, "rushing")).count() == made.count() > 0
+    with pytest.raises(Exception, match="ALREADY_EXISTS|already exists"):
+        saving.create_rushing(spark, root, ns)
+    written = saving.write_rushing(spark, root, _ns("cleaned"))
+    assert written.dtypes == [(f.name, f.dataType.simpleString())
+                              for f in CLEANED["rushing_stats"].fields]
+    assert written.count() == made.count()
 
 
 def test_layers_as_sql_views(spark, data_dir):

@@ -38,7 +38,7 @@ values = st.one_of(st.none(), st.integers(-50, 400).map(lambda v: v / 10))
 @given(st.lists(st.tuples(st.sampled_from("ab"), values, st.integers(1, 4)), max_size=20))
 def test_weighted_mean_equals_mean_over_repeated_rows(spark, rows):
     df = spark.createDataFrame(rows, "k string, v double, w bigint")
-    exact = df.groupBy("k").agg(F.round(pair_mean("v", "w", exact=True), 2).alias("m"))
+    exact = df.groupBy("k").agg(pair_mean("v", "w", scale=2).alias("m"))
     got = {r.k: (None if r.m is None else float(r.m)) for r in exact.collect()}
     expanded = defaultdict(list)
     for k, v, w in rows:

@@ -54,7 +54,7 @@ def test_pair_mean_equals_mean_over_repeated_rows(spark):
     out = {r.k: r.m for r in df.groupBy("k").agg(pair_mean("v", "w").alias("m")).collect()}
     assert out["a"] == pytest.approx((1.25 * 3 + 2.5) / 4)
     assert out["b"] is None
-    exact = df.groupBy("k").agg(F.round(pair_mean("v", "w", exact=True), 2).alias("m"))
+    exact = df.groupBy("k").agg(pair_mean("v", "w", scale=2).alias("m"))
     assert {r.k: float(r.m) if r.m is not None else None for r in exact.collect()} == {
         "a": 1.56, "b": None}
 
@@ -90,3 +90,11 @@ def test_cleaners_keep_row_counts_and_schema(spark, data_dir):
         assert [(f.name, f.dataType) for f in cleaned.schema.fields] == \
             [(f.name, f.dataType) for f in CLEANED[table].fields]
         assert cleaned.count() == layers.modeled(table).count()
+
+
+def test_rounded_pair_mean_with_very_many_pairs(spark):
+    df = spark.sql("SELECT 'a' AS k, 1.25D AS v, 100000000000L AS w UNION ALL SELECT 'a', 1.24D, 1L "
+                   "UNION ALL SELECT 'b', 0.0049D, 29999L UNION ALL SELECT 'b', 0.0051D, 29998L "
+                   "UNION ALL SELECT 'c', NULL, 3L UNION ALL SELECT 'd', -0.005D, 1L")
+    out = {r.k: r.m for r in df.groupBy("k").agg(pair_mean("v", "w", scale=2).alias("m")).collect()}
+    assert out == {"a": 1.25, "b": 0.0, "c": None, "d": -0.01}

@@ -154,11 +154,23 @@ def date_to_string(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def rounded_avg(c: Column | str, scale: int = 2) -> Column:
-    """Mean rounded half away from zero after averaging exactly in decimal.
+def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
+    """``total / count`` rounded once, half away from zero, in whole numbers.
 
-    Inputs with up to four decimals average exactly, so the rounding is not
-    disturbed by binary floating point.
+    ``total`` is a sum of ten-thousandths and ``count`` a number of rows, so no intermediate
+    result is rounded and neither has a practical limit.
     """
-    return F.round(F.avg(_col(c).cast("decimal(18,4)")), scale).cast("double")
+    total, count = total.cast("decimal(38,0)"), count.cast("decimal(38,0)")
+    unit = 10 ** (4 - scale)
+    size = F.call_function("div", F.abs(total) * 2 + count * unit, count * (2 * unit))
+    return F.when(count > 0, F.signum(total) * size / 10 ** scale)
+
+
+def ten_thousandths(c: Column | str) -> Column:
+    """A number with up to four decimals as a whole number of ten-thousandths."""
+    return (_col(c).cast("decimal(18,4)") * 10000).cast("decimal(19,0)")
 
+
+def rounded_avg(c: Column | str, scale: int = 2) -> Column:
+    """Mean rounded half away from zero; exact for inputs with up to four decimals."""
+    return rounded_mean(F.sum(ten_thousandths(c)), F.count(_col(c)), scale)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turfline.functions.cleaners import rounded_mean, ten_thousandths
+
 
 def apply_rules(df: DataFrame, rules: Mapping[str, Column], schema: StructType) -> DataFrame:
     """Projects ``df`` onto ``schema`` in one ``select``.
@@ -137,20 +139,16 @@ def weighted_pairs(logs: DataFrame, day_counts: DataFrame, same_season: bool = T
 
 
 def pair_mean(value: Column | str, weight: Column | str = "_pairs",
-              exact: bool = False) -> Column:
+              scale: int | None = None) -> Column:
     """Mean of ``value`` over weighted rows, ignoring NULL values.
 
     Equal to the plain mean over the rows repeated ``weight`` times. With
-    ``exact`` the sums are decimal, so the mean is exact before any rounding.
+    ``scale`` it is summed exactly and rounded once to so many decimals.
     """
     value = F.col(value) if isinstance(value, str) else value
     weight = F.col(weight) if isinstance(weight, str) else weight
-    if exact:
-        value = value.cast("decimal(18,4)")
-    total = F.sum(value * weight)
-    count = F.sum(F.when(value.isNotNull(), weight))
-    if exact:
-        # decimal(30,4) / decimal(10,0) keeps 12 decimals, far more than a
-        # later rounding to a few places can be disturbed by.
-        return total.cast("decimal(30,4)") / count.cast("decimal(10,0)")
-    return total.cast("double") / count
+    if scale is not None:
+        whole = weight.cast("decimal(18,0)")
+        return rounded_mean(F.sum(ten_thousandths(value) * whole),
+                            F.sum(F.when(value.isNotNull(), whole)), scale)
+    return F.sum(value * weight).cast("double") / F.sum(F.when(value.isNotNull(), weight))

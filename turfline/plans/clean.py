@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from turfline.functions.cleaners import (compose_date, fill_sentinel, fill_sentinel_or_null,
@@ -123,9 +124,9 @@ def clean_rushing(modeled: DataFrame, strict: bool = True,
     return apply_rules(modeled, rules, schema)
 
 
-def clean_qb_games(modeled: DataFrame, strict: bool = True,
-                   rollover_months: int = 0, missing: str | None = "0") -> DataFrame:
-    """Typed quarterback games.
+def clean_qb_games(modeled: DataFrame, strict: bool = True, rollover_months: int = 0,
+                   missing: str | None = "0", extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed quarterback games, and the text columns ``extra`` as they are.
 
     ``game_date`` is dated with the row's season year, so a January game lands
     a year early; ``rollover_months=2`` dates January and February games in the
@@ -134,7 +135,8 @@ def clean_qb_games(modeled: DataFrame, strict: bool = True,
     schema = CLEANED["qb_game_logs"]
     rules = number_rules("qb_game_logs", schema, strict, missing=missing)
     rules["game_date"] = compose_date("year", "game_date", rollover_months, strict)
-    return apply_rules(modeled, rules, schema)
+    added = [StructField(name, StringType()) for name in extra]
+    return apply_rules(modeled, rules, StructType(schema.fields + added))
 
 
 def clean_rb_games(modeled: DataFrame, strict: bool = True,

@@ -13,6 +13,7 @@ cluster's ``spark.sql.warehouse.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -156,14 +157,18 @@ FROM {logs} q JOIN {games} g
 
 COLD_RUSHING_YARDS_VIEW = """
 SELECT q.player_id,
-       CAST(ROUND(CAST(SUM(CAST(q.rushing_yards AS DECIMAL(18,4)) * d.pairs) AS DECIMAL(30,4))
-                  / CAST(SUM(CASE WHEN q.rushing_yards IS NOT NULL THEN d.pairs END)
-                         AS DECIMAL(10,0)), 2) AS DOUBLE) AS avg_rushing_yards
+       SIGN(q.total) * ((2 * ABS(q.total) + 100 * q.weight) DIV (200 * q.weight)) / 100
+         AS avg_rushing_yards
+FROM (
+SELECT q.player_id,
+       SUM(CAST(CAST(q.rushing_yards AS DECIMAL(18,4)) * 10000 AS DECIMAL(19,0))
+           * CAST(d.pairs AS DECIMAL(18,0))) AS total,
+       SUM(CASE WHEN q.rushing_yards IS NOT NULL THEN CAST(d.pairs AS DECIMAL(18,0)) END) AS weight
 FROM {logs} q JOIN (
   SELECT schedule_date, schedule_season, COUNT(*) AS pairs FROM {games}
   WHERE weather_temperature < 20 GROUP BY schedule_date, schedule_season) d
   ON q.game_date = d.schedule_date AND q.year = d.schedule_season
-GROUP BY q.player_id
+GROUP BY q.player_id) q
 """
 
 DOME_PASSING_YARDS_VIEW = """
@@ -227,7 +232,7 @@ def snapshot_stage_rows(spark: SparkSession, source: str | Layers,
         write_snapshot(df, folder, stage)
     replace_table(cleaned, cleaned_ns, "players")
     return union_all(*[
-        spark.read.json(f"{folder}/{stage}").agg(F.count(F.lit(1)).alias("row_count"))
+        spark.read.text(f"{folder}/{stage}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(stage).alias("stage"), "row_count") for stage in stages])
 
 
@@ -250,20 +255,30 @@ def clean_table_in_place(spark: SparkSession, namespace: str = "modeled",
 
     A table that is already typed is refused and left unchanged.
     """
-    current = spark.table(qualified(namespace, table))
-    if dict(current.dtypes).get("rushing_attempts") != "string":
-        raise ValueError(f"{namespace}.{table} is already cleaned; refusing to clean it again")
+    _refuse_typed(spark, namespace, table)
     return rewrite_table(spark, namespace, table, clean.clean_rb_games_text_dates)
 
 
 def clean_rb_games_in_place(spark: SparkSession, source: str | Layers,
-                            namespace: str = "modeled", table: str = "rb_games") -> DataFrame:
-    """Models the running-back games into the catalog, then cleans that table in place."""
+                            namespace: str | None = None, table: str = "rb_games") -> DataFrame:
+    """Models the running-back games into the catalog, then cleans that table in place.
+
+    Without a namespace a new one is made. A table that is there and already typed is refused and
+    left unchanged.
+    """
+    namespace = namespace or f"modeled_{uuid.uuid4().hex[:12]}"
     layers = as_layers(spark, source)
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        _refuse_typed(spark, namespace, table)
     replace_table(model.model_rb_games(layers.staging("rb_game_logs")), namespace, table)
     return clean_table_in_place(spark, namespace, table)
 
 
+def _refuse_typed(spark: SparkSession, namespace: str, table: str) -> None:
+    if dict(spark.table(qualified(namespace, table)).dtypes).get("rushing_attempts") != "string":
+        raise ValueError(f"{namespace}.{table} is already cleaned; refusing to clean it again")
+
+
 def create_modeled_tables(spark: SparkSession, source: str | Layers,
                           namespace: str = "modeled") -> DataFrame:
     """First creation of the modeled layer: each table is created new, and the

@@ -24,6 +24,11 @@ from turfline.plans.tables import (CLEANED_DEFENSE_SQL, CLEANED_PASSING_SQL, CLE
 from turfline.sources.layers import Layers, as_layers
 
 
+# Further sort keys of statistics rows: they let the range partitioning of a sort spread the rows
+# that share one value of a coarse measure over many tasks.
+SEASON = ("player_id", "year", "team")
+
+
 # --- filters on staging ---------------------------------------------------------
 
 def _by_name(rows: DataFrame, *tie_break: str) -> DataFrame:
@@ -54,7 +59,7 @@ def high_rated_passers(spark: SparkSession, source: str | Layers,
     """Passing seasons rated above ``rating``, highest first."""
     passing = as_layers(spark, source).staging("passing_stats")
     return passing.where(F.col("passer_rating") > rating) \
-                  .select("name", "passer_rating").orderBy(F.desc("passer_rating"))
+                  .orderBy(F.desc("passer_rating"), *SEASON).select("name", "passer_rating")
 
 
 def away_wins(spark: SparkSession, source: str | Layers) -> DataFrame:
@@ -69,7 +74,7 @@ def high_yardage_receivers(spark: SparkSession, source: str | Layers,
     """Receiving seasons of at least ``yards`` yards per game, highest first."""
     receiving = as_layers(spark, source).staging("receiving_stats")
     return receiving.where(F.col("yards_per_game") >= yards) \
-                    .select("name", "yards_per_game").orderBy(F.desc("yards_per_game"))
+                    .orderBy(F.desc("yards_per_game"), *SEASON).select("name", "yards_per_game")
 
 
 def four_touchdown_games(spark: SparkSession, source: str | Layers,
@@ -88,48 +93,50 @@ def high_volume_rushers(spark: SparkSession, source: str | Layers,
     """Rushing seasons above ``attempts`` attempts per game, highest first."""
     rushing = as_layers(spark, source).staging("rushing_stats")
     return rushing.where(F.col("rushing_attempts_per_game") > attempts) \
-                  .select("name", "rushing_attempts_per_game") \
-                  .orderBy(F.desc("rushing_attempts_per_game"))
+                  .orderBy(F.desc("rushing_attempts_per_game"), *SEASON) \
+                  .select("name", "rushing_attempts_per_game")
 
 
 # --- profiles joined to modeled statistics ------------------------------------
 
-def _profile_pairs(layers: Layers, stats: str, player_cond, stat_cond, columns) -> DataFrame:
+def _profile_pairs(layers: Layers, stats: str, player_cond, stat_cond, columns,
+                   order) -> DataFrame:
     players = layers.modeled("players").where(player_cond)
     table = layers.modeled(stats).where(stat_cond)
     return players.alias("p").join(table.alias("s"), F.col("p.player_id") == F.col("s.player_id"),
-                                   "inner").select(*columns)
+                                   "inner") \
+                  .orderBy(order, "p.player_id", "s.year").select(*columns)
 
 
 def college_top_passers(spark: SparkSession, source: str | Layers, college: str = "Texas",
                         rating: float = 100) -> DataFrame:
     """Passing seasons rated above ``rating`` by players of one college."""
-    out = _profile_pairs(as_layers(spark, source), "passing_stats",
-                         F.col("college") == college, F.col("passer_rating") > rating,
-                         ["p.name", "s.passer_rating"])
-    return out.orderBy(F.desc("passer_rating"))
+    return _profile_pairs(as_layers(spark, source), "passing_stats",
+                          F.col("college") == college, F.col("passer_rating") > rating,
+                          ["p.name", "s.passer_rating"], F.desc("passer_rating"))
 
 
 def short_busy_rushers(spark: SparkSession, source: str | Layers, attempts: float = 15,
                        height: int = 72) -> DataFrame:
     """Rushing seasons above ``attempts`` per game by players under ``height`` inches."""
-    out = _profile_pairs(as_layers(spark, source), "rushing_stats",
-                         F.col("height__inches") < height,
-                         F.col("rushing_attempts_per_game") > attempts,
-                         ["p.name", "p.height__inches", "s.rushing_attempts_per_game"])
-    return out.orderBy(F.asc("height__inches"))
+    return _profile_pairs(as_layers(spark, source), "rushing_stats",
+                          F.col("height__inches") < height,
+                          F.col("rushing_attempts_per_game") > attempts,
+                          ["p.name", "p.height__inches", "s.rushing_attempts_per_game"],
+                          F.asc("height__inches"))
 
 
 def heavy_top_passers(spark: SparkSession, source: str | Layers, rating: float = 100,
                       weight: int = 220) -> DataFrame:
     """Passing seasons rated above ``rating`` by players of at least ``weight`` pounds."""
-    out = _profile_pairs(as_layers(spark, source), "passing_stats",
-                         F.col("weight__lbs") >= weight, F.col("passer_rating") > rating,
-                         ["p.name", "p.weight__lbs", "s.passer_rating"])
-    return out.orderBy(F.desc("passer_rating"))
+    return _profile_pairs(as_layers(spark, source), "passing_stats",
+                          F.col("weight__lbs") >= weight, F.col("passer_rating") > rating,
+                          ["p.name", "p.weight__lbs", "s.passer_rating"],
+                          F.desc("passer_rating"))
 
 
-def _profiles_with_stats(players: DataFrame, stats: DataFrame, columns) -> DataFrame:
+def _profiles_with_stats(players: DataFrame, stats: DataFrame, columns,
+                         order) -> DataFrame:
     """Each kept profile row with each matching statistics row, or one NULL row.
 
     The outer side is the profile table, so statistics rows without a profile
@@ -137,7 +144,8 @@ def _profiles_with_stats(players: DataFrame, stats: DataFrame, columns) -> DataF
     """
     return players.alias("p").join(stats.alias("s"),
                                    F.col("p.player_id") == F.col("s.player_id"),
-                                   "left").select(*columns)
+                                   "left") \
+                  .orderBy(order, "p.player_id", "s.year").select(*columns)
 
 
 def veteran_games_played(spark: SparkSession, source: str | Layers,
@@ -148,9 +156,8 @@ def veteran_games_played(spark: SparkSession, source: str | Layers,
     """
     layers = as_layers(spark, source)
     players = layers.modeled("players").where(F.col("age") >= age)
-    out = _profiles_with_stats(players, layers.staging("passing_stats"),
-                               ["p.name", "p.age", "s.games_played"])
-    return out.orderBy(F.desc("age"))
+    return _profiles_with_stats(players, layers.staging("passing_stats"),
+                                ["p.name", "p.age", "s.games_played"], F.desc("age"))
 
 
 def heavy_player_rushing(spark: SparkSession, source: str | Layers,
@@ -158,9 +165,9 @@ def heavy_player_rushing(spark: SparkSession, source: str | Layers,
     """Players of at least ``weight`` pounds with attempts per game of each rushing season."""
     layers = as_layers(spark, source)
     players = layers.modeled("players").where(F.col("weight__lbs") >= weight)
-    out = _profiles_with_stats(players, layers.modeled("rushing_stats"),
-                               ["p.name", "p.weight__lbs", "s.rushing_attempts_per_game"])
-    return out.orderBy(F.desc_nulls_last("rushing_attempts_per_game"))
+    return _profiles_with_stats(players, layers.modeled("rushing_stats"),
+                                ["p.name", "p.weight__lbs", "s.rushing_attempts_per_game"],
+                                F.desc_nulls_last("rushing_attempts_per_game"))
 
 
 def quarterback_receiving(spark: SparkSession, source: str | Layers,
@@ -168,9 +175,9 @@ def quarterback_receiving(spark: SparkSession, source: str | Layers,
     """Quarterback profiles with receiving yards per game of each receiving season."""
     layers = as_layers(spark, source)
     players = layers.modeled("players").where(F.col("position") == position)
-    out = _profiles_with_stats(players, layers.modeled("receiving_stats"),
-                               ["p.name", "s.yards_per_game"])
-    return out.orderBy(F.desc_nulls_last("yards_per_game"))
+    return _profiles_with_stats(players, layers.modeled("receiving_stats"),
+                                ["p.name", "s.yards_per_game"],
+                                F.desc_nulls_last("yards_per_game"))
 
 
 # --- profile summaries --------------------------------------------------------
@@ -363,9 +370,10 @@ def above_average_passers(spark: SparkSession, source: str | Layers,
     players = layers.cleaned("players").where(
         (F.col("current_status") == status) & (F.col("position") == position)) \
         .select("player_id")
-    rated = above_mean(passing, "passer_rating").select("player_id", "passer_rating")
+    rated = above_mean(passing, "passer_rating").select("player_id", "passer_rating", "year")
     return rated.join(players, "player_id", "inner") \
-                .select("player_id", "passer_rating").orderBy(F.desc("passer_rating"))
+                .orderBy(F.desc("passer_rating"), "player_id", "year") \
+                .select("player_id", "passer_rating")
 
 
 def young_above_average_tacklers(spark: SparkSession, source: str | Layers,
@@ -374,24 +382,25 @@ def young_above_average_tacklers(spark: SparkSession, source: str | Layers,
     layers = as_layers(spark, source)
     defense = layers.cleaned("defense_stats")
     players = layers.cleaned("players").where(F.col("age") <= age).select("player_id", "position")
-    busy = above_mean(defense, "solo_tackles").select("player_id", "solo_tackles")
+    busy = above_mean(defense, "solo_tackles").select("player_id", "solo_tackles", "year")
     return busy.join(players, "player_id", "inner") \
-               .select("player_id", "solo_tackles", "position").orderBy(F.desc("solo_tackles"))
+               .orderBy(F.desc("solo_tackles"), "player_id", "year") \
+               .select("player_id", "solo_tackles", "position")
 
 
 def below_average_rush_attempts(spark: SparkSession, source: str | Layers) -> DataFrame:
     """Rushing seasons with fewer attempts than the mean, most yards first."""
     rushing = as_layers(spark, source).cleaned("rushing_stats")
     return above_mean(rushing, "rushing_attempts", below=True) \
-        .select("player_id", "rushing_yards").orderBy(F.desc("rushing_yards"))
+        .orderBy(F.desc("rushing_yards"), "player_id", "year").select("player_id", "rushing_yards")
 
 
 def above_average_receptions(spark: SparkSession, source: str | Layers) -> DataFrame:
     """Receiving seasons with more receptions than the mean, most yards first."""
     receiving = as_layers(spark, source).cleaned("receiving_stats")
     return above_mean(receiving, "receptions") \
-        .select("player_id", "receptions", "yards_per_reception", "receiving_yards") \
-        .orderBy(F.desc("receiving_yards"))
+        .orderBy(F.desc("receiving_yards"), "player_id", "year") \
+        .select("player_id", "receptions", "yards_per_reception", "receiving_yards")
 
 
 # --- SQL statements ----------------------------------------------------------------

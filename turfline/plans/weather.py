@@ -45,9 +45,7 @@ def _per_player_mean(spark: SparkSession, source: str | Layers, condition: Colum
     logs, games = _inputs(spark, source)
     days = games_per_day(games, condition, same_season)
     logs = logs.select("player_id", "game_date", "year", value)
-    mean = pair_mean(value, exact=round_to is not None)
-    if round_to is not None:
-        mean = F.round(mean, round_to).cast("double")
+    mean = pair_mean(value, scale=round_to)
     return weighted_pairs(logs, days, same_season).groupBy("player_id").agg(mean.alias(alias))
 
 

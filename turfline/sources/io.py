@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,17 +110,24 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def replace_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
     """Creates or replaces ``namespace.name`` with ``df``; rerunnable.
 
-    The table is written at its fixed folder below the namespace's location
-    and registered there, so a rerun replaces it even when the catalog no
-    longer lists it (a session catalog that was not kept, a stop between the
-    write and the registration).
+    Every run writes to a new folder below the namespace's location, and the catalog entry points
+    there only once the write has succeeded. A run that fails leaves the table as it was, and
+    ``df`` may read the table that it replaces. Folders of earlier runs are left for readers still
+    at work; a retention rule of the storage can expire them.
     """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
-    df.write.mode("overwrite").format("parquet") \
-        .option("path", table_location(spark, namespace, name)) \
-        .saveAsTable(qualified(namespace, name))
-    return spark.table(qualified(namespace, name))
+    target = qualified(namespace, name)
+    folder = f"{table_location(spark, namespace, name)}__{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        if spark.table(target).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(target)
+            return spark.table(target)
+        spark.sql(f"DROP TABLE {target}")
+    spark.catalog.createTable(target, path=folder, source="parquet", schema=df.schema)
+    return spark.table(target)
 
 
 def write_typed(df: DataFrame, namespace: str, name: str, schema: StructType) -> DataFrame:
@@ -128,23 +136,8 @@ def write_typed(df: DataFrame, namespace: str, name: str, schema: StructType) ->
 
 
 def rewrite_table(spark: SparkSession, namespace: str, name: str, transform) -> DataFrame:
-    """Replaces a table with ``transform`` of itself.
-
-    A table cannot be overwritten while it is being read, so the result is
-    written to a sibling table first; then the original's catalog entry is
-    dropped and the sibling renamed into its place. A run stopped between the
-    drop and the rename is completed by the next call, which finds only the
-    sibling and renames it.
-    """
-    target = qualified(namespace, name)
-    sibling = f"{name}__rewrite"
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
-        replace_table(transform(spark.table(target)), namespace, sibling)
-        spark.sql(f"DROP TABLE {target}")
-    elif not spark.catalog.tableExists(f"{namespace}.{sibling}"):
-        raise ValueError(f"no table {namespace}.{name} to rewrite")
-    spark.sql(f"ALTER TABLE {qualified(namespace, sibling)} RENAME TO {target}")
-    return spark.table(target)
+    """Replaces a table with ``transform`` of itself; it stays as it was if that fails."""
+    return replace_table(transform(spark.table(qualified(namespace, name))), namespace, name)
 
 
 def create_view(spark: SparkSession, namespace: str, name: str, query: str) -> DataFrame:

@@ -1,30 +1,49 @@
 """Streaming ingest of quarterback game logs into the cleaned table.
 
-New files of raw game logs arrive in a landing folder. Each micro-batch is
-modeled (NULL keys dropped, projected) and cleaned exactly as the batch jobs
-do; a row equal after projection to any row already written, in this or an
-earlier batch, is dropped by Spark's streaming deduplication, whose state is
-kept in the checkpoint. The Parquet file sink commits each batch through its
-own log, so a job stopped at any point and restarted from the same
-checkpoint neither loses nor duplicates rows.
+New files of raw game logs arrive in a landing folder. Each micro-batch is modeled (NULL keys
+dropped, projected) and cleaned exactly as the batch jobs do. Rows that the table already holds
+are found by their fingerprint among the seasons of the batch, so nothing is kept in memory
+between batches. A batch is written to a folder named by its number: when it is repeated after a
+stop it replaces itself, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turfline.plans.clean import clean_qb_games
-from turfline.schemas import KEYS, MODELED_COLUMNS, STAGING
-from turfline.session import run_folder
+from turfline.schemas import CLEANED, KEYS, MODELED_COLUMNS, STAGING
+from turfline.session import checkpoint_root
+from turfline.sources.io import create_view
 
-# RocksDB keeps the deduplication state on local disk with changelogs in the
-# checkpoint, so the state of a large table does not have to fit in memory.
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
+TABLE = "qb_game_logs"
+
+
+def _write_batch(rows: DataFrame, number: int, target: str) -> None:
+    """Adds the rows of one micro-batch that no other batch has brought."""
+    spark = rows.sparkSession
+    columns = MODELED_COLUMNS[TABLE]
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in KEYS[TABLE]])
+    modeled = rows.where(has_key).select(*columns).distinct()
+    # The fingerprint is taken before cleaning, which can make different rows equal.
+    fingerprint = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    prints = modeled.withColumn("_row", fingerprint)
+    try:
+        known = spark.read.parquet(target).where(F.col("batch") != number)
+    except AnalysisException:  # the first batch finds no table yet
+        known = None
+    if known is not None:
+        seasons = [r[0] for r in modeled.select("year").distinct().collect()]
+        known = known.where(F.col("year").isin(seasons)).select("year", "_row")
+        prints = prints.join(known, ["year", "_row"], "left_anti")
+    cleaned = clean_qb_games(prints, extra=("_row",))
+    cleaned.write.mode("overwrite").parquet(f"{target}/batch={number}")
 
 
 def start_game_log_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -36,20 +55,14 @@ def start_game_log_ingest(spark: SparkSession, landing: str, target: str, checkp
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    reader = spark.readStream.schema(STAGING["qb_game_logs"])
+    reader = spark.readStream.schema(STAGING[TABLE])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(landing)
-    keys = KEYS["qb_game_logs"]
-    columns = MODELED_COLUMNS["qb_game_logs"]
-    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    modeled = raw.where(has_key).select(*columns).dropDuplicates(columns)
-    writer = clean_qb_games(modeled).writeStream.format("parquet") \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+    writer = reader.parquet(landing).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda rows, number: _write_batch(rows, number, target))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
-    return writer.start(target)
+    return writer.start()
 
 
 def ingest_game_logs(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -57,13 +70,21 @@ def ingest_game_logs(spark: SparkSession, landing: str, target: str, checkpoint:
     """Runs the ingest over everything that has landed and returns the cleaned table."""
     query = start_game_log_ingest(spark, landing, target, checkpoint, max_files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*CLEANED[TABLE].fieldNames())
 
 
 def stream_game_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the quarterback game logs of a table folder into a fresh cleaned
-    table below the checkpoint root and returns it."""
-    folder = run_folder(spark, "qb_game_log_ingest")
+    """Streams the quarterback game logs of a table folder into their cleaned table.
+
+    Table and progress lie below the checkpoint root under a name derived from ``root``, so a
+    later call goes on where an earlier one stopped. The table can be read in the catalog as
+    ``streamed.qb_games``.
+    """
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    folder = f"{checkpoint_root(spark)}/qb_game_log_ingest/{name}"
     # A glob makes the file source accept a single-file table as well as a folder.
-    landing = f"{root.rstrip('/')}/qb_game_logs.parquet*"
-    return ingest_game_logs(spark, landing, f"{folder}/table", f"{folder}/checkpoint")
+    landing = f"{root.rstrip('/')}/{TABLE}.parquet*"
+    table = ingest_game_logs(spark, landing, f"{folder}/table", f"{folder}/checkpoint")
+    columns = ", ".join(table.columns)
+    create_view(spark, "streamed", "qb_games", f"SELECT {columns} FROM parquet.`{folder}/table`")
+    return table
