@@ -43,8 +43,8 @@ def test_chunks_encode_like_the_whole_text(spark):
 
 
 def test_every_token_is_packed_once(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokenizer = Tokenizer.from_file(path.replace(".tiktoken", ".json"))  # the same vocabulary
     texts = dict(odd_documents()) | {500: "a  b \n\n c\x1c!  x", 501: " ".join(prose(9, 3000)),
                                      502: "x <|endoftext|> y"}
     docs = spark.createDataFrame(list(texts.items()), DOCS).repartition(5)

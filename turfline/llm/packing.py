@@ -8,6 +8,7 @@ fewer tasks, until one task has merged the last of them.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import sys
@@ -17,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from turfline.llm.near_duplicates import whole_groups
 from turfline.llm.storage import saved
@@ -28,7 +29,10 @@ from turfline.llm.storage import saved
 LENGTH = 2048
 OPEN_WINDOWS = 64
 MERGED = 64            # tasks whose leftovers one task of the next step merges
-KNOWN_UNITS = 500_000  # encoded units that a task remembers
+KNOWN_UNITS = 1_000_000 # encoded units that a task remembers
+# How the byte-level BPE splits a text before it merges bytes, and its special token.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 # White space by Unicode. The tokenizer never joins a character to white space after it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -37,12 +41,15 @@ UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 class Encoder(dict):
     """Token ids (little-endian 32-bit) of units of text, encoded when first met."""
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, ranks: bytes):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        pairs = map(bytes.split, ranks.splitlines())
+        self.encoding = tiktoken.Encoding(
+            "byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL,
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(unit, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = np.array(self.encoding.encode(unit, allowed_special="all"), dtype="<u4").tobytes()
         if len(self) >= KNOWN_UNITS:
             self.clear()
         self[unit] = ids
@@ -79,14 +86,14 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH,
            keep_ids: bool = False) -> DataFrame:
     """Packs the tokens of all documents into sequences of at most ``length``.
 
-    ``tokenizer`` is the path of a tokenizer file of a byte-level BPE; ``end_id`` follows every
+    ``tokenizer`` is the path of a byte-level BPE's vocabulary, a line per token with its rank; ``end_id`` follows every
     document, so NULL and empty texts have that one token. Returns a row per piece: doc_id, start
     (tokens of the document before it), length, ids_crc32 (of the ids as little-endian unsigned
     32-bit numbers), doc_tokens, sequence_id, offset (in the sequence, without gaps) and, with
     ``keep_ids``, the ids. Only documents longer than a sequence are cut. Repeated rows are packed
     each by itself; other columns are ignored.
     """
-    with open(tokenizer, encoding="utf-8") as file:
+    with open(tokenizer, "rb") as file:
         model = file.read()
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "at", "is_open"]
     ends = np.array([end_id], dtype="<u4").tobytes()
@@ -176,5 +183,5 @@ def merged_windows(windows: DataFrame, length: int) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents of a table folder in sequences of 2048 tokens, with the byte-level BPE of
     50k tokens in the folder that the environment variable TOKENIZER_DIR names."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packed(spark.read.parquet(f"{root}/documents.parquet"), path, end_id=1)
