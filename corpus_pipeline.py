@@ -41,7 +41,7 @@ def passage_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Packs the tokens of what is left into sequences of 2048."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packed(docs, tokenizer, end_id=1, keep_ids=True)
 
 
