@@ -25,6 +25,7 @@ from turfline.llm.near_duplicates import whole_groups
 from turfline.llm.storage import saved
 
 CHUNK = 1 << 16        # characters
+ROWS = 128             # texts that are turned into lists of ids at once
 AROUND = 64            # characters on either side of a limit that decide on its states
 # Appended to a model file, this sets normalizer_spec.add_dummy_prefix to false.
 NO_PREFIX = b"\x1a\x02\x18\x00"
@@ -32,6 +33,15 @@ NO_PREFIX = b"\x1a\x02\x18\x00"
 State = tuple[int, int, tuple[int, ...]]  # first and end character from the limit, ids
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches small, as ids take far more memory in lists than in a batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
+
+
 @lru_cache(maxsize=4)
 def processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
@@ -107,7 +117,7 @@ def encoded(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
     long = F.length("text") >= 2 * chunk - 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = processor(model).encode(batch.column(1).to_pylist(), num_threads=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([0] * len(ids), pa.int32()), pa.array(ids, pa.list_(pa.int32()))],
@@ -167,7 +177,7 @@ def _encoded_in_chunks(docs: DataFrame, model: bytes, chunk: int) -> DataFrame:
                 [("doc_id", pa.int64())] + [(c, pa.int32()) for c in ("chunk", "low", "high", "skip")]))
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [processor(unprefixed).encode(r["body"][r["low"]:r["high"]])[r["skip"]:]
                    for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32()))],
@@ -189,7 +199,7 @@ def decoded(pieces: DataFrame, model: bytes) -> DataFrame:
     Joined in order they give the text as the model normalises it.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             chunks, ids = batch.column("chunk").to_pylist(), batch.column("ids").to_pylist()
             texts = processor(model).decode(ids) if ids else []
             for i, number in enumerate(chunks):

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE = 6000          # labelled documents that the machine is fitted on, at most
+SAMPLE = 3000          # labelled documents that the machine is fitted on, at most
 LANDMARKS = 256
 NEGATIVES = 4000       # harmless strings per training round
 PENALTY = 1e-5         # on the machine's squared weights
