@@ -40,8 +40,6 @@ def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS)
 
 
-
-
 @lru_cache(maxsize=4)
 def processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
