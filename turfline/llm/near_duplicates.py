@@ -7,7 +7,7 @@ band's bucket a joint likelihood estimate of the similarity sorts out most pairs
 left is confirmed on the full shingle sets.
 
 Documents with equal sets are one node from the start. Buckets of any size are compared in
-blocks of bounded size. The first rounds take only as many links from a block as join its groups,
+blocks of bounded size. The first round takes only as many links from a block as join its groups,
 so a large group of copies grows together with few verifications; the last round takes every
 remaining pair between different groups, so no link that could join two groups is left out.
 """
@@ -285,7 +285,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80
 
     groups = None
     links = None
-    for sparse in (True, True, False):
+    for sparse in (True, False):
         members = buckets.join(nodes.drop("set_hash"), "node")
         if groups is None:
             members = members.withColumn("component", F.col("node"))
