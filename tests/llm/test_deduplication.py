@@ -28,6 +28,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_dense_group_around_the_threshold_equals_brute_force(spark, monkeypatch):
+    """Every pair of these texts is about as similar as the threshold asks."""
+    monkeypatch.setattr("turfline.llm.near_duplicates.CELL", 2000)  # several cells in a bucket
+    base, random = prose(21, 300), np.random.default_rng(6)
+    rows = []
+    for i in range(90):
+        places = set(random.choice(300, int(random.integers(3, 12)), replace=False).tolist())
+        rows.append((i, " ".join(f"new{i}" if at in places else w for at, w in enumerate(base))))
+    sets = {i: shingle_set(t, 4) for i, t in rows}
+    links = [(i, j) for i in sets for j in sets if i < j
+             and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    out = near_duplicates(spark.createDataFrame(rows, DOCS), width=4).collect()
+    assert {r.doc_id: r.component_id for r in out} == groups(sets, links)
+    assert 1 < len(set(groups(sets, links).values())) < 90
+
+
 def test_forest_joins_what_the_links_join():
     random = np.random.default_rng(5)
     a, b = random.integers(0, 60, (2, 80))

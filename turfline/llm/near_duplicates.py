@@ -33,6 +33,7 @@ MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, REGISTERS, dtype=np.
 BLOCK = 1024           # documents of a bucket that one comparison takes from either side
 PAIRS = 1 << 16        # pairs estimated at once
 MARGIN = 0.13          # about four standard errors of the estimate
+CELL = 1 << 20         # shingles on either side of the pairs that are confirmed together
 
 
 def sketch(shingle_hashes: np.ndarray) -> np.ndarray:
@@ -183,16 +184,18 @@ def _pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataFrame:
-    """Pairs (a, b) of nodes of different groups that share a bucket and look similar enough.
+    """Pairs (a, b, cell) of nodes of different groups that share a bucket and look similar enough.
 
     ``members`` has node, component, n_shingles, registers, band, bucket, blocks and block. With
     ``sparse`` only as many links are kept per block as join its groups, the most similar ones
-    first; otherwise every pair whose estimate lies less than ``MARGIN`` below the threshold is returned, from the first band that
-    the two share.
+    first; otherwise every pair whose estimate lies less than ``MARGIN`` below the threshold is
+    returned, from the first band that the two share. Pairs of one ``cell`` come from the same
+    bucket and have no more than about ``CELL`` shingles on either side, so they can be confirmed
+    together.
     """
     least = threshold - (0.0 if sparse else MARGIN)
 
-    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         col = {c: table.column(c).to_numpy() for c in table.column_names if c != "registers"}
         regs = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint8) \
             .reshape(-1, REGISTERS)
@@ -218,7 +221,7 @@ def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataF
             out.append((i[keep], j[keep], near[keep]))
         if not out:
             none = np.zeros(0, dtype=np.int64)
-            return none, none
+            return none, none, none
         i, j, near = (np.concatenate(x) for x in zip(*out))
         if sparse:
             # Groups of different buckets have nothing to do with each other.
@@ -226,13 +229,17 @@ def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataF
             _, group = np.unique(col["component"], return_inverse=True)
             links = forest(bucket[i] + group[i], bucket[j] + group[j], near)
             i, j = i[links], j[links]
-        return col["node"][i], col["node"][j]
+        part = np.cumsum(col["n_shingles"]).astype(np.uint64) // np.uint64(CELL)
+        cell = col["bucket"].astype(np.uint64) + mix((col["low"] << 32 | col["high"]).astype(np.uint64))
+        cell = mix(mix(cell[i] + part[i]) + part[j]).view(np.int64)
+        return col["node"][i], col["node"][j], cell
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket", "low", "high"]):
-            a, b = compare(table)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                             ["a", "b"])
+            a, b, cell = compare(table)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(cell)],
+                ["a", "b", "cell"])
 
     other = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
     dealt = members.select("*", other).withColumns(
@@ -240,23 +247,48 @@ def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataF
     return dealt.select("bucket", "low", "high", "block", "band", "node", "component",
                         "n_shingles", "registers") \
         .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
-        .mapInArrow(run, "a long, b long").distinct()
+        .mapInArrow(run, "a long, b long, cell long") \
+        .groupBy("a", "b").agg(F.min("cell").alias("cell"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough: 100 |A and B| >= percent |A or B|."""
+    """The pairs whose full shingle sets are similar enough: 100 |A and B| >= percent |A or B|.
+
+    A text travels once to every cell that has pairs of it, however many those are.
+    """
+    keys = ["cell", "is_pair", "b"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(shingle_sets(batch.column(2), width),
-                            shingle_sets(batch.column(3), width)):
-                either = len(distinct(np.concatenate([x, y])))
-                keep.append(100 * (len(x) + len(y) - either) >= threshold_percent * either > 0)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b") \
+        held, mark = {}, np.zeros(0, dtype=bool)  # of the cell at hand: numbered shingles
+        for table in whole_groups(batches, keys):
+            cell, is_pair, b, a = (table.column(c).to_numpy() for c in [*keys, "a"])
+            new = np.any([np.diff(c) != 0 for c in (cell, is_pair, b)], axis=0)
+            limits = [0, *(np.flatnonzero(new) + 1).tolist(), len(a)]
+            sets = list(shingle_sets(table.column("text").combine_chunks(), width))
+            keep = np.zeros(len(a), dtype=bool)
+            for low, high in zip(limits[:-1], limits[1:]):
+                if not is_pair[low]:
+                    known, numbers = np.unique(np.concatenate(sets[low:high]), return_inverse=True)
+                    ends = np.cumsum([len(x) for x in sets[low:high]])
+                    held = dict(zip(a[low:high].tolist(), np.split(numbers, ends[:-1])))
+                    mark = np.zeros(len(known), dtype=bool)
+                    continue
+                mine, others = held[b[low]], [held[x] for x in a[low:high].tolist()]
+                sizes = np.array([len(x) for x in others])
+                mark[mine] = True
+                common = np.add.reduceat(mark[np.concatenate(others)], np.cumsum(sizes) - sizes,
+                                         dtype=np.int64)
+                mark[mine] = False
+                keep[low:high] = 100 * common >= threshold_percent * (len(mine) + sizes - common)
+            yield from table.select(["a", "b"]).filter(pa.array(keep)).to_batches()
+
+    ends = pairs.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = ends.join(texts, "node").select(
+        "cell", F.lit(False).alias("is_pair"), F.lit(0).cast("long").alias("b"),
+        F.col("node").alias("a"), "text")
+    asked = pairs.select("cell", F.lit(True).alias("is_pair"), "b", "a",
+                         F.lit(None).cast("string").alias("text"))
+    return needed.union(asked).repartition("cell").sortWithinPartitions(*keys) \
         .mapInArrow(run, "a long, b long")
 
 
@@ -293,8 +325,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80
             members = members.join(groups, "node", "left") \
                 .withColumn("component", F.coalesce("component", "node"))
             members = members.join(_undecided(members), "bucket")
-        found = saved(confirmed(candidate_pairs(members, threshold, sparse), texts, width,
-                                threshold_percent), "similar_documents")
+        pairs = saved(candidate_pairs(members, threshold, sparse), "candidate_pairs")
+        found = saved(confirmed(pairs, texts, width, threshold_percent), "similar_documents")
         links = found if links is None else links.union(found)
         groups = saved(components(links), "document_groups")
 
