@@ -8,8 +8,9 @@ left is confirmed on the full shingle sets.
 
 Documents with equal sets are one node from the start. Buckets of any size are compared in
 blocks of bounded size. The first round takes only as many links from a block as join its groups,
-so a large group of copies grows together with few verifications; the last round takes every
-remaining pair between different groups, so no link that could join two groups is left out.
+so a large group of copies grows together with few verifications. The last round gathers the full
+sets of all documents that may still have a link to another group and compares them where they
+lie, so no link that could join two groups is left out and no list of pairs is ever shuffled.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 32, REGISTERS, dtype=np.
 BLOCK = 1024           # documents of a bucket that one comparison takes from either side
 PAIRS = 1 << 16        # pairs estimated at once
 MARGIN = 0.13          # about four standard errors of the estimate
-CELL = 1 << 20         # shingles on either side of the pairs that are confirmed together
+CELL = 1 << 20         # shingles, twice as many of which are compared in full at a time
 
 
 def sketch(shingle_hashes: np.ndarray) -> np.ndarray:
@@ -183,115 +184,153 @@ def _pairs(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray,
         begin = end
 
 
-def candidate_pairs(members: DataFrame, threshold: float, sparse: bool) -> DataFrame:
-    """Pairs (a, b, cell) of nodes of different groups that share a bucket and look similar enough.
+def _dealt(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` once for each pair of blocks (low, high) that they take part in,
+    each bucket and pair of blocks whole and in one task.
 
-    ``members`` has node, component, n_shingles, registers, band, bucket, blocks and block. With
-    ``sparse`` only as many links are kept per block as join its groups, the most similar ones
-    first; otherwise every pair whose estimate lies less than ``MARGIN`` below the threshold is
-    returned, from the first band that the two share. Pairs of one ``cell`` come from the same
-    bucket and have no more than about ``CELL`` shingles on either side, so they can be confirmed
-    together.
+    ``members`` has node, component, n_shingles, registers, band, bucket, blocks and block.
     """
-    least = threshold - (0.0 if sparse else MARGIN)
-
-    def compare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        col = {c: table.column(c).to_numpy() for c in table.column_names if c != "registers"}
-        regs = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint8) \
-            .reshape(-1, REGISTERS)
-        new = np.append(True, np.any([np.diff(col[k]) != 0 for k in ("bucket", "low", "high")], axis=0))
-        starts = np.flatnonzero(new)
-        out = []
-        for i, j in _pairs(starts, np.diff(np.append(starts, table.num_rows))):
-            n_i, n_j = col["n_shingles"][i], col["n_shingles"][j]
-            keep = (col["component"][i] != col["component"][j]) \
-                & ((col["low"][i] == col["high"][i]) | (col["block"][i] != col["block"][j])) \
-                & (np.minimum(n_i, n_j) >= threshold * np.maximum(n_i, n_j))
-            i, j = i[keep], j[keep]
-            same = regs[i] == regs[j]
-            keep = np.sum(same, axis=1) >= (least - 0.1) * REGISTERS
-            i, j, same = i[keep], j[keep], same[keep]
-            if not len(i):
-                continue
-            near = similarity(regs[i], regs[j], col["n_shingles"][i], col["n_shingles"][j])
-            keep = near >= least
-            if not sparse:
-                shared = np.all(same.reshape(len(i), BANDS, BAND_ROWS), axis=2)
-                keep &= np.argmax(shared, axis=1) == col["band"][i]
-            out.append((i[keep], j[keep], near[keep]))
-        if not out:
-            none = np.zeros(0, dtype=np.int64)
-            return none, none, none
-        i, j, near = (np.concatenate(x) for x in zip(*out))
-        if sparse:
-            # Groups of different buckets have nothing to do with each other.
-            bucket = np.cumsum(new) * np.int64(table.num_rows)
-            _, group = np.unique(col["component"], return_inverse=True)
-            links = forest(bucket[i] + group[i], bucket[j] + group[j], near)
-            i, j = i[links], j[links]
-        part = np.cumsum(col["n_shingles"]).astype(np.uint64) // np.uint64(CELL)
-        cell = col["bucket"].astype(np.uint64) + mix((col["low"] << 32 | col["high"]).astype(np.uint64))
-        cell = mix(mix(cell[i] + part[i]) + part[j]).view(np.int64)
-        return col["node"][i], col["node"][j], cell
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["bucket", "low", "high"]):
-            a, b, cell = compare(table)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(cell)],
-                ["a", "b", "cell"])
-
     other = F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")
     dealt = members.select("*", other).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return dealt.select("bucket", "low", "high", "block", "band", "node", "component",
                         "n_shingles", "registers") \
-        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
-        .mapInArrow(run, "a long, b long, cell long") \
-        .groupBy("a", "b").agg(F.min("cell").alias("cell"))
+        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold_percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough: 100 |A and B| >= percent |A or B|.
+def likely_pairs(table: pa.Table, threshold: float, least: float, first_band: bool) \
+        -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows (i, j) of one bucket and different groups whose estimated similarity is ``least`` or
+    more: the table's columns, the number of each row's bucket, i, j and the estimates.
 
-    A text travels once to every cell that has pairs of it, however many those are.
+    With ``first_band`` a pair counts only in the first band that the two share.
     """
-    keys = ["cell", "is_pair", "b"]
+    col = {c: table.column(c).to_numpy() for c in table.column_names if c != "registers"}
+    regs = np.frombuffer(b"".join(table.column("registers").to_pylist()), dtype=np.uint8) \
+        .reshape(-1, REGISTERS)
+    new = np.append(True, np.any([np.diff(col[k]) != 0 for k in ("bucket", "low", "high")], axis=0))
+    starts = np.flatnonzero(new)
+    none = np.zeros(0, dtype=np.int64)
+    out = [(none, none, none.astype(float))]
+    for i, j in _pairs(starts, np.diff(np.append(starts, table.num_rows))):
+        n_i, n_j = col["n_shingles"][i], col["n_shingles"][j]
+        keep = (col["component"][i] != col["component"][j]) \
+            & ((col["low"][i] == col["high"][i]) | (col["block"][i] != col["block"][j])) \
+            & (np.minimum(n_i, n_j) >= threshold * np.maximum(n_i, n_j))
+        i, j = i[keep], j[keep]
+        same = regs[i] == regs[j]
+        keep = np.sum(same, axis=1) >= (least - 0.1) * REGISTERS
+        i, j, same = i[keep], j[keep], same[keep]
+        if not len(i):
+            continue
+        near = similarity(regs[i], regs[j], col["n_shingles"][i], col["n_shingles"][j])
+        keep = near >= least
+        if first_band:
+            shared = np.all(same.reshape(len(i), BANDS, BAND_ROWS), axis=2)
+            keep &= np.argmax(shared, axis=1) == col["band"][i]
+        out.append((i[keep], j[keep], near[keep]))
+    return col, np.cumsum(new) - 1, *(np.concatenate(x) for x in zip(*out))
+
+
+def likely_links(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of nodes that look similar: of each block only as many as join its groups, the
+    most similar ones first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["bucket", "low", "high"]):
+            col, bucket, i, j, near = likely_pairs(table, threshold, threshold, False)
+            # Groups of different buckets have nothing to do with each other.
+            _, group = np.unique(col["component"], return_inverse=True)
+            group = group + bucket * np.int64(table.num_rows)
+            links = forest(group[i], group[j], near)
+            a, b = col["node"][i[links]], col["node"][j[links]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
+                                             ["a", "b"])
+
+    return _dealt(members).mapInArrow(run, "a long, b long").distinct()
 
+
+def confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold_percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough: 100 |A and B| >= percent |A or B|."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, mark = {}, np.zeros(0, dtype=bool)  # of the cell at hand: numbered shingles
-        for table in whole_groups(batches, keys):
-            cell, is_pair, b, a = (table.column(c).to_numpy() for c in [*keys, "a"])
-            new = np.any([np.diff(c) != 0 for c in (cell, is_pair, b)], axis=0)
-            limits = [0, *(np.flatnonzero(new) + 1).tolist(), len(a)]
-            sets = list(shingle_sets(table.column("text").combine_chunks(), width))
-            keep = np.zeros(len(a), dtype=bool)
-            for low, high in zip(limits[:-1], limits[1:]):
-                if not is_pair[low]:
-                    known, numbers = np.unique(np.concatenate(sets[low:high]), return_inverse=True)
-                    ends = np.cumsum([len(x) for x in sets[low:high]])
-                    held = dict(zip(a[low:high].tolist(), np.split(numbers, ends[:-1])))
-                    mark = np.zeros(len(known), dtype=bool)
-                    continue
-                mine, others = held[b[low]], [held[x] for x in a[low:high].tolist()]
-                sizes = np.array([len(x) for x in others])
-                mark[mine] = True
-                common = np.add.reduceat(mark[np.concatenate(others)], np.cumsum(sizes) - sizes,
-                                         dtype=np.int64)
-                mark[mine] = False
-                keep[low:high] = 100 * common >= threshold_percent * (len(mine) + sizes - common)
-            yield from table.select(["a", "b"]).filter(pa.array(keep)).to_batches()
-
-    ends = pairs.select("cell", F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = ends.join(texts, "node").select(
-        "cell", F.lit(False).alias("is_pair"), F.lit(0).cast("long").alias("b"),
-        F.col("node").alias("a"), "text")
-    asked = pairs.select("cell", F.lit(True).alias("is_pair"), "b", "a",
-                         F.lit(None).cast("string").alias("text"))
-    return needed.union(asked).repartition("cell").sortWithinPartitions(*keys) \
+        for batch in batches:
+            keep = []
+            for x, y in zip(shingle_sets(batch.column(2), width),
+                            shingle_sets(batch.column(3), width)):
+                either = len(distinct(np.concatenate([x, y])))
+                keep.append(100 * (len(x) + len(y) - either) >= threshold_percent * either > 0)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b") \
         .mapInArrow(run, "a long, b long")
 
 
+# --- what the estimate leaves open ---------------------------------------------------
+
+def undecided_nodes(members: DataFrame, threshold: float) -> DataFrame:
+    """(cell, node, component): nodes with a partner in another group that the estimate does not
+    rule out, up to ``MARGIN`` below the threshold.
+
+    Both nodes of such a pair are in one ``cell``. A cell takes its nodes from one bucket and has
+    about ``2 * CELL`` shingles at most, or two nodes. The pairs themselves are not returned: a
+    dense group has far more of them than nodes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["bucket", "low", "high"]):
+            col, _, i, j, _ = likely_pairs(table, threshold, threshold - MARGIN, True)
+            part = np.cumsum(col["n_shingles"]).astype(np.uint64) // np.uint64(CELL)
+            block = mix((col["low"].astype(np.int64) << 32 | col["high"]).astype(np.uint64))
+            cell = mix(mix(col["bucket"].view(np.uint64)[i] + block[i] + part[i]) + part[j])
+            cells, number = np.unique(cell, return_inverse=True)
+            ends = np.unique(np.concatenate([number, number]) * table.num_rows + np.concatenate([i, j]))
+            row = ends % table.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cells[ends // table.num_rows].view(np.int64)), pa.array(col["node"][row]),
+                 pa.array(col["component"][row])], ["cell", "node", "component"])
+
+    return _dealt(members).mapInArrow(run, "cell long, node long, component long")
+
+
+def joining_pairs(sets: list[np.ndarray], group: np.ndarray, threshold_percent: int) -> list[tuple[int, int]]:
+    """Pairs (i, j) of similar sets that join all groups that similar sets can join."""
+    known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    mark, group, links = np.zeros(len(known), dtype=bool), group.copy(), []
+    for i in range(len(sets) - 1):
+        if np.all(group[i + 1:] == group[i]):
+            continue
+        mine, later = numbers[starts[i]:starts[i + 1]], starts[i + 1]
+        mark[mine] = True
+        common = np.add.reduceat(mark[numbers[later:]], starts[i + 1:] - later, dtype=np.int64)
+        mark[mine] = False
+        near = 100 * common >= threshold_percent * (sizes[i] + sizes[i + 1:] - common)
+        for j in (np.flatnonzero(near) + i + 1).tolist():
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def remaining_links(nodes: DataFrame, texts: DataFrame, width: int, threshold_percent: int) -> DataFrame:
+    """Links (a, b) that join the groups of ``nodes`` (cell, node, component) wherever two of a
+    cell are similar by their full shingle sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["cell"]):
+            cell, node, component = (table.column(i).to_numpy() for i in range(3))
+            limits = [0, *(np.flatnonzero(np.diff(cell)) + 1).tolist(), len(cell)]
+            sets = list(shingle_sets(table.column(3).combine_chunks(), width))
+            links = [(low + i, low + j) for low, high in zip(limits[:-1], limits[1:])
+                     for i, j in joining_pairs(sets[low:high], component[low:high], threshold_percent)]
+            ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(node[ends[:, 0]]), pa.array(node[ends[:, 1]])],
+                                             ["a", "b"])
+
+    return nodes.join(texts, "node").select("cell", "node", "component", "text") \
+        .repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80) -> DataFrame:
     """Groups of near-duplicate documents: (doc_id, n_shingles, component_id, kept).
 
@@ -315,20 +354,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold_percent: int = 80
     texts = saved(docs.join(shared.withColumnRenamed("node", "doc_id"), "doc_id")
                   .withColumnRenamed("doc_id", "node"), "candidate_texts")
 
-    groups = None
-    links = None
-    for sparse in (True, False):
-        members = buckets.join(nodes.drop("set_hash"), "node")
-        if groups is None:
-            members = members.withColumn("component", F.col("node"))
-        else:
-            members = members.join(groups, "node", "left") \
-                .withColumn("component", F.coalesce("component", "node"))
-            members = members.join(_undecided(members), "bucket")
-        pairs = saved(candidate_pairs(members, threshold, sparse), "candidate_pairs")
-        found = saved(confirmed(pairs, texts, width, threshold_percent), "similar_documents")
-        links = found if links is None else links.union(found)
-        groups = saved(components(links), "document_groups")
+    members = buckets.join(nodes.drop("set_hash"), "node")
+    links = saved(confirmed(likely_links(members.withColumn("component", F.col("node")), threshold),
+                            texts, width, threshold_percent), "similar_documents")
+    groups = saved(components(links), "document_groups")
+    members = members.join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    open_nodes = undecided_nodes(members.join(_undecided(members), "bucket"), threshold)
+    more = saved(remaining_links(open_nodes, texts, width, threshold_percent), "similar_documents")
+    groups = saved(components(links.union(more)), "document_groups")
 
     members = with_words.join(nodes.select("set_hash", "n_shingles", "node"), ["set_hash", "n_shingles"]) \
         .join(groups, "node", "left") \
