@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from turfline.plans import audits, games, jobs, reports, tables, weather
+from turfline.plans import audits, games, jobs, reports, seasons, tables, weather
 from turfline.streaming import ingest
 
 CASES = [
@@ -79,6 +79,9 @@ CASES = [
     (games.points_by_stadium_type, games.POINTS_BY_STADIUM_TYPE_SQL),
     (games.favorite_cover_rate, games.FAVORITE_COVER_RATE_SQL),
     (games.weather_coverage_by_stadium, games.WEATHER_COVERAGE_BY_STADIUM_SQL),
+    (seasons.season_leaders_by_position, seasons.SEASON_LEADERS_BY_POSITION_SQL),
+    (seasons.rushing_season_to_date, seasons.RUSHING_SEASON_TO_DATE_SQL),
+    (seasons.weather_coverage_by_season, seasons.WEATHER_COVERAGE_BY_SEASON_SQL),
 ]
 
 JOB_CASES = [
