@@ -208,7 +208,7 @@ def average_height_weight_by_position(spark: SparkSession,
     players = as_layers(spark, source).staging("players") \
         .select("player_id", "position", "height__inches", "weight__lbs").distinct()
     return players.groupBy("position").agg(
-        F.count_distinct("player_id").alias("players"),
+        F.count("player_id").alias("players"),
         F.avg("height__inches").alias("avg_height_inches"),
         F.avg("weight__lbs").alias("avg_weight_lbs"))
 
