@@ -115,6 +115,23 @@ def test_toxicity_learns_insults_and_their_disguises(spark):
     assert out[2001].predicted == out[2002].predicted == 0
 
 
+def test_toxicity_learns_stems_whose_every_form_is_rare(spark):
+    # A made-up insulting stem, with another ending in every place, in made-up sentences.
+    rows = []
+    for i in range(600):
+        text = prose(i, 100)
+        if i % 4 == 0:
+            for place in (10, 40, 70):
+                text[place] = "krumpf" + prose(9000 + i + place, 1)[0][:3]
+        rows.append((i, " ".join(text)))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    out = {r.doc_id: r for r in toxicity(
+        spark.createDataFrame(rows, DOCS), labels, F.col("doc_id") % 3 == 1).collect()}
+    held_out = [i for i in range(600) if out[i].held_out]
+    assert np.mean([out[i].predicted for i in held_out if i % 4 == 0]) > 0.9
+    assert np.mean([out[i].predicted for i in held_out if i % 4]) < 0.03
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up messages.
     rows = [(1, "user", "How are you?\nTell me more."), (2, "assistant", "Fine.\n> How are you?\n> Tell me more."),
