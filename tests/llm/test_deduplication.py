@@ -74,6 +74,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_changed_passages_are_found_down_to_the_least_similarity(spark):
+    rows = []
+    for i in range(30):
+        shared, every = prose(100 + i, 100), 5 + i % 3
+        changed = [f"new{i}x{at}" if at % every == every - 1 else w for at, w in enumerate(shared)]
+        rows += [(2 * i, " ".join(prose(200 + i, 60) + shared)),
+                 (2 * i + 1, " ".join(prose(300 + i, 30) + changed + prose(400 + i, 60)))]
+    out = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert set(out) == {2 * i + 1 for i in range(30)}
+    assert all(r.start_word <= 31 and r.end_word >= 125 for r in out.values())
+
+
 def test_chains_follow_both_documents():
     first, second, crossing = (0, 10, 100, 110, 10), (12, 30, 112, 130, 18), (31, 40, 50, 59, 9)
     assert sorted(chain([second, crossing, first])) == [(0, 30, 100, 130, 28), crossing]
