@@ -74,6 +74,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_exact_passages_are_found_from_the_least_length_on(spark):
+    rows, lengths = [], {}
+    for i in range(40):
+        shared = prose(100 + i, 50 + i % 4)
+        rows += [(2 * i, " ".join(prose(200 + i, 60) + shared + prose(300 + i, 9))),
+                 (2 * i + 1, " ".join(prose(400 + i, 30) + shared + prose(500 + i, 60)))]
+        lengths[2 * i + 1] = len(shared)
+    out = {r.doc_id: r for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {i: (r.start_word, r.n_words) for i, r in out.items()} == {i: (30, n) for i, n in lengths.items()}
+
+
 def test_changed_passages_are_found_down_to_the_least_similarity(spark):
     rows = []
     for i in range(30):
