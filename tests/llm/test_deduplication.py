@@ -85,6 +85,24 @@ def test_exact_passages_are_found_from_the_least_length_on(spark):
     assert {i: (r.start_word, r.n_words) for i, r in out.items()} == {i: (30, n) for i, n in lengths.items()}
 
 
+def test_passages_are_found_though_others_hold_parts_of_them(spark):
+    shared, lines = prose(2, 64), [prose(600 + i, 12) for i in range(6)]
+    rows = [(1, " ".join(prose(11, 60) + shared[20:44] + prose(12, 60))),
+            (2, " ".join(prose(13, 60) + shared)), (3, " ".join(shared + prose(14, 60)))]
+    rows += [(10 + i, " ".join(prose(20 + i, 40) + line + prose(30 + i, 40))) for i, line in enumerate(lines)]
+    rows += [(i, " ".join(prose(40 + i, 50) + sum(lines, []))) for i in (20, 21)]
+    # The whole of a passage twice in one text, which an earlier one has once.
+    twice = prose(3, 60)
+    rows += [(30, " ".join(twice)), (31, " ".join(twice + prose(15, 200) + twice))]
+    found = repeated_passages(spark.createDataFrame(rows, DOCS).coalesce(1)).collect()
+    spans = sorted((r.doc_id, r.start_word, r.end_word) for r in found)
+    assert spans == [(3, 0, 64), (21, 50, 122), (31, 0, 60), (31, 260, 320)]
+    # The same where the text with two copies and the earlier one lie in different batches.
+    apart = spark.createDataFrame(rows[-1:], DOCS).coalesce(1).union(
+        spark.createDataFrame(rows[-2:-1], DOCS).coalesce(1))
+    assert sorted((r.start_word, r.end_word) for r in repeated_passages(apart).collect()) == [(0, 60), (260, 320)]
+
+
 def test_changed_passages_are_found_down_to_the_least_similarity(spark):
     rows = []
     for i in range(30):
