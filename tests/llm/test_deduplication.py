@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.brute import groups, odd_documents, prose, shingle_set, words
-from turfline.llm.line_chunks import chunks, without_repeated_chunks
+from turfline.llm.line_chunks import without_repeated_chunks
 from turfline.llm.near_duplicates import forest, near_duplicates
 from turfline.llm.near_vectors import near_vectors
 from turfline.llm.repeated_passages import chain, common_words, repeated_passages, without_passages
@@ -127,21 +127,26 @@ def test_repeated_line_chunks_go_but_for_the_first(spark):
             (7, "x\ny"), (8, "single"), (9, "single")]
     docs = spark.createDataFrame(rows, DOCS).withColumn("n_lines", F.lit(0))
     out = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
-    seen, expected = set(), {}
-    for i, text in sorted(rows):
-        kept = []
-        for _, count, body in chunks(text or ""):
-            several = count > 1 and sum(bool(line.strip()) for line in body.split("\n")) > 1
-            if not (several and body in seen):
-                kept.append(body)
-            if several:
-                seen.add(body)
-        expected[i] = None if text is None else "\n".join(kept)
+    expected = dict(rows) | {2: "last", 3: "a\nb", 7: ""}
     assert {i: r.text for i, r in out.items()} == expected
-    assert expected[1] == block and len(expected[3]) < len(block) / 2
+    assert {i: r.lines_removed for i, r in out.items() if r.lines_removed} == {2: 40, 3: 40, 7: 2}
     assert without_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_shared_blocks_go_whole(spark):
+    rows, expected = [], {}
+    for i, size in enumerate((2, 3, 5, 10, 20)):
+        block = [f"block {i} line {n}" + "\n" * (n % 3 == 1) for n in range(size)]
+        own = [f"own {i} line {n}" for n in range(12)]
+        block[-1] = block[-1].strip()
+        rows += [(2 * i, "\n".join([f"start {i}", *block, f"end {i}"])),
+                 (2 * i + 1, "\n".join(own[:6] + block + own[6:]))]
+        expected[2 * i + 1] = "\n".join(own)
+    rows += [(20, "again\n" * 5 + "x"), (21, "y\nagain\nagain\nagain\nz")]
+    out = {r.doc_id: r.text for r in without_repeated_chunks(spark.createDataFrame(rows, DOCS)).collect()}
+    assert out == dict(rows) | expected | {20: "again\nagain\nx", 21: "y\nz"}
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((40, 16))

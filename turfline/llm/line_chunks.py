@@ -1,9 +1,9 @@
 """Removal of multi-line chunks that repeat over the corpus.
 
-A text's lines are grouped into chunks whose limits depend on the lines around them only: a
-rolling hash over the hashes of successive lines closes a chunk where its value meets a mask. An
-insertion elsewhere therefore shifts no limit, and shared blocks fall into equal chunks. Equal
-chunks are compared byte by byte, and all but the first are removed.
+Every two (or more, if asked) successive lines of a text that are not blank, with the blank ones between them, form a
+chunk, so chunks overlap and depend on no other lines. Equal chunks are compared byte by byte, and
+all but the first are removed. Their union is every run of lines that occurs earlier, from its first
+to its last line, wherever it lies.
 """
 
 from __future__ import annotations
@@ -17,38 +17,18 @@ from pyspark.sql import functions as F
 
 from turfline.llm.repeated_passages import rewritten
 
-SPAN = 3               # lines whose hashes decide on a limit
-MASK = 3               # a limit after one line in MASK + 1, on average
-SPLIT = 1 << 20        # the byte size at which a chunk is closed whatever its lines
 
-
-def chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """(first line, lines, text with its line ends) of every chunk of a text.
-
-    A limit lies after a line when the hash of it and the ``SPAN - 1`` lines before it meets the
-    mask, so chunks restart in step after any change.
-    """
+def chunks(text: str, least_lines: int = 2) -> Iterator[tuple[int, int, str]]:
+    """(first line, lines, text) of every chunk of ``least_lines`` lines that are not blank."""
     lines = text.split("\n")
-    hashes = [zlib.crc32(line.encode()) for line in lines]
-    start, size, rolling = 0, 0, 0
-    for i, value in enumerate(hashes):
-        rolling = (rolling * 0x9E3779B1 + value) & 0xFFFFFFFF
-        if i >= SPAN:
-            rolling = (rolling - hashes[i - SPAN] * DROP) & 0xFFFFFFFF
-        size += len(lines[i])
-        if (rolling >> 15) & MASK == 0 and i > start or size >= SPLIT:
-            yield start, i + 1 - start, "\n".join(lines[start:i + 1])
-            start, size = i + 1, 0
-    if start < len(lines):
-        yield start, len(lines) - start, "\n".join(lines[start:])
-
-
-DROP = pow(0x9E3779B1, SPAN, 1 << 32)
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    for first, last in zip(filled, filled[least_lines - 1:]):
+        yield first, last + 1 - first, "\n".join(lines[first:last + 1])
 
 
 def repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
-    """(doc_id, first_line, n_lines) of every chunk of at least ``least_lines`` lines, with two
-    lines that are not blank, that also occurs earlier: in a smaller ``doc_id`` or further up.
+    """(doc_id, first_line, n_lines) of every chunk that also occurs earlier: in a smaller
+    ``doc_id`` or further up, not overlapping it.
 
     What a batch of documents holds several times is settled there, so a chunk is shuffled once
     per batch however many documents have it.
@@ -58,27 +38,26 @@ def repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first: dict[str, tuple] = {}
-            rows = []
+            rows, open_rows = [], []
             ids = batch.column(0).to_pylist()
             for i in sorted(range(len(ids)), key=ids.__getitem__):
                 text = batch.column(1)[i].as_py()
                 if not text or "\n" not in text:
                     continue
-                for start, count, body in chunks(text):
-                    if count < least_lines or sum(map(bool, map(str.strip, body.split("\n")))) < 2:
-                        continue
-                    if body in first:
-                        rows.append((None, ids[i], start, count, None))
+                for start, count, body in chunks(text, least_lines):
+                    doc, end = first.setdefault(body, (ids[i], start + count))
+                    if doc == ids[i] and start < end:
+                        open_rows.append((body, doc, start, count))
                     else:
-                        first[body] = (ids[i], start, count)
-            for body, (doc, start, count) in first.items():
+                        rows.append((None, ids[i], start, count, None))
+            for body, doc, start, count in open_rows:
                 raw = body.encode()
                 rows.append((zlib.crc32(raw) << 31 | zlib.adler32(raw) >> 1, doc, start, count, body))
             yield _batch(rows, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()],
                          ["chunk", "doc_id", "first_line", "n_lines", "body"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, bodies = None, set()
+        key, bodies = None, {}
         for batch in batches:
             rows = []
             for chunk, doc, start, count, body in zip(*(c.to_pylist() for c in batch.columns)):
@@ -86,10 +65,10 @@ def repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
                     rows.append((doc, start, count))
                     continue
                 if chunk != key:
-                    key, bodies = chunk, set()
-                if body in bodies:
+                    key, bodies = chunk, {}
+                first, end = bodies.setdefault(body, (doc, start + count))
+                if doc != first or start >= end:
                     rows.append((doc, start, count))
-                bodies.add(body)
             yield _batch(rows, [pa.int64(), pa.int32(), pa.int32()],
                          ["doc_id", "first_line", "n_lines"])
 
@@ -116,7 +95,9 @@ def without_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("_chunks"))
     joined = docs.join(removed, F.col("doc_id") == F.col("_holder"), "left").drop("_holder")
     joined = joined.withColumn("lines_removed", F.coalesce(
-        F.expr("aggregate(_chunks, 0L, (n, c) -> n + c.n_lines)"), F.lit(0).cast("long")))
+        F.expr("""aggregate(_chunks, struct(0L AS n, 0 AS at), (s, c) -> struct(
+            s.n + greatest(0, c.first_line + c.n_lines - greatest(s.at, c.first_line)) AS n,
+            greatest(s.at, c.first_line + c.n_lines) AS at), s -> s.n)"""), F.lit(0).cast("long")))
     return rewritten(joined, "_chunks", _cut_lines)
 
 
@@ -126,7 +107,7 @@ def _cut_lines(texts: pa.Array, chunks_removed: list[list[dict]]) -> list[str]:
         lines, kept, at = text.split("\n"), [], 0
         for cut in cuts:
             kept += lines[at:cut["first_line"]]
-            at = cut["first_line"] + cut["n_lines"]
+            at = max(at, cut["first_line"] + cut["n_lines"])
         out.append("\n".join(kept + lines[at:]))
     return out
 
