@@ -12,7 +12,7 @@ from turfline.llm.near_duplicates import near_duplicates
 from turfline.llm.packing import packed
 from turfline.llm.quality_rules import good_documents
 from turfline.llm.repeated_passages import repeated_passages, without_passages
-from turfline.llm.storage import saved
+from turfline.llm.storage import keyed, saved
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -31,12 +31,17 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    docs = keyed(docs)
+    rows = docs.select(F.col("_row").alias("doc_id"), "text")
+    kept = near_duplicates(rows).where("kept").select(F.col("doc_id").alias("_row"))
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts out passages that an earlier document has, word for word or nearly so."""
-    return _recounted(without_passages(docs, repeated_passages(docs)))
+    docs = keyed(docs).withColumnRenamed("doc_id", "_id").withColumnRenamed("_row", "doc_id")
+    cut = without_passages(docs, repeated_passages(docs))
+    return _recounted(cut.drop("doc_id").withColumnRenamed("_id", "doc_id"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

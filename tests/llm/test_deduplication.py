@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import line_dedup, near_dedup, passage_dedup, quality
 from tests.llm.brute import groups, odd_documents, prose, shingle_set, words
 from turfline.llm.line_chunks import without_repeated_chunks
 from turfline.llm.near_duplicates import forest, near_duplicates
@@ -147,6 +148,18 @@ def test_short_shared_blocks_go_whole(spark):
     assert out == dict(rows) | expected | {20: "again\nagain\nx", 21: "y\nz"}
 
 
+def test_rows_with_the_same_id_or_none_keep_one_copy(spark):
+    text = "\n".join(" ".join(prose(70 + i, 12)) for i in range(10))
+    other = "\n".join(" ".join(prose(90 + i, 12)) for i in range(10))
+    rows = [(5, text, "en", "a"), (5, text, "en", "a"), (None, text, "en", "a"), (None, other, "en", "a")]
+    docs = spark.createDataFrame(rows, f"{DOCS}, lang string, source string")
+    out = without_repeated_chunks(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in out) == sorted([(5, text), (5, ""), (0, ""), (0, other)])
+    for stage in (quality, line_dedup, near_dedup, passage_dedup):
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect() if r.text) == [(0, other), (5, text)]
+
+
 def test_near_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((40, 16))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfline.llm.repeated_passages import rewritten
+from turfline.llm.storage import keyed
 
 
 def chunks(text: str, least_lines: int = 2) -> Iterator[tuple[int, int, str]]:
@@ -89,11 +90,13 @@ def without_repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     Of equal chunks the one in the document with the smallest ``doc_id`` stays, further up first.
     A copy of a whole text loses all its chunks of several lines and may end up empty; its row
     stays. NULL stays NULL, texts of one line never change, single lines are never removed.
-    ``doc_id`` must be unique and not NULL. All columns are kept as they are but for ``text``.
+    Rows with the same ``doc_id`` are told apart, those without one come last. All columns are kept as they are but for ``text``.
     """
-    removed = repeated_chunks(docs, least_lines).groupBy(F.col("doc_id").alias("_holder")).agg(
+    docs = keyed(docs)
+    rows = docs.select(F.col("_row").alias("doc_id"), "text")
+    removed = repeated_chunks(rows, least_lines).groupBy(F.col("doc_id").alias("_holder")).agg(
         F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("_chunks"))
-    joined = docs.join(removed, F.col("doc_id") == F.col("_holder"), "left").drop("_holder")
+    joined = docs.join(removed, F.col("_row") == F.col("_holder"), "left").drop("_holder", "_row")
     joined = joined.withColumn("lines_removed", F.coalesce(
         F.expr("""aggregate(_chunks, struct(0L AS n, 0 AS at), (s, c) -> struct(
             s.n + greatest(0, c.first_line + c.n_lines - greatest(s.at, c.first_line)) AS n,

@@ -14,7 +14,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turfline.llm.storage import saved
+from turfline.llm.storage import keyed, saved
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -136,9 +136,11 @@ def judged(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns; ``doc_id`` must be unique."""
-    kept = judged(docs.select("doc_id", "text", "lang", "source")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that pass, with their columns. Every row is judged by itself, also where
+    ``doc_id`` is repeated or NULL."""
+    docs = keyed(docs)
+    kept = judged(docs.select("_row", "text", "lang", "source")).where("kept").select("_row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

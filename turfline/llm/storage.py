@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turfline.session import run_folder
 
@@ -17,3 +18,10 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     folder = run_folder(spark, purpose)
     df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Saves ``docs`` with ``_row``: a number of its own for every row, also where ``doc_id`` is
+    repeated or NULL. It grows with ``doc_id``; rows without one come last."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return saved(ordered.withColumn("_row", F.monotonically_increasing_id()), "keyed_rows")
