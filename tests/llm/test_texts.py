@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.brute import odd_documents, prose
 from turfline.llm.packing import packed
 from turfline.llm.quality_rules import judged
-from turfline.llm.quoted_replies import conversations
+from turfline.llm.quoted_replies import _latest_before, conversations
 from turfline.llm.sentence_pieces import decoded, encoded
 from turfline.llm.sharding import sharded
 from turfline.llm.toxicity import toxicity
@@ -143,3 +143,22 @@ def test_replies_follow_what_they_quote(spark):
     assert {i: (r.conversation_id, r.turn) for i, r in out.items()} == \
         {1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 1), 5: (5, 0), 6: (6, 0), 7: (7, 0)}
     assert [out[i].text for i in (2, 3, 5, 6)] == ["Fine.", "Good!", "Unrelated", None]
+
+
+def test_conversations_with_the_same_opener_stay_apart(spark):
+    # Made-up messages: every conversation begins with the same words.
+    rows = []
+    for i in range(0, 3000, 3):
+        rows += [(i, "user", "Hello there"), (i + 1, "assistant", f"Answer {i}\n> Hello there"),
+                 (i + 2, "user", f"Thanks {i}\n> Answer {i}\n>> Hello there")]
+    messages = spark.createDataFrame(rows, "message_id long, role string, text string")
+    out = conversations(messages).collect()
+    assert {r.message_id: (r.conversation_id, r.turn) for r in out} == {i: (i - i % 3, i % 3) for i in range(3000)}
+    # The same when the common opener is spread over several parts.
+    texts = messages.select("message_id", F.lit(1).alias("whole"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = _latest_before(texts.where("message_id % 3 = 1"), texts.where("message_id % 300 = 0")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.message_id: r.full for r in found} == {i: i - i % 300 for i in range(1, 3000, 3)}

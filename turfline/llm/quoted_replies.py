@@ -8,7 +8,7 @@ wrote vote for it. The links give every message its conversation and its place i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turfline.llm.storage import saved
@@ -35,9 +35,30 @@ def parsed(messages: DataFrame) -> DataFrame:
     return messages.withColumn("lines", lines).withColumn("own", F.regexp_replace(own, r"^\s+|\s+$", ""))
 
 
+def _latest_before(replies: DataFrame, messages: DataFrame) -> DataFrame:
+    """(message_id, full) of replies: the latest earlier message with the same ``whole``.
+
+    Rows are dealt out by text and id together, so a text that very many messages have is spread
+    over several parts. What a part needs from those before it is one row per text and part.
+    """
+    rows = replies.withColumn("found", F.lit(None).cast("long")).unionByName(
+        messages.withColumn("found", F.col("message_id")))
+    rows = saved(rows.repartitionByRange("whole", "message_id")
+                 .withColumn("part", F.spark_partition_id()), "quoted_texts")
+    # A message does not answer itself: at the same id the reply comes first.
+    within = Window.partitionBy("whole", "part").orderBy("message_id", F.col("found").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("whole").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("whole", "part").agg(F.max("found").alias("last")) \
+        .withColumn("before", F.max("last").over(earlier)).where("before IS NOT NULL").drop("last")
+    return rows.withColumn("latest", F.last("found", ignorenulls=True).over(within)).where("found IS NULL") \
+        .join(before, ["whole", "part"], "left") \
+        .select("message_id", F.coalesce("latest", "before").alias("full")).where("full IS NOT NULL")
+
+
 def parents(lines: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one, that is, one with a
-    smaller id. Of several messages with the quoted text the first is taken."""
+    smaller id. Of several messages with the quoted text the latest before the reply is taken."""
     keys = saved(lines.select(
         "message_id", _normal("lines", 0).alias("whole"),
         F.expr("exists(lines, l -> l.body <> '')").alias("has_text"),
@@ -47,9 +68,8 @@ def parents(lines: DataFrame) -> DataFrame:
         F.expr("array_distinct(transform(filter(lines, l -> l.level = 1 AND l.body <> ''), l -> xxhash64(l.body)))")
         .alias("cited")).where("has_text"), "quotation_keys")
     replies = keys.where("size(quoted) > 0")
-    first = keys.groupBy("whole").agg(F.min("message_id").alias("parent_id"))
-    full = replies.select("message_id", _normal("quoted", 1).alias("whole")).join(first, "whole") \
-        .where("parent_id < message_id").select("message_id", F.col("parent_id").alias("full"))
+    full = _latest_before(replies.select("message_id", _normal("quoted", 1).alias("whole")),
+                          keys.select("message_id", "whole"))
     # A line that several messages wrote does not tell which of them is meant.
     owned = keys.select("message_id", F.explode("wrote").alias("line")).groupBy("line") \
         .agg(F.min("message_id").alias("owner"), F.max("message_id").alias("other")) \
