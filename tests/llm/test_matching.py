@@ -84,9 +84,12 @@ def test_search_finds_the_best_documents(spark, monkeypatch, postings, depth):
 
 def plain_alignment(texts, byte_level, pieces):
     """Groups of each text as lists of ids, by walking both token lists."""
-    left, right = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
+    left, right = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_proto=pieces)
     left.encode_special_tokens = True
-    table = token_alignment.byte_table()
+    # Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    table = {chr(b): b for b in plain} \
+        | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     for text in texts:
         a = left.encode(" " + text, add_special_tokens=False).ids if text else []
         b = right.encode(text) if text else []
@@ -116,21 +119,21 @@ def test_tokens_are_aligned(spark, monkeypatch, pairs):
     monkeypatch.setattr(token_alignment, "KNOWN_PAIRS", pairs)
     monkeypatch.setattr(token_alignment, "TEXT_BYTES", 10 * pairs)
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_level = file.read()
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         pieces = file.read()
     random.seed(5)
     texts = [t for _, t in odd_documents()] + [
         "".join(random.choice(" \t\r\n 　\x00é漢☃ab;)'s12<>") for _ in range(200)) for _ in range(40)] + [
         "<|endoftext|> and </s> are plain text;\r\n", "U+2581 ▁ is lost", "a" * 3000, "0123456789" * 300]
-    expected = list(plain_alignment(texts, byte_level, pieces))
+    expected = list(plain_alignment(texts, os.path.join(folder, "byte_bpe_50k.json"), pieces))
     count = Counter(pair for groups in expected for pair in {(a, b) for x, y in groups for a in x for b in y})
     most = Counter()
     for (a, _), n in count.items():
         most[a] = max(most[a], n)
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
-    out = token_alignment.token_alignment(docs.repartition(3), byte_level, pieces).orderBy("doc_id").collect()
+    out = token_alignment.token_alignment(docs.repartition(3), ranks, pieces).orderBy("doc_id").collect()
     for row, groups in zip(out, expected, strict=True):
         links = [(a, b) for x, y in groups for a in x for b in y]
         text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
@@ -138,4 +141,4 @@ def test_tokens_are_aligned(spark, monkeypatch, pairs):
             sum(len(x) for x, _ in groups), sum(len(y) for _, y in groups), len(groups), len(links),
             sum(count[p] == most[p[0]] for p in links), sum(count[p] for p in links),
             hashlib.sha256(text.encode()).hexdigest() if text else "")
-    assert token_alignment.token_alignment(docs.limit(0), byte_level, pieces).count() == 0
+    assert token_alignment.token_alignment(docs.limit(0), ranks, pieces).count() == 0

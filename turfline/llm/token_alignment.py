@@ -8,21 +8,25 @@ documents of the whole corpus link a pair of ids tells the usual partners from c
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from turfline.llm.packing import PATTERN, WHITE
 from turfline.llm.sentence_pieces import NO_PREFIX
 from turfline.llm.storage import saved
 
@@ -30,55 +34,80 @@ TEXT_BYTES = 1 << 20     # of a batch that are aligned at once, or one text
 KNOWN_UNITS = 500_000    # encoded units of text that a task remembers
 KNOWN_PAIRS = 1 << 21    # id pairs that a task counts before it passes them on
 TABLE_PAIRS = 1 << 21    # id pairs whose counts a task looks up in one pass
-# White space by Unicode, where texts may be cut without changing their tokens.
-WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+class Side:
+    """The ids that one tokenizer gives for numbered units of text, one after the other."""
 
-def byte_table() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for each byte: printable ones stand for
-    themselves, the others follow from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    def __init__(self, size: np.ndarray):
+        self.size = size  # bytes of every token
+        self.clear()
 
+    def clear(self) -> None:
+        self.ids, self.limits = array("q"), array("q", [0])
 
-class Tokens:
-    """Both tokenizers, with the bytes of every token and the ids of all units met so far.
+    def add(self, ids: list[int]) -> None:
+        self.ids.extend(ids)
+        self.limits.append(len(self.ids))
+
+    def tokens(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``units`` in a row, and how many each has."""
+        limits = np.array(self.limits)
+        counts = np.diff(limits)[units]
+        first = limits[units] - (np.cumsum(counts) - counts)
+        return np.array(self.ids, np.int64)[np.repeat(first, counts) + np.arange(counts.sum())], counts
+
+
+class Units(dict):
+    """Numbers of the units of text met so far, with their ids on both sides.
 
     A unit is text between two places where neither tokenizer joins what lies on either side:
     before white space that follows another character.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes):
-        self.left = Tokenizer.from_str(byte_level)
-        self.left.encode_special_tokens = True
-        self.right = SentencePieceProcessor(model_proto=pieces + NO_PREFIX)
-        size, table = self.left.get_vocab_size(), byte_table()
-        self.left_bytes = [bytes(table[c] for c in self.left.id_to_token(i) if c in table) for i in range(size)]
-        names = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
-        self.right_bytes = [bytes([int(n[3:5], 16)]) if self.right.is_byte(i) else n.replace("▁", " ").encode()
+    def __init__(self, ranks: bytes, pieces: bytes):
+        super().__init__()
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self.pieces = SentencePieceProcessor(model_proto=pieces + NO_PREFIX)
+        names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
+        self.piece_bytes = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode()
                             for i, n in enumerate(names)]
-        self.left_size, self.right_size = (np.array(list(map(len, x))) for x in (self.left_bytes, self.right_bytes))
-        joined = {m for n in names for m in re.findall(f"(?<=[^{WHITE}▁])[{WHITE}▁]", n)}
-        inside = "".join(" " if c == "▁" else c for c in joined)
-        more = f"(?:[{re.escape(inside)}][{WHITE}]*[^{WHITE}]*)*" if inside else ""
-        self.unit = re.compile(f"[{WHITE}]*[^{WHITE}]+{more}|[{WHITE}]+")
-        self.known: dict[str, tuple[np.ndarray, np.ndarray] | None] = {}
-
-    def units(self, text: str) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of both sides for each unit of ``text``; None where their bytes are not the text's."""
-        units = self.unit.findall(text)
-        new = list({u for u in units if u not in self.known})
-        if new:
-            if len(self.known) >= KNOWN_UNITS:
-                self.known.clear()
-                new = list(set(units))
-            lefts = self.left.encode_batch(new, add_special_tokens=False)
-            for unit, left, right in zip(new, lefts, self.right.encode(new, num_threads=1)):
-                same = b"".join(self.left_bytes[i] for i in left.ids) == unit.encode() \
-                    == b"".join(self.right_bytes[i] for i in right)
-                self.known[unit] = (np.array(left.ids, np.int64), np.array(right, np.int64)) if same else None
-        return [self.known[u] for u in units]
+        self.left = Side(np.array([len(t) for t, _ in sorted(tokens.items(), key=itemgetter(1))]))
+        self.right = Side(np.array([len(t) for t in self.piece_bytes]))
+        self.kept = array("b")   # whether the pieces keep the unit's bytes
+        self.new: list[str] = []
+        joined = {m.replace("▁", " ") for n in names for m in re.findall(f"(?<=[^{WHITE}▁])[{WHITE}▁]", n)}
+        more = f"(?:[{re.escape(''.join(joined))}][{WHITE}]*[^{WHITE}]*)*" if joined else ""
+        self.pattern = re.compile(f"[{WHITE}]*[^{WHITE}]+{more}|[{WHITE}]+")
+
+    def __missing__(self, unit: str) -> int:
+        self.new.append(unit)
+        self[unit] = len(self)
+        return self[unit]
+
+    def numbers(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The units of space+text for all texts in a row, and each one's text. Texts whose bytes
+        the pieces do not keep have none."""
+        if len(self) > KNOWN_UNITS:
+            self.clear()
+            self.left.clear()
+            self.right.clear()
+            self.kept = array("b")
+        found, counts = array("q"), []
+        for text in texts:
+            before = len(found)
+            if text:
+                found.extend(map(self.__getitem__, self.pattern.findall(" " + text)))
+            counts.append(len(found) - before)
+        for unit, right in zip(self.new, self.pieces.encode(self.new, num_threads=1)):
+            self.left.add(self.encoding.encode_ordinary(unit))
+            self.right.add(right)
+            self.kept.append(b"".join(map(self.piece_bytes.__getitem__, right)) == unit.encode())
+        self.new = []
+        units, where = np.array(found, np.int64), np.repeat(np.arange(len(texts)), counts)
+        lost = np.zeros(len(texts), bool)
+        lost[where[np.array(self.kept, bool)[units] == 0]] = True
+        return units[~lost[where]], where[~lost[where]]
 
 
 def overlaps(docs_a: np.ndarray, starts_a: np.ndarray, docs_b: np.ndarray, starts_b: np.ndarray) \
@@ -144,9 +173,9 @@ class Writer:
 
 
 @lru_cache(maxsize=1)
-def loaded(byte_level: str, pieces: bytes) -> tuple[Tokens, Writer]:
-    tokens = Tokens(byte_level, pieces)
-    return tokens, Writer(len(tokens.left_bytes), len(tokens.right_bytes))
+def loaded(ranks: bytes, pieces: bytes) -> tuple[Units, Writer]:
+    units = Units(ranks, pieces)
+    return units, Writer(len(units.left.size), len(units.right.size))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -161,7 +190,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
             low = high
 
 
-def aligned(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def aligned(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     """The aligned tokens of each text, for :func:`token_alignment`.
 
     Columns: doc_id, n_a, n_b, n_groups, n_links, groups_sha256, and the distinct linked id pairs
@@ -169,28 +198,21 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            yield _aligned_batch(*loaded(byte_level, pieces), batch)
+            yield _aligned_batch(*loaded(ranks, pieces), batch)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
              "pairs binary, times binary")
 
 
-def _aligned_batch(tokens: Tokens, writer: Writer, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _aligned_batch(known: Units, writer: Writer, batch: pa.RecordBatch) -> pa.RecordBatch:
     count = batch.num_rows
-    sides: tuple[list, list] = ([], [])
-    sizes = np.zeros((2, count), np.int64)
-    for i, text in enumerate(batch.column(1).to_pylist()):
-        units = tokens.units(" " + text) if text else []
-        if None not in units:
-            for side in range(2):
-                found = [u[side] for u in units]
-                sides[side].extend(found)
-                sizes[side, i] = sum(map(len, found))
-    ids_a, ids_b = (np.concatenate([np.zeros(0, np.int64), *s]) for s in sides)
-    doc_a, doc_b = (np.repeat(np.arange(count), s) for s in sizes)
-    ends_a, ends_b = np.cumsum(tokens.left_size[ids_a]), np.cumsum(tokens.right_size[ids_b])
-    group_a, group_b = grouped(doc_a, ends_a - tokens.left_size[ids_a], doc_b, ends_b - tokens.right_size[ids_b])
+    units, where = known.numbers(batch.column(1).to_pylist())
+    (ids_a, counts_a), (ids_b, counts_b) = known.left.tokens(units), known.right.tokens(units)
+    doc_a, doc_b = np.repeat(where, counts_a), np.repeat(where, counts_b)
+    sizes = [np.bincount(doc, minlength=count) for doc in (doc_a, doc_b)]
+    size_a, size_b = known.left.size[ids_a], known.right.size[ids_b]
+    group_a, group_b = grouped(doc_a, np.cumsum(size_a) - size_a, doc_b, np.cumsum(size_b) - size_b)
     group, pair, times = linked_pairs(ids_a, ids_b, group_a, group_b)
     first_a, first_b = (np.append(0, np.cumsum(s)) for s in sizes)
     group_doc = doc_a[np.flatnonzero(np.append(True, np.diff(group_a) != 0))] if len(ids_a) else doc_a
@@ -253,11 +275,11 @@ def _looked_up(texts: DataFrame, counts: pa.Table) -> DataFrame:
     return texts.mapInArrow(add, texts.schema)
 
 
-def token_alignment(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+def token_alignment(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     """How the tokens of a byte-level BPE (A) and a SentencePiece model (B) match in each text.
 
-    ``byte_level`` is the JSON text of a tokenizer that begins a token at white space after another
-    character; ``pieces`` are the bytes of a model file that puts a space before a text. Both encode
+    ``ranks`` are the bytes of a byte-level BPE's vocabulary, a line per token with its id;
+    ``pieces`` are those of a model file that puts a space before a text. Both encode
     space+text, and byte offsets where tokens of both sides end cut them into groups. Every A token
     of a group is linked with every B token of it. Returns per document: doc_id, n_a, n_b, n_groups,
     n_links; n_best, the links whose id pair is linked in the most documents for its A id, ties
@@ -270,7 +292,7 @@ def token_alignment(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFram
     pairs is bound by the vocabularies, so a few passes over the saved links do for any corpus.
     """
     zero = F.lit(0).cast("long")
-    texts = saved(aligned(docs, byte_level, pieces), "aligned_tokens")
+    texts = saved(aligned(docs, ranks, pieces), "aligned_tokens")
     counts = saved(pair_counts(texts), "pair_counts")
     passes = -(-counts.count() // TABLE_PAIRS)
     texts = texts.withColumns({"n_best": zero, "count_sum": zero})
@@ -284,7 +306,6 @@ def aligned_documents(spark: SparkSession, root: str, folder: str | None = None)
     """Alignment of all documents of a table folder between the byte-level BPE of 50k tokens and the
     32k-piece model in ``folder``, by default the one that the variable TOKENIZER_DIR names."""
     folder = folder or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_level = file.read()
-    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
-        return token_alignment(spark.read.parquet(f"{root}/documents.parquet"), byte_level, file.read())
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks, \
+            open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        return token_alignment(spark.read.parquet(f"{root}/documents.parquet"), ranks.read(), pieces.read())
