@@ -8,7 +8,8 @@ import os
 import pytest
 
 from tests.compare import assert_same, duck
-from turfline.plans import audits, games, jobs, reports, seasons, tables, weather
+from turfline.plans import (audits, deliveries, games, jobs, linkage, reports, seasons, tables,
+                            weather)
 from turfline.streaming import ingest
 
 CASES = [
@@ -82,6 +83,10 @@ CASES = [
     (seasons.season_leaders_by_position, seasons.SEASON_LEADERS_BY_POSITION_SQL),
     (seasons.rushing_season_to_date, seasons.RUSHING_SEASON_TO_DATE_SQL),
     (seasons.weather_coverage_by_season, seasons.WEATHER_COVERAGE_BY_SEASON_SQL),
+    (weather.rushing_by_conditions, weather.RUSHING_BY_CONDITIONS_SQL),
+    (games.team_winning_streaks, games.TEAM_WINNING_STREAKS_SQL),
+    (linkage.match_orphans_to_profiles, linkage.MATCH_ORPHANS_TO_PROFILES_SQL),
+    (linkage.player_season_summary, linkage.PLAYER_SEASON_SUMMARY_SQL),
 ]
 
 JOB_CASES = [
@@ -92,6 +97,8 @@ JOB_CASES = [
     (jobs.snapshot_stage_rows, jobs.SNAPSHOT_STAGE_ROWS_SQL),
     (jobs.preview_rows, jobs.PREVIEW_ROWS_SQL),
     (ingest.stream_game_log_ingest, tables.CLEANED_QB_GAMES_SQL),
+    (deliveries.quarantine_game_logs, deliveries.QUARANTINE_GAME_LOGS_SQL),
+    (deliveries.player_team_history, deliveries.PLAYER_TEAM_HISTORY_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

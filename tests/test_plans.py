@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -45,7 +46,10 @@ def test_cleaners_do_not_shuffle(spark, data_dir, query):
 def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     text = plan(reports.high_rated_passers(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(passer_rating), GreaterThan(passer_rating,80.0)]" in text
-    assert "ReadSchema: struct<name:string,passer_rating:double>" in text
+    # The shown columns and those that put equal ratings in order, and no others.
+    read = re.search(r"ReadSchema: struct<(.*)>", text).group(1)
+    assert sorted(read.split(",")) == ["name:string", "passer_rating:double", "player_id:string",
+                                       "team:string", "year:bigint"]
 
 
 def test_pair_reports_do_not_build_pairs(spark, data_dir):

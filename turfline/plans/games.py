@@ -11,7 +11,9 @@ a few dozen rows, so the joins never multiply rows and Spark broadcasts them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfline.plans.tables import CLEANED_STADIUMS_SQL, MODELED_GAME_SCORES_SQL
@@ -126,6 +128,63 @@ def weather_coverage_by_stadium(spark: SparkSession, source: str | Layers) -> Da
         "first_season", "last_season").orderBy("stadium_name")
 
 
+def franchise_games(layers: Layers) -> DataFrame:
+    """Played games between two known franchises, each once: (season, date, home, away, margin),
+    the margin being the home side's."""
+    ids = layers.modeled("teams").select("team_name", "team_id")
+    return _played_games(layers).drop("schedule_week").distinct() \
+        .join(ids.toDF("team_home", "home"), "team_home").join(ids.toDF("team_away", "away"), "team_away") \
+        .where("home <> away").select(F.col("schedule_season").alias("season"), F.col("schedule_date").alias("date"),
+                                      "home", "away", (F.col("score_home") - F.col("score_away")).alias("margin"))
+
+
+def _by_side(games: DataFrame) -> DataFrame:
+    """Each game once for either side: (season, date, team_id, opponent, margin)."""
+    home = games.select("season", "date", F.col("home").alias("team_id"), F.col("away").alias("opponent"), "margin")
+    away = games.select("season", "date", F.col("away"), F.col("home"), -F.col("margin"))
+    return home.union(away)
+
+
+def team_winning_streaks(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Every franchise's runs of won match days, with their dates, and whether it has no longer one.
+
+    Days without a game, a change of name and the end of a season do not end a streak; draws and
+    defeats do. A day with several games is won if all of them are.
+    """
+    days = _by_side(franchise_games(as_layers(spark, source))).where(F.col("date").isNotNull()) \
+        .groupBy("team_id", "date").agg((F.min("margin") > 0).alias("won"), F.count(F.lit(1)).alias("games"))
+    # Won days with as many lost or drawn ones before them lie next to each other.
+    so_far = Window.partitionBy("team_id").orderBy("date")
+    runs = days.withColumn("run", F.count_if(~F.col("won")).over(so_far)).where("won") \
+        .groupBy("team_id", "run").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                                       F.sum("games").alias("wins"))
+    most = F.max("wins").over(Window.partitionBy("team_id"))
+    return runs.select("team_id", "first_date", "last_date", "wins", (F.col("wins") == most).alias("longest"))
+
+
+def team_strength_ratings(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Each franchise's strength per season in points, with the strength of its opponents allowed for.
+
+    The ratings are the least-squares fit of the games' margins by differences of two ratings. They
+    add up to 0 among franchises that games link. Games are summed per pair of franchises first, so
+    a season's system has no more rows than pairs, and every season is solved in a task of its own.
+    """
+    pairs = _by_side(franchise_games(as_layers(spark, source))).groupBy("season", "team_id", "opponent") \
+        .agg(F.count(F.lit(1)).alias("games"), F.sum("margin").alias("margin"))
+    return pairs.groupBy("season").applyInPandas(
+        rated_season, "season long, team_id string, games long, rating double")
+
+
+def rated_season(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Solves the normal equations of one season, whose matrix is that of the graph of games."""
+    games = pairs.pivot_table(index="team_id", columns="opponent", values="games", fill_value=0, aggfunc="sum")
+    played, margin = games.sum(axis=1), pairs.groupby("team_id")["margin"].sum()
+    # The shortest of all solutions is the one that adds up to 0 among linked franchises.
+    solved = np.linalg.pinv(np.diag(played) - games.to_numpy(), hermitian=True) @ margin.to_numpy(float)
+    return pd.DataFrame({"season": pairs["season"].iloc[0], "team_id": games.index, "games": played.to_numpy(),
+                         "rating": solved})
+
+
 # --- SQL statements ----------------------------------------------------------------
 #
 # DuckDB SQL over the given tables stating each report's result.
@@ -191,3 +250,22 @@ SELECT s.stadium_name, s.station_id, coalesce(c.games, 0) AS games,
        c.first_season, c.last_season
 FROM ({CLEANED_STADIUMS_SQL}) s LEFT JOIN c ON c.stadium = s.stadium_name
 ORDER BY s.stadium_name"""
+
+_FRANCHISE_GAMES_SQL = f"""
+SELECT DISTINCT g.schedule_date AS date, g.schedule_season AS season, g.team_home, g.team_away, g.score_home,
+       g.score_away, h.team_id AS home, a.team_id AS away
+FROM ({MODELED_GAME_SCORES_SQL}) g JOIN teams h ON g.team_home = h.team_name
+JOIN teams a ON g.team_away = a.team_name
+WHERE h.team_id <> a.team_id AND g.score_home IS NOT NULL AND g.score_away IS NOT NULL"""
+
+TEAM_WINNING_STREAKS_SQL = f"""
+WITH g AS ({_FRANCHISE_GAMES_SQL}),
+s AS (SELECT home AS team_id, date, score_home > score_away AS won FROM g
+      UNION ALL SELECT away, date, score_away > score_home FROM g),
+d AS (SELECT team_id, date, bool_and(won) AS won, count(*) AS games FROM s
+      WHERE date IS NOT NULL GROUP BY team_id, date),
+n AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY date)
+                - row_number() OVER (PARTITION BY team_id, won ORDER BY date) AS run FROM d),
+r AS (SELECT team_id, min(date) AS first_date, max(date) AS last_date, CAST(sum(games) AS BIGINT) AS wins
+      FROM n WHERE won GROUP BY team_id, run)
+SELECT *, wins = max(wins) OVER (PARTITION BY team_id) AS longest FROM r"""

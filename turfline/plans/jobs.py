@@ -27,7 +27,7 @@ from turfline.plans.tables import MODELED_SEASONS_SQL, cleaned_sql, modeled_sql
 from turfline.plans.weather import (COLD_RUSHING_YARDS_SQL, DOME_PASSING_YARDS_SQL,
                                     PLAYER_GAME_CONTEXT_SQL)
 from turfline.schemas import CLEANED, PLAYER_TABLES, SHORT_NAMES, STAGING, STAT_TABLES
-from turfline.session import checkpoint_root
+from turfline.session import run_folder
 from turfline.sources.io import (create_table_as, create_view, ensure_namespace, load_csv,
                                  qualified, replace_table, rewrite_table, write_snapshot,
                                  write_typed)
@@ -213,13 +213,13 @@ def snapshot_stage_rows(spark: SparkSession, source: str | Layers,
     """Cleans the profiles and dumps each stage's rows as JSON lines.
 
     Dumps go to ``<dump_root>/<YYYY_MM_DD_HH_MM_SS>/{read,normalized,cleaned}``
-    (``dump_root`` defaults to a folder below the checkpoint root). Returns
+    (``dump_root`` defaults to a new folder below the checkpoint root). Returns
     (stage, row_count) counted from the dumps; the cleaned table is written
     as by :func:`refresh_player_stats`.
     """
     layers = as_layers(spark, source)
     started = started or dt.datetime.now(dt.timezone.utc)
-    root = dump_root or f"{checkpoint_root(spark)}/stage_dumps"
+    root = dump_root or run_folder(spark, "stage_dumps")
     folder = f"{root.rstrip('/')}/{started.strftime('%Y_%m_%d_%H_%M_%S')}"
     read = layers.modeled("players")
     start, end = split_year_range("years_played")

@@ -11,36 +11,112 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import union_all
+from turfline.plans.saving import new_namespace
 from turfline.plans.tables import (CLEANED_PASSING_SQL, CLEANED_RB_GAMES_SQL,
                                    CLEANED_RECEIVING_SQL, CLEANED_RUSHING_SQL,
                                    MODELED_GAME_SCORES_SQL)
+from turfline.sources.io import qualified, read_partitioned, replace_partition, store_partitioned
 from turfline.sources.layers import Layers, as_layers
 
 
-def season_leaders_by_position(spark: SparkSession, source: str | Layers,
-                               k: int = 3) -> DataFrame:
-    """The ``k`` largest passing, receiving and rushing seasons per position and year.
+def season_totals(layers: Layers) -> DataFrame:
+    """The passing, receiving and rushing yards above 0 of each player season: (category, year,
+    position, player_id, name, yards).
 
-    A season's yards add up over all teams of the player. Position and name are
-    the profile's; players without a profile or position form the NULL position.
-    Ties go to the smaller player id.
+    A season's yards add up over all teams of the player. Position and name are the profile's;
+    players without a profile or position form the NULL position.
     """
-    layers = as_layers(spark, source)
     totals = union_all(*[
         layers.cleaned(f"{category}_stats").groupBy("player_id", "year")
               .agg(F.sum(f"{category}_yards").alias("yards"))
               .select(F.lit(category).alias("category"), "player_id", "year", "yards")
         for category in ("passing", "receiving", "rushing")]).where(F.col("yards") > 0)
     profiles = layers.staging("players").select("player_id", "name", "position").distinct()
+    return totals.join(profiles, "player_id", "left") \
+                 .select("category", "year", "position", "player_id", "name", "yards")
+
+
+def season_leaders_by_position(spark: SparkSession, source: str | Layers,
+                               k: int = 3) -> DataFrame:
+    """The ``k`` largest passing, receiving and rushing seasons per position and year, of those in
+    :func:`season_totals`. Ties go to the smaller player id."""
     largest = Window.partitionBy("category", "year", "position") \
                     .orderBy(F.desc("yards"), F.asc("player_id"))
-    ranked = totals.join(profiles, "player_id", "left") \
-                   .withColumn("rank", F.row_number().over(largest))
+    ranked = season_totals(as_layers(spark, source)).withColumn("rank", F.row_number().over(largest))
     return ranked.where(F.col("rank") <= k).select(
         "category", "year", "position", F.col("rank").cast("long").alias("rank"),
         "player_id", "name", "yards").orderBy("category", "year", "position", "rank")
 
 
+SUMMARIES, PERCENTILES = "season_summaries", "season_percentiles"
+SUMMARY_SIZE = 4096  # size of a sketch, whose ranks err by about 0.1 %
+STEPS = 400          # quantiles that a season is compared with
+
+
+def _summaries(totals: DataFrame) -> DataFrame:
+    """A mergeable quantile sketch and the exact count per category, position and year."""
+    return totals.groupBy("category", "position", "year").agg(
+        F.kll_sketch_agg_bigint("yards", SUMMARY_SIZE).alias("sketch"), F.count(F.lit(1)).alias("seasons"))
+
+
+def _ranked(totals: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each season's percentile in the summary of its category, position and year."""
+    middles = F.array(*[F.lit((i + 0.5) / STEPS) for i in range(STEPS)])
+    summaries = summaries.select(*[F.col(c).alias(f"_{c}") for c in ("category", "position", "year")], "seasons",
+                                 F.kll_sketch_get_quantile_bigint("sketch", middles).alias("_steps"))
+    same = (F.col("category") == F.col("_category")) & (F.col("year") == F.col("_year")) \
+        & F.col("position").eqNullSafe(F.col("_position"))
+    return totals.join(summaries, same).select(
+        "category", "year", "position", "player_id", "yards", "seasons",
+        (F.size(F.filter("_steps", lambda step: step <= F.col("yards"))) / STEPS).alias("percentile"))
+
+
+def store_percentiles(totals: DataFrame, namespace: str) -> None:
+    """Stores the summary and the percentiles of every year of ``totals``, in one pass."""
+    so_far = Window.partitionBy("category", "position").orderBy("year")
+    summaries = _summaries(totals).select(
+        "category", "position", "year", F.kll_merge_agg_bigint("sketch", SUMMARY_SIZE).over(so_far).alias("sketch"),
+        F.sum("seasons").over(so_far).alias("seasons"))
+    summaries = store_partitioned(summaries, namespace, SUMMARIES, "year")
+    store_partitioned(_ranked(totals, summaries), namespace, PERCENTILES, "year")
+
+
+def add_season_percentiles(totals: DataFrame, year: int, namespace: str) -> None:
+    """Adds (or replaces) the latest season, from its own ``totals`` and the stored summaries.
+
+    No row of an earlier season is read or changed. Only the latest season can be added, as every
+    summary covers all years up to its own.
+    """
+    spark = totals.sparkSession
+    stored = spark.table(qualified(namespace, SUMMARIES))
+    if stored.where(F.col("year") > year).limit(1).count():
+        raise ValueError(f"season {year} is not the latest; store the percentiles anew")
+    earlier = stored.where(F.col("year") < year).groupBy("category", "position") \
+                    .agg(F.max_by("sketch", "year").alias("sketch"), F.max_by("seasons", "year").alias("seasons"))
+    both = earlier.unionByName(_summaries(totals).drop("year")).groupBy("category", "position").agg(
+        F.kll_merge_agg_bigint("sketch", SUMMARY_SIZE).alias("sketch"), F.sum("seasons").alias("seasons"))
+    replace_partition(both.withColumn("year", F.lit(year).cast("long")), namespace, SUMMARIES, year)
+    summaries = spark.table(qualified(namespace, SUMMARIES)).where(F.col("year") == year)
+    replace_partition(_ranked(totals, summaries), namespace, PERCENTILES, year)
+
+
+def season_percentiles(spark: SparkSession, source: str | Layers, namespace: str | None = None) -> DataFrame:
+    """Where each season's yards stand among those of its position up to that year.
+
+    ``seasons`` counts the player seasons of the same category and position in this or an earlier year;
+    ``percentile`` is the share of them with at most as many yards, from quantile sketches. The
+    earlier seasons are stored first and the latest is added to them. Without a namespace a new one is made.
+    """
+    totals = season_totals(as_layers(spark, source)).drop("name")
+    namespace = namespace or new_namespace("percentiles")
+    latest = totals.agg(F.max("year")).first()[0]
+    store_percentiles(totals.where(F.col("year") < latest), namespace)
+    if latest is not None:
+        add_season_percentiles(totals.where(F.col("year") == latest), latest, namespace)
+    return read_partitioned(spark, namespace, PERCENTILES, [
+        "category", "year", "position", "player_id", "yards", "seasons", "percentile"])
+
+
 def rushing_season_to_date(spark: SparkSession, source: str | Layers) -> DataFrame:
     """Every running-back game with the season's yards so far and the average before it.
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turfline.operators.tables import games_per_day, join_on_date, pair_mean, weighted_pairs
-from turfline.plans.tables import CLEANED_QB_GAMES_SQL, MODELED_GAME_SCORES_SQL
+from turfline.plans.tables import (CLEANED_QB_GAMES_SQL, CLEANED_RB_GAMES_SQL,
+                                   MODELED_GAME_SCORES_SQL)
 from turfline.sources.layers import Layers, as_layers
 
 
@@ -130,29 +131,62 @@ def own_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     return expanded.join(ids, "opponent_name", "inner")
 
 
-def match_logs_to_own_game(spark: SparkSession, source: str | Layers) -> DataFrame:
-    """Each quarterback game row matched to its own game, with score and weather.
+def with_own_game(logs: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Cleaned game rows joined to their own game; rows without one are left out.
 
-    The row's calendar date is its cleaned date plus a year for January and
-    February; its game has that date, the row's season, and the row's opponent
-    on the other side. Rows without one are omitted.
+    ``game_date`` becomes the row's calendar date, its cleaned date plus a year for January and
+    February. The game has that date, the row's season, and the row's opponent on the other side.
     """
-    layers = as_layers(spark, source)
-    logs = layers.cleaned("qb_game_logs")
     calendar = F.when(F.month("game_date") <= 2, F.add_months("game_date", 12)) \
                 .otherwise(F.col("game_date"))
-    logs = logs.select("player_id", "year", "week", "passing_yards", "completion_percentage",
-                       "home_or_away", "opponent", calendar.alias("game_date"))
-    games = own_games(layers.modeled("game_scores"), layers.modeled("teams"))
+    logs = logs.withColumn("game_date", calendar)
+    games = own_games(games, teams)
     cond = ((logs["game_date"] == games["schedule_date"])
             & (logs["year"] == games["schedule_season"])
             & (logs["home_or_away"] == games["side"])
             & (logs["opponent"] == games["opponent_id"]))
-    return logs.join(games, cond, "inner").select(
-        logs["player_id"], logs["year"], logs["week"], logs["passing_yards"],
-        logs["completion_percentage"], logs["game_date"], "team_home", "team_away",
-        "score_home", "score_away", "weather_temperature", "weather_wind_mph",
-        "weather_detail")
+    return logs.join(games, cond, "inner")
+
+
+def match_logs_to_own_game(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Each quarterback game row matched to its own game, with score and weather."""
+    layers = as_layers(spark, source)
+    pairs = with_own_game(layers.cleaned("qb_game_logs"), layers.modeled("game_scores"),
+                          layers.modeled("teams"))
+    return pairs.select(
+        "player_id", "year", "week", "passing_yards", "completion_percentage", "game_date",
+        "team_home", "team_away", "score_home", "score_away", "weather_temperature",
+        "weather_wind_mph", "weather_detail")
+
+
+CONDITIONS = {
+    "all": "true",
+    "cold": "weather_temperature < 20",
+    "windy": "weather_wind_mph > 20",
+    "rain": "contains(weather_detail, 'Rain')",
+    "dome": "weather_detail = 'DOME'",
+}
+
+
+def rushing_by_conditions(spark: SparkSession, source: str | Layers,
+                          conditions: dict[str, str] = CONDITIONS) -> DataFrame:
+    """Running backs' attempts, yards and fumbles per playing surface and weather condition.
+
+    A game counts for every condition that it meets. All conditions are summed side by side in one
+    aggregation over the game rows, and only its few result rows are turned into one per condition.
+    """
+    layers = as_layers(spark, source)
+    measures = ["rushing_attempts", "rushing_yards", "fumbles"]
+    surfaces = layers.staging("stadiums").select(F.col("stadium_name").alias("stadium"), "stadium_surface")
+    pairs = with_own_game(layers.cleaned("rb_game_logs"), layers.modeled("game_scores").distinct(),
+                          layers.modeled("teams")).join(surfaces, "stadium", "left")
+    sums = [F.struct(F.lit(name).alias("condition"), F.count_if(F.expr(met)).alias("games"),
+                     *[F.sum(F.when(F.expr(met), F.col(m))).alias(m) for m in measures])
+            for name, met in conditions.items()]
+    return pairs.groupBy("stadium_surface").agg(F.array(*sums).alias("sums")) \
+        .select("stadium_surface", F.inline("sums")).where("games > 0") \
+        .select("stadium_surface", "condition", *measures,
+                F.try_divide("rushing_yards", "rushing_attempts").alias("yards_per_carry"))
 
 
 FEATURES = ("weather_temperature", "weather_wind_mph", "dome")
@@ -294,3 +328,28 @@ JOIN teams t
   ON t.team_name = CASE WHEN q.home_or_away = 'Home' THEN g.team_away
                         WHEN q.home_or_away = 'Away' THEN g.team_home END
  AND t.team_id = q.opponent"""
+
+RUSHING_BY_CONDITIONS_SQL = f"""
+WITH q AS (
+  SELECT *, CAST(CASE WHEN month(game_date) <= 2 THEN game_date + INTERVAL 1 YEAR
+                      ELSE game_date END AS DATE) AS calendar_date
+  FROM ({CLEANED_RB_GAMES_SQL})),
+p AS (
+  SELECT q.*, g.weather_temperature, g.weather_wind_mph, g.weather_detail, s.stadium_surface
+  FROM q JOIN (SELECT DISTINCT * FROM ({MODELED_GAME_SCORES_SQL})) g
+    ON g.schedule_date = q.calendar_date AND g.schedule_season = q.year
+  JOIN teams t
+    ON t.team_name = CASE WHEN q.home_or_away = 'Home' THEN g.team_away
+                          WHEN q.home_or_away = 'Away' THEN g.team_home END
+   AND t.team_id = q.opponent
+  LEFT JOIN stadiums s ON s.stadium_name = g.stadium),
+c AS (
+  SELECT 'all' AS condition, * FROM p
+  UNION ALL SELECT 'cold', * FROM p WHERE weather_temperature < 20
+  UNION ALL SELECT 'windy', * FROM p WHERE weather_wind_mph > 20
+  UNION ALL SELECT 'rain', * FROM p WHERE contains(weather_detail, 'Rain')
+  UNION ALL SELECT 'dome', * FROM p WHERE weather_detail = 'DOME')
+SELECT stadium_surface, condition, CAST(sum(rushing_attempts) AS BIGINT) AS rushing_attempts,
+       CAST(sum(rushing_yards) AS BIGINT) AS rushing_yards, CAST(sum(fumbles) AS BIGINT) AS fumbles,
+       CAST(sum(rushing_yards) AS DOUBLE) / nullif(sum(rushing_attempts), 0) AS yards_per_carry
+FROM c GROUP BY stadium_surface, condition"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,18 +118,111 @@ def replace_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     target = qualified(namespace, name)
-    folder = f"{table_location(spark, namespace, name)}__{uuid.uuid4().hex}"
+    folder = new_folder(spark, namespace, name)
     df.write.parquet(folder)
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
-        if spark.table(target).dtypes == df.dtypes:
-            spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
-            spark.catalog.refreshTable(target)
-            return spark.table(target)
-        spark.sql(f"DROP TABLE {target}")
-    spark.catalog.createTable(target, path=folder, source="parquet", schema=df.schema)
+    if spark.catalog.tableExists(f"{namespace}.{name}") and spark.table(target).dtypes == df.dtypes \
+            and not _partition_columns(spark, target):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(target)
+    else:
+        _replace_entry(spark, namespace, name, lambda entry: spark.catalog.createTable(
+            entry, path=folder, source="parquet", schema=df.schema))
     return spark.table(target)
 
 
+def new_folder(spark: SparkSession, namespace: str, name: str) -> str:
+    """A folder of its own for one write to ``namespace.name``."""
+    return f"{table_location(spark, namespace, name)}__{uuid.uuid4().hex}"
+
+
+def _partition_columns(spark: SparkSession, target: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+
+
+def _replace_entry(spark: SparkSession, namespace: str, name: str,
+                   create: Callable[[str], object]) -> None:
+    """Replaces a catalog entry, whatever its columns, by one that ``create`` makes under the name
+    it is given.
+
+    The new entry is complete before the old one gives up its name, and the old one is dropped
+    last. If a step fails, the old entry keeps or gets back its name; if the process dies between
+    the two renamings, the next replacement finds the old entry and goes on from it.
+    """
+    target, fresh, old = (qualified(namespace, n) for n in (name, f"{name}__new", f"{name}__old"))
+    if not spark.catalog.tableExists(target) and spark.catalog.tableExists(old):
+        spark.sql(f"ALTER TABLE {old} RENAME TO {target}")
+    _retire(spark, old)
+    _retire(spark, fresh)
+    create(fresh)
+    if not spark.catalog.tableExists(target):
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+        return
+    spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {target}")
+        raise
+    _retire(spark, old)
+
+
+def _retire(spark: SparkSession, target: str) -> None:
+    """Drops an entry if it is there. One that owns its files is renamed instead, so they stay."""
+    if not spark.catalog.tableExists(target):
+        return
+    if spark.catalog.getTable(target).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {target} RENAME TO {target[:-1]}_{uuid.uuid4().hex[:12]}`")
+    else:
+        spark.sql(f"DROP TABLE {target}")
+
+
+# --- tables stored by one column ---------------------------------------------------
+
+def store_partitioned(df: DataFrame, namespace: str, name: str, column: str) -> DataFrame:
+    """Creates or replaces ``namespace.name`` with a folder per value of ``column``.
+
+    Rows are dealt out by ``column`` first, and Spark splits values that hold much of the table, so
+    each value has few, well-filled files. Rows without a value are refused.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    folder = new_folder(spark, namespace, name)
+    value = F.when(F.col(column).isNull(), F.raise_error(F.lit(f"{column} is NULL"))).otherwise(F.col(column))
+    df.withColumn(column, value).hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+    def create(entry: str) -> None:
+        spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet "
+                  f"PARTITIONED BY (`{column}`) LOCATION '{folder}'")
+        spark.catalog.recoverPartitions(entry)
+
+    _replace_entry(spark, namespace, name, create)
+    return read_partitioned(spark, namespace, name, df.columns)
+
+
+def read_partitioned(spark: SparkSession, namespace: str, name: str, columns: list[str]) -> DataFrame:
+    """A partitioned table with its columns in the given order; it stores the partition's last."""
+    return spark.table(qualified(namespace, name)).select(*columns)
+
+
+def replace_partition(df: DataFrame, namespace: str, name: str, value: int) -> None:
+    """Replaces the rows of one partition by ``df``, which holds only such rows.
+
+    The new files go to a folder of their own, to which the partition points once they are
+    complete. Until then, and if the run fails, readers find the old rows; no other partition is read or
+    written.
+    """
+    spark, target = df.sparkSession, qualified(namespace, name)
+    column, = _partition_columns(spark, target)
+    stray = F.when(F.col(column).eqNullSafe(F.lit(value)), F.lit(True)) \
+             .otherwise(F.raise_error(F.lit(f"a row of another {column} than {value}")))
+    folder = new_folder(spark, namespace, name)
+    df.where(stray).drop(column).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS PARTITION (`{column}`={value}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {target} PARTITION (`{column}`={value}) SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(target)
+
+
 def write_typed(df: DataFrame, namespace: str, name: str, schema: StructType) -> DataFrame:
     """Replaces ``namespace.name`` with ``df`` cast to the declared ``schema``."""
     return replace_table(conform(df, schema), namespace, name)

@@ -3,8 +3,8 @@
 New files of raw game logs arrive in a landing folder. Each micro-batch is modeled (NULL keys
 dropped, projected) and cleaned exactly as the batch jobs do. Rows that the table already holds
 are found by their fingerprint among the seasons of the batch, so nothing is kept in memory
-between batches. A batch is written to a folder named by its number: when it is repeated after a
-stop it replaces itself, so no row is lost or doubled.
+between batches, and only those seasons' folders are read. A batch is written to a folder named by
+its number: when it is repeated after a stop it replaces itself, so no row is lost or doubled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from turfline.plans.clean import clean_qb_games
 from turfline.schemas import CLEANED, KEYS, MODELED_COLUMNS, STAGING
@@ -35,15 +36,23 @@ def _write_batch(rows: DataFrame, number: int, target: str) -> None:
     fingerprint = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
     prints = modeled.withColumn("_row", fingerprint)
     try:
-        known = spark.read.parquet(target).where(F.col("batch") != number)
-    except AnalysisException:  # the first batch finds no table yet
-        known = None
+        known = _stored(spark, target).where(F.col("batch") != number)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None  # the first batch finds no table yet
     if known is not None:
         seasons = [r[0] for r in modeled.select("year").distinct().collect()]
         known = known.where(F.col("year").isin(seasons)).select("year", "_row")
         prints = prints.join(known, ["year", "_row"], "left_anti")
     cleaned = clean_qb_games(prints, extra=("_row",))
-    cleaned.write.mode("overwrite").parquet(f"{target}/batch={number}")
+    cleaned.write.mode("overwrite").partitionBy("year").parquet(f"{target}/batch={number}")
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    """The table so far, with each row's fingerprint, season folder and batch."""
+    added = [StructField("_row", StringType()), StructField("batch", LongType())]
+    return spark.read.schema(StructType(CLEANED[TABLE].fields + added)).parquet(target)
 
 
 def start_game_log_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
@@ -70,7 +79,7 @@ def ingest_game_logs(spark: SparkSession, landing: str, target: str, checkpoint:
     """Runs the ingest over everything that has landed and returns the cleaned table."""
     query = start_game_log_ingest(spark, landing, target, checkpoint, max_files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(target).select(*CLEANED[TABLE].fieldNames())
+    return _stored(spark, target).select(*CLEANED[TABLE].fieldNames())
 
 
 def stream_game_log_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +94,6 @@ def stream_game_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     # A glob makes the file source accept a single-file table as well as a folder.
     landing = f"{root.rstrip('/')}/{TABLE}.parquet*"
     table = ingest_game_logs(spark, landing, f"{folder}/table", f"{folder}/checkpoint")
-    columns = ", ".join(table.columns)
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.dtypes)
     create_view(spark, "streamed", "qb_games", f"SELECT {columns} FROM parquet.`{folder}/table`")
     return table
