@@ -1,14 +1,13 @@
 """Removal of multi-line chunks that repeat over the corpus.
 
 Every two (or more, if asked) successive lines of a text that are not blank, with the blank ones between them, form a
-chunk, so chunks overlap and depend on no other lines. Equal chunks are compared byte by byte, and
-all but the first are removed. Their union is every run of lines that occurs earlier, from its first
+chunk, so chunks overlap and depend on no other lines. Of equal chunks all but the first are removed. Their union is every run of lines that occurs earlier, from its first
 to its last line, wherever it lies.
 """
 
 from __future__ import annotations
 
-import zlib
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,10 +30,11 @@ def repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
     """(doc_id, first_line, n_lines) of every chunk that also occurs earlier: in a smaller
     ``doc_id`` or further up, not overlapping it.
 
-    What a batch of documents holds several times is settled there, so a chunk is shuffled once
-    per batch however many documents have it.
+    What a batch of documents holds several times is settled there, byte by byte, so a chunk is
+    shuffled once per batch however many documents have it. Between batches the SHA-256 digests of
+    the bytes are compared, and no text is moved.
     """
-    found = "chunk long, doc_id long, first_line int, n_lines int, body string"
+    found = "chunk binary, doc_id long, first_line int, n_lines int"
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,31 +50,29 @@ def repeated_chunks(docs: DataFrame, least_lines: int = 2) -> DataFrame:
                     if doc == ids[i] and start < end:
                         open_rows.append((body, doc, start, count))
                     else:
-                        rows.append((None, ids[i], start, count, None))
+                        rows.append((None, ids[i], start, count))
             for body, doc, start, count in open_rows:
-                raw = body.encode()
-                rows.append((zlib.crc32(raw) << 31 | zlib.adler32(raw) >> 1, doc, start, count, body))
-            yield _batch(rows, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string()],
-                         ["chunk", "doc_id", "first_line", "n_lines", "body"])
+                rows.append((hashlib.sha256(body.encode()).digest(), doc, start, count))
+            yield _batch(rows, [pa.binary(), pa.int64(), pa.int32(), pa.int32()],
+                         ["chunk", "doc_id", "first_line", "n_lines"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, bodies = None, {}
+        key, first, end = None, None, 0
         for batch in batches:
             rows = []
-            for chunk, doc, start, count, body in zip(*(c.to_pylist() for c in batch.columns)):
+            for chunk, doc, start, count in zip(*(c.to_pylist() for c in batch.columns)):
                 if chunk is None:
                     rows.append((doc, start, count))
                     continue
                 if chunk != key:
-                    key, bodies = chunk, {}
-                first, end = bodies.setdefault(body, (doc, start + count))
+                    key, first, end = chunk, doc, start + count
                 if doc != first or start >= end:
                     rows.append((doc, start, count))
             yield _batch(rows, [pa.int64(), pa.int32(), pa.int32()],
                          ["doc_id", "first_line", "n_lines"])
 
     parts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, found)
-    spread = F.coalesce("chunk", F.xxhash64("doc_id"))
+    spread = F.when(F.col("chunk").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("chunk"))
     return parts.repartition(spread).sortWithinPartitions("chunk", "doc_id", "first_line") \
         .mapInArrow(compare, "doc_id long, first_line int, n_lines int")
 
