@@ -20,7 +20,6 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from turfline.llm.packing import PATTERN, WHITE
 from turfline.llm.sentence_pieces import NO_PREFIX
 from turfline.llm.storage import saved
+from turfline.llm.words import small_batches
 
 TEXT_BYTES = 1 << 20     # of a batch that are aligned at once, or one text
 KNOWN_UNITS = 500_000    # encoded units of text that a task remembers
@@ -178,18 +178,6 @@ def loaded(ranks: bytes, pieces: bytes) -> tuple[Units, Writer]:
     return units, Writer(len(units.left.size), len(units.right.size))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that each part has at most ``TEXT_BYTES`` in ``column``, or one row."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
-        low = 0
-        while low < batch.num_rows:
-            before = sizes[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(sizes, before + TEXT_BYTES, "right")))
-            yield batch.slice(low, high - low)
-            low = high
-
-
 def aligned(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     """The aligned tokens of each text, for :func:`token_alignment`.
 
@@ -197,7 +185,7 @@ def aligned(docs: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
     with how often each occurs in the text (``pairs`` and ``times``, little-endian 64-bit numbers).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", TEXT_BYTES):
             yield _aligned_batch(*loaded(ranks, pieces), batch)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -238,7 +226,7 @@ def pair_counts(texts: DataFrame) -> DataFrame:
     is linked by more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in small_batches(batches, "pairs"):
+        for batch in small_batches(batches, "pairs", TEXT_BYTES):
             new = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<i8")
             pairs, where = np.unique(np.append(pairs, new), return_inverse=True)
             docs = np.bincount(where, np.append(docs, np.ones(len(new)))).astype(np.int64)
@@ -260,7 +248,7 @@ def _looked_up(texts: DataFrame, counts: pa.Table) -> DataFrame:
     known, docs, usual = known[order], docs[order], usual[order]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "pairs"):
+        for batch in small_batches(batches, "pairs", TEXT_BYTES):
             best, total = (batch.column(c).to_numpy().copy() for c in ("n_best", "count_sum"))
             pairs, times = (batch.column(c).to_pylist() for c in ("pairs", "times"))
             for i in range(len(pairs) if len(known) else 0):

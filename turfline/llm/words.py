@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 21
 BASE = 0x9E3779B97F4A7C15
@@ -37,6 +38,18 @@ def _powers(size: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that each part has at most ``most`` bytes in ``column``, or one row."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(), dtype=np.int64)
+        low = 0
+        while low < batch.num_rows:
+            before = sizes[low - 1] if low else 0
+            high = max(low + 1, int(np.searchsorted(sizes, before + most, "right")))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row and each text's limits in them; NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
