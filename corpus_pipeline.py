@@ -25,8 +25,9 @@ def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Removes blocks of lines that an earlier document has."""
-    return _recounted(without_repeated_chunks(docs).drop("lines_removed"))
+    """Removes blocks of lines that an earlier document has, and documents of which nothing is left."""
+    cut = without_repeated_chunks(docs)
+    return _recounted(cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S")).drop("lines_removed"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
