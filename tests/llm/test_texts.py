@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.brute import odd_documents, prose
+from turfline.llm import quality_rules
 from turfline.llm.packing import packed
 from turfline.llm.quality_rules import judged
 from turfline.llm.quoted_replies import _latest_before, conversations
@@ -90,11 +91,55 @@ def test_statistics_and_outliers(spark):
         full = [x for x in (text or "").split("\n") if x.strip(" \t\n\x0b\f\r")]
         assert (out[i].n_words, out[i].word_chars, out[i].n_dup_lines, out[i].n_repeat_words) == \
             (len(w), sum(map(len, w)), len(full) - len(set(full)), len(places))
+        assert out[i].n_symbols == sum(c in "#*$%&|<>" for c in text or "")
         assert out[i].base_failed == (len(w) < 50 or 2 * len(places) > len(w))
     assert all(out[i].kept for i, _ in good) and not out[2000].kept and not out[2000].base_failed
     assert judged(docs.limit(0)).count() == 0
 
 
+def plain_verdicts(rows) -> dict[int, bool]:
+    """Minimum covariance determinant of one source: the best of many random starts."""
+    ids = [r.doc_id for r in rows]
+    x = np.array([(np.log(r.word_chars / r.n_words), np.sqrt(r.n_symbols / r.word_chars),
+                   r.n_dup_lines / r.n_words, r.n_repeat_words / r.n_words) for r in rows])
+    weight = np.ones_like(x)
+    weight[:, 0] = np.minimum([r.n_words for r in rows], 1000)
+
+    def distances(chosen, scale):
+        centre = np.average(x[chosen], axis=0, weights=weight[chosen])
+        away = (x - centre) * np.sqrt(weight)
+        spread = np.cov(away[chosen].T, bias=True) * scale
+        np.fill_diagonal(spread, np.maximum(np.diag(spread), np.square(quality_rules.FLOOR)))
+        return np.sum(away @ np.linalg.inv(spread) * away, axis=1), np.linalg.det(spread)
+
+    random, best = np.random.default_rng(1), (np.inf, None)
+    for _ in range(100):
+        chosen = random.choice(len(x), 6, replace=False)
+        for _ in range(10):
+            far, size = distances(chosen, quality_rules.HALF_SCALE)
+            chosen = np.argsort(far)[:len(x) // 2 + 1]
+        best = min(best, (distances(chosen, quality_rules.HALF_SCALE)[1], chosen.tolist()))
+    near = distances(best[1], quality_rules.HALF_SCALE)[0] <= quality_rules.NEAR
+    return dict(zip(ids, distances(near, 1.0)[0] <= quality_rules.FAR))
+
+
+def test_verdicts_equal_a_plain_covariance_determinant(spark):
+    """Texts of two sources; what is usual in the one, many symbols and long words, is not in the other."""
+    random, rows = np.random.default_rng(8), []
+    for i in range(240):
+        words, strange = prose(i, int(random.integers(60, 500))), i % 8 == 0
+        if (i % 2 == 1) != strange:
+            words = [w + "%" * int(random.integers(0, 3)) for w in words]
+        if i % 16 == 2:
+            words = [w + w for w in words]
+        rows.append((i, " ".join(words), "en", f"s{i % 2}"))
+    out = judged(spark.createDataFrame(rows, f"{DOCS}, lang string, source string")).collect()
+    for source in ("s0", "s1"):
+        group = [r for r in out if r.source == source]
+        assert {r.doc_id: r.kept for r in group} == plain_verdicts(group)
+    assert 15 < sum(not r.kept for r in out) < 60
+
+
 def test_toxicity_learns_insults_and_their_disguises(spark):
     # Made-up insults in made-up sentences.
     rows = []

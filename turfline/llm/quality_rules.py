@@ -5,6 +5,9 @@ covariance determinant gives a centre and a covariance that bad documents cannot
 starts from medians, then repeatedly takes the half of the documents nearest to the centre and
 estimates both anew. Documents far from the centre by Mahalanobis distance are rejected. All of
 it is DataFrame expressions and aggregates.
+
+The mean word length of a short text varies more than that of a long one. Its deviation is therefore
+measured in units that a text's number of words allows for, and a source's spread holds for all lengths.
 """
 
 from __future__ import annotations
@@ -19,8 +22,11 @@ from turfline.llm.storage import keyed, saved
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
-FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
-FLOOR = (0.35, 0.04, 0.02, 0.12)   # standard deviations that are allowed for in any source
+FEATURES = ("_word_length", "_symbols", "_repeated_lines", "_repeated_words")
+# Least standard deviations, for sources whose own are near zero: where no text has a symbol or repeats a
+# line, a single one is no reason to reject. That of single words' lengths is a third of the mean.
+FLOOR = (0.33, 0.04, 0.02, 0.08)
+MOST_WORDS = 1000                  # longer texts differ among themselves as much as these
 STEPS = 4                          # concentration steps
 HALF_SCALE = 2.11                  # covariance of a normal sample over that of its nearer half
 NEAR, FAR = 11.14, 30.0            # squared distances: 97.5 % of normal vectors; rejected beyond
@@ -61,24 +67,23 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def _vectors(stats: DataFrame) -> DataFrame:
     """Adds the transformed statistics; a square root spreads out small shares of symbols."""
-    words = F.greatest("n_words", F.lit(1))
-    share = {"symbols": F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-             "repeated_lines": F.col("n_dup_lines") / words,
-             "repeated_words": F.col("n_repeat_words") / words}
-    return stats.withColumn("word_length", F.log(F.greatest("word_chars", F.lit(1)) / words) * 3) \
-        .withColumns(share)
+    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
+    return stats.withColumns({
+        "_word_length": F.log(chars / words), "_symbols": F.sqrt(F.col("n_symbols") / chars),
+        "_repeated_lines": F.col("n_dup_lines") / words, "_repeated_words": F.col("n_repeat_words") / words,
+        "_weight": F.least(words, F.lit(MOST_WORDS)).cast("double")})
 
 
-def _estimate(vectors: DataFrame, scale: float) -> DataFrame:
-    """Centre and Cholesky factor of the covariance per group, of the given vectors."""
+def _estimate(measured: DataFrame, scale: float) -> DataFrame:
+    """Centre and Cholesky factor of the covariance per group, of vectors with their deviations."""
     pairs = list(combinations_with_replacement(range(len(FEATURES)), 2))
-    table = vectors.groupBy("group").agg(
-        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{j}{i}") for i, j in pairs])
-    table = table.withColumns({
-        f"c{j}{i}": F.col(f"c{j}{i}") * scale + (FLOOR[i] ** 2 if i == j else 0)
-        for i, j in pairs})
-    return _cholesky(table)
+    centre = [F.sum(F.col(x) * F.col("_weight")) / F.sum("_weight") if i == 0 else F.avg(x)
+              for i, x in enumerate(FEATURES)]
+    table = measured.groupBy("_group").agg(
+        *[m.alias(f"m{i}") for i, m in enumerate(centre)],
+        *[(F.covar_pop(f"_d{i}", f"_d{j}") * scale).alias(f"c{j}{i}") for i, j in pairs])
+    return _cholesky(table.withColumns({
+        f"c{i}{i}": F.greatest(f"c{i}{i}", F.lit(least ** 2)) for i, least in enumerate(FLOOR)}))
 
 
 def _cholesky(table: DataFrame) -> DataFrame:
@@ -88,20 +93,27 @@ def _cholesky(table: DataFrame) -> DataFrame:
             rest = rest - F.col(f"l{j}{k}") * F.col(f"l{i}{k}")
         table = table.withColumn(f"l{j}{i}", F.sqrt(F.greatest(rest, F.lit(1e-6))) if i == j
                                  else rest / F.col(f"l{i}{i}"))
-    return table.select("group", *[c for c in table.columns if c[0] in "ml"])
+    return table.select("_group", *[c for c in table.columns if c[0] in "ml"])
 
 
 def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Adds the squared Mahalanobis distance to the group's centre."""
-    out = vectors.join(estimate, "group", "left")
+    """Adds the deviations from the group's centre and ``distance``, the squared Mahalanobis distance.
+
+    ``estimate`` is a saved table with a row per source, so Spark knows its size and need not
+    bring the documents of a source together.
+    """
+    out = vectors.join(estimate, "_group", "left").withColumns({
+        f"_d{i}": (F.col(x) - F.col(f"m{i}")) * (F.sqrt("_weight") if i == 0 else 1)
+        for i, x in enumerate(FEATURES)})
     total: Column = F.lit(0.0)
-    for i, name in enumerate(FEATURES):
-        rest = F.col(name) - F.col(f"m{i}")
+    for i in range(len(FEATURES)):
+        rest = F.col(f"_d{i}")
         for k in range(i):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"y{k}")
         out = out.withColumn(f"y{i}", rest / F.col(f"l{i}{i}"))
         total = total + F.col(f"y{i}") * F.col(f"y{i}")
-    return out.withColumn("distance", total).select(*vectors.columns, "distance")
+    return out.withColumn("distance", total).select(
+        *vectors.columns, *[f"_d{i}" for i in range(len(FEATURES))], "distance")
 
 
 def judged(docs: DataFrame) -> DataFrame:
@@ -109,30 +121,32 @@ def judged(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` holds for fewer than 50 words or more than half of them in repeated windows.
     The others are kept unless their statistics lie far from those of their language and source,
-    as the minimum covariance determinant sees them, with a fixed spread allowed for in any case,
-    so that a source whose documents are all alike does not reject one for a single symbol. NULL languages and sources form groups of their own. All
-    columns of ``docs`` but the text are returned as they are; an empty table gives no row.
+    as the minimum covariance determinant sees them. Only where a statistic hardly varies within a
+    source a least spread takes the place of the estimated one. NULL languages and sources form
+    groups of their own. All columns of ``docs`` but the text are returned as they are; an empty
+    table gives no row.
     """
     base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = saved(text_statistics(docs).drop("text").withColumn("base_failed", base), "text_statistics")
-    vectors = _vectors(stats.withColumn("group", F.to_json(F.struct("lang", "source"))))
+    vectors = _vectors(stats.withColumn("_group", F.to_json(F.struct("lang", "source"))))
     sound = vectors.where("NOT base_failed")
 
-    middle = sound.groupBy("group").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}")
-                                          for i, x in enumerate(FEATURES)])
-    for i in range(len(FEATURES)):
-        for j in range(i, len(FEATURES)):
-            middle = middle.withColumn(f"l{j}{i}", F.lit(FLOOR[i] if i == j else 0.0))
-    estimate = middle
+    middle = sound.groupBy("_group").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}")
+                                           for i, x in enumerate(FEATURES)])
+    estimate = saved(middle.withColumns({
+        f"l{j}{i}": F.lit(FLOOR[i] if i == j else 0.0)
+        for i, j in combinations_with_replacement(range(len(FEATURES)), 2)}), "source_estimates")
     for _ in range(STEPS):
         measured = _distances(sound, estimate)
-        half = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("half"))
-        nearest = measured.join(half, "group").where("distance <= half")
+        half = saved(measured.groupBy("_group").agg(F.percentile_approx("distance", 0.5).alias("half")),
+                     "source_medians")
+        nearest = measured.join(half, "_group").where("distance <= half")
         estimate = saved(_estimate(nearest, HALF_SCALE), "source_estimates")
     estimate = saved(_estimate(_distances(sound, estimate).where(F.col("distance") <= NEAR), 1.0),
                      "source_estimates")
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)
-    return _distances(vectors, estimate).withColumn("kept", kept).drop("group", *FEATURES)
+    return _distances(vectors, estimate).withColumn("kept", kept).select(
+        *[c for c in stats.columns if c not in ("distance", "kept")], "distance", "kept")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
