@@ -165,7 +165,7 @@ def test_near_vectors_equal_brute_force(spark):
     centres = random.standard_normal((40, 16))
     rows = [(i, (centres[i % 40] + random.standard_normal(16) * 0.15 * (i % 3)).tolist()) for i in range(400)]
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] + [1.0] * 15), (903, [1.0, 2.0]),
-           (904, [None] + [1.0] * 15)]
+           (904, [None] + [1.0] * 15), (None, rows[0][1]), (905, [])]
     out = {r.vec_id: r for r in near_vectors(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
     unit = np.array([v for _, v in rows])
@@ -175,3 +175,23 @@ def test_near_vectors_equal_brute_force(spark):
     assert [out[i].n_links for i in range(400)] == (near.sum(axis=1) - 1).tolist()
     assert {i: out[i].component_id for i in range(400)} == expected
     assert all(out[i].n_links == 0 and out[i].kept for i, _ in odd)
+
+
+def test_index_of_near_vectors_finds_nearly_all_links(spark, monkeypatch):
+    """Pairs around the threshold, spread over some hundred cells; two lengths, and some rare ones."""
+    monkeypatch.setattr("turfline.llm.near_vectors.CELL", 20)
+    random, rows = np.random.default_rng(5), []
+    for length, count in ((24, 2400), (16, 900), (3, 12)):
+        centres = random.standard_normal((count // 6, length))
+        rows += [centres[i % len(centres)] + random.standard_normal(length) * 0.15 for i in range(count)]
+    out = {r.vec_id: r for r in near_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()}
+    found = expected = 0
+    for length in (24, 16, 3):
+        ids = [i for i, v in enumerate(rows) if len(v) == length]
+        unit = np.array([rows[i] / np.linalg.norm(rows[i]) for i in ids])
+        links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        assert all(out[i].n_links <= n for i, n in zip(ids, links))
+        assert length > 3 or all(out[i].n_links == n for i, n in zip(ids, links))
+        found, expected = found + sum(out[i].n_links for i in ids), expected + links.sum()
+    assert expected > 3000 and found >= 0.9 * expected

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,10 @@ from turfline.llm.storage import saved
 
 SAMPLE = 10_000        # vectors that the codebooks are fitted on, at most
 CELL = 800             # vectors in a cell, on average
-MOST_WORDS = 256       # codewords of a half
+MOST_WORDS = 1024      # codewords of a half
 RECALL = 0.95          # for a pair just at the threshold, from either side
 BLOCK = 2048           # vectors that one comparison takes from either side
+RANKED = 1 << 21       # distances to cells that are ranked at once
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -56,11 +58,17 @@ def nearest_cells(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], count:
     With both halves' codewords sorted by distance, the cell of the i-th and j-th (from 1) has
     ``i * j - 1`` cells before it, so only pairs with ``i * j <= count`` can be among them.
     """
+    i, j = np.array([(i, j) for i in range(min(count, len(books[0])))
+                     for j in range(min(count // (i + 1), len(books[1])))]).T
+    step = max(1, RANKED // len(i))
+    return np.concatenate([_ranked(rows[low:low + step], books, i, j, count) for low in range(0, len(rows), step)])
+
+
+def _ranked(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], i: np.ndarray, j: np.ndarray,
+            count: int) -> np.ndarray:
     half = rows.shape[1] // 2
     far = [squared(part, book) for part, book in zip((rows[:, :half], rows[:, half:]), books)]
     order = [np.argsort(d, axis=1, kind="stable") for d in far]
-    i, j = np.array([(i, j) for i in range(min(count, len(books[0])))
-                     for j in range(min(count // (i + 1), len(books[1])))]).T
     at = np.arange(len(rows))[:, None]
     first, second = order[0][:, i], order[1][:, j]
     best = np.argsort(far[0][at, first] + far[1][at, second], axis=1, kind="stable")[:, :count]
@@ -74,9 +82,12 @@ def visits_needed(rows: np.ndarray, books: tuple[np.ndarray, np.ndarray], thresh
     noise -= np.sum(noise * rows, axis=1, keepdims=True) * rows
     noise /= np.linalg.norm(noise, axis=1, keepdims=True)
     moved = threshold * rows + np.sqrt(1 - threshold ** 2) * noise
-    cells = len(books[0]) * len(books[1])
-    home = nearest_cells(moved, books, 1)
-    place = np.argmax(nearest_cells(rows, books, cells) == home, axis=1)
+    home, half = nearest_cells(moved, books, 1)[:, 0], rows.shape[1] // 2
+    first, second = squared(rows[:, :half], books[0]), squared(rows[:, half:], books[1])
+    place = []
+    for a, b, cell in zip(first, second, home):
+        cells = np.add.outer(a, b).ravel()
+        place.append(np.count_nonzero(cells < cells[cell]))
     return int(np.quantile(place, RECALL, method="higher")) + 1
 
 
@@ -108,39 +119,41 @@ def compare(table: pa.Table, threshold: float) -> tuple[np.ndarray, ...]:
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Groups of near-duplicate vectors: (vec_id, n_links, component_id, kept).
 
-    Vectors are linked when their cosine, in double precision, is at least ``threshold``.
-    ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest
-    ``vec_id`` reachable by links and only that vector is ``kept``. Vectors that are NULL, zero or
-    of another length than most, or that hold NULL or non-finite numbers, link with nothing. Equal
-    vectors are compared once. ``vec_id`` must be unique; other columns are ignored. The codebooks
-    are fitted on at most ``SAMPLE`` vectors, but every vector is stored, visits and is visited.
+    Vectors of the same length are linked when their cosine, in double precision, is at least
+    ``threshold``. ``n_links`` counts the other vectors linked directly, ``component_id`` is the
+    smallest ``vec_id`` reachable by links and only that vector is ``kept``. Vectors that are NULL or
+    zero, that hold NULL or non-finite numbers or that have no ``vec_id`` link with nothing. Rows with
+    the same ``vec_id`` count as vectors of their own. Equal vectors are compared once; other columns
+    are ignored. Every length has an index of its own, fitted on at most ``SAMPLE`` vectors, but every
+    vector is stored, visits and is visited. Vectors of a rare length share one cell.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    usable = vectors.where(F.expr(
-        "size(embedding) > 1 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) "
+    usable = vectors.where("vec_id IS NOT NULL").where(F.expr(
+        "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) "
         "AND exists(embedding, x -> x <> 0)"))
-    common = usable.groupBy(F.size("embedding").alias("size")).count() \
-        .orderBy(F.desc("count"), "size").limit(1).collect()
-    length = common[0]["size"] if common else 0
-    usable = usable.where(F.size("embedding") == length)
     nodes = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"),
                                                   F.count(F.lit(1)).alias("copies")), "distinct_vectors")
-    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not sample.num_rows:
-        return alone
-    rows = matrix(sample.column(0))
-    size = min(MOST_WORDS, int(np.ceil(np.sqrt(nodes.count() / CELL))))
-    books = (codebook(rows[:, :length // 2], size), codebook(rows[:, length // 2:], size))
-    count = visits_needed(rows[:2000], books, threshold)
+    # Only lengths whose vectors fill more than a cell come to the driver.
+    common = nodes.groupBy(F.size("embedding").alias("length")).count().where(F.col("count") > CELL).collect()
+    grids = {}
+    for length, number in common:
+        rows = matrix(nodes.where(F.size("embedding") == length).orderBy(F.xxhash64("node")).limit(SAMPLE)
+                      .select("embedding").toArrow().column(0))
+        size = min(MOST_WORDS, int(np.ceil(np.sqrt(number / CELL))))
+        books = (codebook(rows[:, :length // 2], size), codebook(rows[:, length // 2:], size))
+        grids[length] = len(grids) * MOST_WORDS ** 2, books, visits_needed(rows[:2000], books, threshold)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                cells = nearest_cells(matrix(batch.column(0)), books, count).astype(np.int32)
+            lengths = pc.list_value_length(batch.column(0)).to_numpy()
+            for length in np.unique(lengths).tolist():
+                part = batch.filter(pa.array(lengths == length))
+                cells = np.full((part.num_rows, 1), -length)
+                if length in grids:
+                    first, books, count = grids[length]
+                    cells = first + nearest_cells(matrix(part.column(0)), books, count)
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(list(cells), pa.list_(pa.int32()))],
+                    [*part.columns, pa.array(list(cells.astype(np.int32)), pa.list_(pa.int32()))],
                     ["embedding", "node", "copies", "visits"])
 
     kind = dict(nodes.dtypes)["embedding"]
@@ -166,18 +179,18 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     judged = nodes.join(totals, F.col("node") == F.col("a"), "left").join(groups, "node", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
-    linked = usable.join(judged, "embedding").select("vec_id", "n_links", "component_id")
-    return vectors.select("vec_id").join(linked, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id")) \
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return vectors.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding"))) \
+        .join(judged, "embedding", "left").select(
+            "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id")) \
+        .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
     """Stored and visiting vectors of each cell in blocks of bounded size, every pair once."""
     rows = placed.select(F.col("home").alias("cell"), F.lit(True).alias("is_member"), "*") \
         .unionByName(placed.select(F.explode("visits").alias("cell"), F.lit(False).alias("is_member"), "*"))
-    # At most MOST_WORDS squared cells.
+    # At most MOST_WORDS squared cells per length.
     sizes = placed.select("home", "visits").select(F.explode("visits").alias("cell"), "home") \
         .groupBy("cell").agg(F.count(F.lit(1)).alias("visitors"),
                              F.count_if(F.col("cell") == F.col("home")).alias("members")) \
