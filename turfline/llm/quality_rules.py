@@ -116,6 +116,12 @@ def _distances(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
         *vectors.columns, *[f"_d{i}" for i in range(len(FEATURES))], "distance")
 
 
+def _few_files(table: DataFrame, purpose: str) -> DataFrame:
+    """Saves a table with a row per source in few files, whose size then is that of its rows: Spark
+    broadcasts it while it is small."""
+    return saved(table.hint("rebalance"), purpose)
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Judges every document: its statistics, ``base_failed``, ``distance`` and ``kept``.
 
@@ -133,17 +139,17 @@ def judged(docs: DataFrame) -> DataFrame:
 
     middle = sound.groupBy("_group").agg(*[F.percentile_approx(x, 0.5).alias(f"m{i}")
                                            for i, x in enumerate(FEATURES)])
-    estimate = saved(middle.withColumns({
+    estimate = _few_files(middle.withColumns({
         f"l{j}{i}": F.lit(FLOOR[i] if i == j else 0.0)
         for i, j in combinations_with_replacement(range(len(FEATURES)), 2)}), "source_estimates")
     for _ in range(STEPS):
         measured = _distances(sound, estimate)
-        half = saved(measured.groupBy("_group").agg(F.percentile_approx("distance", 0.5).alias("half")),
-                     "source_medians")
+        half = _few_files(measured.groupBy("_group").agg(F.percentile_approx("distance", 0.5).alias("half")),
+                          "source_medians")
         nearest = measured.join(half, "_group").where("distance <= half")
-        estimate = saved(_estimate(nearest, HALF_SCALE), "source_estimates")
-    estimate = saved(_estimate(_distances(sound, estimate).where(F.col("distance") <= NEAR), 1.0),
-                     "source_estimates")
+        estimate = _few_files(_estimate(nearest, HALF_SCALE), "source_estimates")
+    estimate = _few_files(_estimate(_distances(sound, estimate).where(F.col("distance") <= NEAR), 1.0),
+                          "source_estimates")
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)
     return _distances(vectors, estimate).withColumn("kept", kept).select(
         *[c for c in stats.columns if c not in ("distance", "kept")], "distance", "kept")
