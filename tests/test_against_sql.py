@@ -87,6 +87,7 @@ CASES = [
     (games.team_winning_streaks, games.TEAM_WINNING_STREAKS_SQL),
     (linkage.match_orphans_to_profiles, linkage.MATCH_ORPHANS_TO_PROFILES_SQL),
     (linkage.player_season_summary, linkage.PLAYER_SEASON_SUMMARY_SQL),
+    (linkage.reconcile_season_totals, linkage.RECONCILE_SEASON_TOTALS_SQL),
 ]
 
 JOB_CASES = [

@@ -26,9 +26,9 @@ if __package__ in (None, ""):
 
 def _reports() -> dict:
     """Every report function, by name: the public ``(spark, source)`` functions."""
-    from turfline.plans import audits, games, linkage, reports, seasons, tables, weather
+    from turfline.plans import audits, forecasts, games, linkage, reports, seasons, tables, weather
     found = {}
-    for module in (tables, reports, weather, games, seasons, linkage, audits):
+    for module in (tables, reports, weather, games, seasons, linkage, forecasts, audits):
         for name, value in vars(module).items():
             if callable(value) and getattr(value, "__module__", None) == module.__name__ \
                     and not name.startswith("_") and name.islower() \

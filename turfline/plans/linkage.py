@@ -1,5 +1,5 @@
 """Links between the player tables: profiles for statistics whose player id has none, whole player
-seasons, and estimates of how many players two tables share."""
+seasons, season statistics checked against games, and estimates of how many players two tables share."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from turfline.functions.cleaners import split_year_range
 from turfline.operators.tables import union_all
-from turfline.plans.tables import (CLEANED_DEFENSE_SQL, CLEANED_PASSING_SQL, CLEANED_RECEIVING_SQL,
-                                   CLEANED_RUSHING_SQL)
+from turfline.plans.tables import (CLEANED_DEFENSE_SQL, CLEANED_PASSING_SQL, CLEANED_QB_GAMES_SQL,
+                                   CLEANED_RB_GAMES_SQL, CLEANED_RECEIVING_SQL, CLEANED_RUSHING_SQL)
 from turfline.schemas import PLAYER_TABLES, STAT_TABLES
 from turfline.sources.io import replace_table
 from turfline.sources.layers import Layers, as_layers
@@ -86,6 +86,46 @@ def player_season_summary(spark: SparkSession, source: str | Layers, namespace:
     return replace_table(player_seasons(spark, source), namespace, "player_seasons")
 
 
+# What season statistics and game logs both record: the season table and the logs with the same column.
+MEASURES = {
+    "passing_yards": ("passing_stats", ("qb_game_logs",)),
+    "td_passes": ("passing_stats", ("qb_game_logs",)),
+    "rushing_yards": ("rushing_stats", ("qb_game_logs", "rb_game_logs")),
+    "rushing_tds": ("rushing_stats", ("qb_game_logs", "rb_game_logs")),
+    "receiving_yards": ("receiving_stats", ("rb_game_logs",)),
+    "receiving_tds": ("receiving_stats", ("rb_game_logs",)),
+}
+
+
+def reconcile_season_totals(spark: SparkSession, source: str | Layers) -> DataFrame:
+    """Season statistics beside the sums of the regular-season games, per measure, player and year.
+
+    There is a row wherever either side has one. A total is NULL if its side has no value, and so is
+    then the difference. All tables are stacked and summed in one aggregation, not joined.
+    """
+    layers = as_layers(spark, source)
+    stacked = None
+    for table in dict.fromkeys(t for season, logs in MEASURES.values() for t in (season, *logs)):
+        rows = layers.cleaned(table)
+        if table.endswith("_game_logs"):
+            rows = rows.where(F.col("season") == "Regular Season")
+        rows = rows.select("player_id", "year", F.lit(table).alias("source"), *[
+            F.col(m).alias(f"{'season' if table == season else 'game'}_{m}")
+            for m, (season, logs) in MEASURES.items() if table in (season, *logs)])
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    totals = stacked.groupBy("player_id", "year").agg(
+        F.collect_set("source").alias("sources"),
+        *[F.sum(f"{side}_{m}").alias(f"{side}_{m}") for m in MEASURES for side in ("season", "game")])
+    measures = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"season_{m}").alias("season_total"),
+                 F.col(f"game_{m}").alias("game_total"),
+                 F.arrays_overlap("sources", F.array(*map(F.lit, (season, *logs)))).alias("recorded"))
+        for m, (season, logs) in MEASURES.items()])
+    return totals.select("player_id", "year", F.inline(measures)).where("recorded").select(
+        "measure", "player_id", "year", "season_total", "game_total",
+        (F.col("season_total") - F.col("game_total")).alias("difference"))
+
+
 SKETCH_SIZE = 16  # log2 of the ids a summary keeps: an error of about 0.4 %
 
 
@@ -146,3 +186,15 @@ SELECT k.player_id, k.year, p.name, p.position, {", ".join(
     f"WHERE t.player_id = k.player_id AND t.year = k.year) AS {total}"
     for total, (table, column) in SEASON_TOTALS.items())}
 FROM k LEFT JOIN (SELECT DISTINCT player_id, name, position FROM players) p ON p.player_id = k.player_id"""
+
+_CLEANED_LOGS_SQL = {"qb_game_logs": CLEANED_QB_GAMES_SQL, "rb_game_logs": CLEANED_RB_GAMES_SQL}
+
+RECONCILE_SEASON_TOTALS_SQL = " UNION ALL ".join(f"""
+SELECT '{measure}' AS measure, player_id, year, s.total AS season_total, g.total AS game_total,
+       s.total - g.total AS difference
+FROM (SELECT player_id, year, CAST(sum({measure}) AS BIGINT) AS total
+      FROM ({_CLEANED_SQL[season]}) GROUP BY ALL) s
+FULL JOIN (SELECT player_id, year, CAST(sum({measure}) AS BIGINT) AS total FROM ({" UNION ALL ".join(
+    f"SELECT player_id, year, {measure} FROM ({_CLEANED_LOGS_SQL[log]}) WHERE season = 'Regular Season'"
+    for log in logs)}) GROUP BY ALL) g USING (player_id, year)"""
+    for measure, (season, logs) in MEASURES.items())
