@@ -24,15 +24,28 @@ def _normal(lines: str, drop: int) -> Column:
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Adds ``lines``: the level (number of ``>``) and normalised words of every line of ``text``,
-    and ``own``: the text without quoted lines."""
-    split = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
-    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\s", ""))
-    lines = F.transform(split, lambda line: F.struct(
-        level(line).alias("level"),
-        F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, QUOTE, ""), r"\s+", " "))).alias("body")))
-    own = F.array_join(F.filter(split, lambda line: ~line.rlike(QUOTE)), "\n")
-    return messages.withColumn("lines", lines).withColumn("own", F.regexp_replace(own, r"^\s+|\s+$", ""))
+    """What is compared of every message: hashes of its lines, and the text without quoted ones.
+
+    ``whole`` stands for all lines and ``answers`` for the quoted ones without one level (NULL without any);
+    ``wrote`` and ``cited`` have a hash for every line of its own and every line quoted directly.
+    """
+    text = F.coalesce("text", F.lit(""))
+    # Letters and spaces are made alike in the whole text at once, so that little is left to do per line.
+    alike = F.regexp_replace(F.regexp_replace(F.lower(text), r"\r?\n", "\n"), r"[\s&&[^\n]]+", " ")
+    marks = F.transform(F.split(alike, "\n"), lambda line: F.struct(
+        line.alias("line"), F.length(F.regexp_extract(line, QUOTE, 0)).alias("quoted")))
+    lines = F.transform(marks, lambda mark: F.struct(
+        F.length(F.replace(F.substring(mark["line"], F.lit(1), mark["quoted"]), F.lit(" "), F.lit(""))).alias("level"),
+        F.trim(F.substring(mark["line"], mark["quoted"] + 1, F.length(mark["line"]))).alias("body")))
+    own = F.array_join(F.filter(F.split(text, r"\r?\n"), lambda line: ~line.rlike(r"^\s*>")), "\n")
+    at_level = "array_distinct(transform(filter(lines, l -> l.level = {} AND l.body <> ''), l -> xxhash64(l.body)))"
+    return messages.withColumn("lines", lines) \
+        .withColumn("quoted", F.expr("filter(lines, l -> l.level > 0)")).select(
+            "message_id", "role",
+            F.when(F.col("text").isNotNull(), F.regexp_replace(own, r"^\s+|\s+$", "")).alias("text"),
+            F.expr("exists(lines, l -> l.body <> '')").alias("has_text"), _normal("lines", 0).alias("whole"),
+            F.when(F.size("quoted") > 0, _normal("quoted", 1)).alias("answers"),
+            F.expr(at_level.format(0)).alias("wrote"), F.expr(at_level.format(1)).alias("cited"))
 
 
 def _latest_before(replies: DataFrame, messages: DataFrame) -> DataFrame:
@@ -56,19 +69,13 @@ def _latest_before(replies: DataFrame, messages: DataFrame) -> DataFrame:
         .select("message_id", F.coalesce("latest", "before").alias("full")).where("full IS NOT NULL")
 
 
-def parents(lines: DataFrame) -> DataFrame:
+def parents(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) of every message that quotes an earlier one, that is, one with a
-    smaller id. Of several messages with the quoted text the latest before the reply is taken."""
-    keys = saved(lines.select(
-        "message_id", _normal("lines", 0).alias("whole"),
-        F.expr("exists(lines, l -> l.body <> '')").alias("has_text"),
-        F.expr("filter(lines, l -> l.level > 0)").alias("quoted"),
-        F.expr("array_distinct(transform(filter(lines, l -> l.level = 0 AND l.body <> ''), l -> xxhash64(l.body)))")
-        .alias("wrote"),
-        F.expr("array_distinct(transform(filter(lines, l -> l.level = 1 AND l.body <> ''), l -> xxhash64(l.body)))")
-        .alias("cited")).where("has_text"), "quotation_keys")
-    replies = keys.where("size(quoted) > 0")
-    full = _latest_before(replies.select("message_id", _normal("quoted", 1).alias("whole")),
+    smaller id. Takes :func:`parsed` messages. Of several messages with the quoted text the latest
+    before the reply is taken."""
+    keys = messages.where("has_text")
+    replies = keys.where("answers IS NOT NULL")
+    full = _latest_before(replies.select("message_id", F.col("answers").alias("whole")),
                           keys.select("message_id", "whole"))
     # A line that several messages wrote does not tell which of them is meant.
     owned = keys.select("message_id", F.explode("wrote").alias("line")).groupBy("line") \
@@ -94,9 +101,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.where("message_id IS NOT NULL").groupBy(F.col("message_id").cast("long").alias("message_id")) \
         .agg(F.min(F.struct("text", "role")).alias("first")).select("message_id", "first.*")
-    lines = parsed(messages)
-    links = parents(lines)
-    texts = lines.select("message_id", "role", F.when(F.col("text").isNotNull(), F.col("own")).alias("text"))
+    messages = saved(parsed(messages), "parsed_messages")
+    links = parents(messages)
+    texts = messages.select("message_id", "role", "text")
     # Each round doubles the number of replies that a row looks back over.
     back = saved(texts.select("message_id").join(links, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("origin"),
