@@ -77,6 +77,13 @@ def test_keyed_aggregates_combine_before_the_shuffle(spark, data_dir, query, par
     assert partial in tree[exchange:], "no partial aggregate below the first exchange"
 
 
+@pytest.mark.parametrize("query", [audits.audit_foreign_keys, audits.orphan_stat_rows], ids=lambda q: q.__name__)
+def test_id_audits_neither_sort_nor_join(spark, data_dir, query):
+    # Sorting all profiles once per child table took memory that grew with the profiles.
+    text = plan(query(spark, f"{data_dir}/sf0.001"))
+    assert "Sort" not in text and "Join" not in text
+
+
 def test_ranked_top_k_limits_each_task_before_the_shuffle(spark, data_dir):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

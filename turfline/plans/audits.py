@@ -4,9 +4,9 @@ The tables promise keys only in prose, so these reports measure how far the
 data keeps them: row counts, key uniqueness, references from statistics to
 profiles, and the keys that hold conflicting modeled rows.
 
-Scale notes. Every audit aggregates per key before it joins, so a player id
-holding a large share of a table contributes one partial row per task, and
-the profile table is aggregated once for all six child tables.
+Scale notes. Every audit aggregates per key within each task first, so a player
+id holding a large share of a table contributes one partial row per task, and
+the profile table is read once for all six child tables.
 """
 
 from __future__ import annotations
@@ -66,13 +66,17 @@ def approx_distinct_keys(spark: SparkSession, source: str | Layers,
         for t in PLAYER_TABLES])
 
 
-def _child_id_counts(layers: Layers) -> DataFrame:
-    """(table_name, player_id, rows) for every non-NULL id of the six child tables."""
-    return union_all(*[
-        layers.staging(t).where(F.col("player_id").isNotNull()).groupBy("player_id")
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(t).alias("table_name"), "player_id", "rows")
-        for t in STAT_TABLES])
+def _id_uses(layers: Layers) -> DataFrame:
+    """One row per non-NULL player id: its ``profiles`` and its rows in each child table.
+
+    All tables are counted in one aggregation, so the ids are neither sorted nor joined, and each
+    crosses the network once per task that read it.
+    """
+    tables = ("players",) + STAT_TABLES
+    uses = union_all(*[layers.staging(t).select("player_id", F.lit(t).alias("_table")) for t in tables])
+    return uses.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        *[F.expr(f"count(1) FILTER (WHERE _table = '{t}')").alias("profiles" if t == "players" else t)
+          for t in tables])
 
 
 def audit_foreign_keys(spark: SparkSession, source: str | Layers) -> DataFrame:
@@ -80,32 +84,24 @@ def audit_foreign_keys(spark: SparkSession, source: str | Layers) -> DataFrame:
 
     ``joined_count`` is the row count of the child-profile inner join, computed
     as the sum over ids of (child rows x profile rows) without building it.
-    Each child table gets a global aggregate, so it has a row even when empty;
-    the identical profile aggregation is planned once and its exchange reused.
+    The sums are global, so a child table has its row even when it is empty.
     """
-    layers = as_layers(spark, source)
-    parents = layers.staging("players").where(F.col("player_id").isNotNull()) \
-        .groupBy("player_id").agg(F.count(F.lit(1)).alias("profiles"))
-    parts = []
-    for t in STAT_TABLES:
-        ids = layers.staging(t).where(F.col("player_id").isNotNull()).groupBy("player_id") \
-                    .agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(ids.join(parents, "player_id", "left").agg(
-            F.lit(t).alias("table_name"),
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("id_count"),
-            F.coalesce(F.sum(F.col("rows") * F.col("profiles")), F.lit(0)).cast("bigint")
-             .alias("joined_count"),
-            F.coalesce(F.sum(F.when(F.col("profiles").isNull(), F.col("rows"))), F.lit(0))
-             .cast("bigint").alias("orphan_count")))
-    return union_all(*parts)
+    counts = {"id_count": lambda rows: rows,
+              "joined_count": lambda rows: rows * F.col("profiles"),
+              "orphan_count": lambda rows: F.when(F.col("profiles") == 0, rows)}
+    sums = _id_uses(as_layers(spark, source)).agg(*[
+        F.struct(F.lit(t).alias("table_name"), *[
+            F.coalesce(F.sum(count(F.col(t))), F.lit(0)).cast("bigint").alias(name)
+            for name, count in counts.items()]).alias(t) for t in STAT_TABLES])
+    return sums.select(F.inline(F.array(*STAT_TABLES)))
 
 
 def orphan_stat_rows(spark: SparkSession, source: str | Layers) -> DataFrame:
     """Player ids used by statistics rows that have no profile, with their row counts."""
-    layers = as_layers(spark, source)
-    ids = layers.staging("players").select("player_id")
-    return _child_id_counts(layers).join(ids, "player_id", "left_anti") \
-                                   .select("table_name", "player_id", "rows")
+    orphans = _id_uses(as_layers(spark, source)).where(F.col("profiles") == 0)
+    tables = F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("rows")) for t in STAT_TABLES])
+    return orphans.select("player_id", F.inline(tables)).where(F.col("rows") > 0) \
+                  .select("table_name", "player_id", "rows")
 
 
 def key_conflicts(spark: SparkSession, source: str | Layers) -> DataFrame:
