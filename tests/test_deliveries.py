@@ -119,6 +119,12 @@ def test_many_repeats_are_all_set_aside(spark, monkeypatch):
     assert {r.reason: r["count"] for r in out.groupBy("reason").count().collect()} == {None: 1, "repeat": 99}
 
 
+def test_raw_logs_are_shuffled_once_to_judge_them(spark, data_dir):
+    logs, players = (read_table(spark, f"{data_dir}/sf0.001", t) for t in ("rb_game_logs", "players"))
+    judged = judged_game_logs(logs, players, "rb_game_logs")
+    assert judged.inputFiles() and not set(judged.inputFiles()) & set(logs.inputFiles())
+
+
 def test_quarantine_splits_the_input(spark, data_dir):
     root, accepted, refused = f"{data_dir}/sf0.001", new("accepted"), new("refused")
     quarantine_game_logs(spark, root, accepted, refused)

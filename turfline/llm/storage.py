@@ -5,19 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turfline.session import run_folder
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Writes ``df`` once to a new folder below the shared checkpoint folder and reads it back.
-
-    This cuts the lineage: what follows recomputes from the saved files when an executor is
-    lost, and a table used several times is computed once.
-    """
-    spark = df.sparkSession
-    folder = run_folder(spark, purpose)
-    df.write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+from turfline.sources.io import saved
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -19,8 +19,7 @@ from turfline.plans import clean
 from turfline.plans.saving import new_namespace
 from turfline.schemas import (CLEANED, GAME_LOG_TABLES, KEYS, MODELED_COLUMNS, SEASON_TABLES,
                               SHORT_NAMES)
-from turfline.session import run_folder
-from turfline.sources.io import (qualified, read_partitioned, replace_partition, replace_table,
+from turfline.sources.io import (qualified, read_partitioned, replace_partition, replace_table, saved,
                                  store_partitioned)
 from turfline.sources.layers import Layers, as_layers
 
@@ -87,24 +86,27 @@ def judged_game_logs(logs: DataFrame, players: DataFrame, table: str) -> DataFra
     fail on a value), ``no_profile`` (no such player), ``conflicting_key`` (a different row has the
     same key), ``repeat`` (all but one of equal rows). Equal rows are counted before anything is
     joined and written out again at the end, so a row repeated very often is no burden.
+
+    The counted rows are saved, and what is wrong with a key is found from the key columns alone. Whole
+    rows are thus shuffled to count them, and once more only if too many keys are faulty to broadcast.
     """
     keys, columns = list(KEYS[table]), MODELED_COLUMNS[table]
-    rows = logs.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    shared = rows.groupBy(*keys).agg((F.count(F.lit(1)) > 1).alias("_shared")).where("_shared")
-    known = players.select("player_id").distinct().withColumn("_known", F.lit(True))
+    rows = saved(logs.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")), "counted_game_logs")
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    known = players.select("player_id").distinct().withColumn("_known", F.lit(True))
+    faulty = rows.where(~missing).groupBy(*keys).agg((F.count(F.lit(1)) > 1).alias("_shared")) \
+                 .join(known, "player_id", "left").where(F.col("_shared") | F.col("_known").isNull())
     reason = F.when(missing, "missing_key").when(_malformed(table), "malformed") \
-              .when(F.col("_known").isNull(), "no_profile").when(F.col("_shared"), "conflicting_key")
-    rows = rows.join(known, "player_id", "left").join(shared, keys, "left") \
-               .select(*columns, reason.alias("reason"), "_copies")
-    # The copies of a row: all with its reason, or one without and the others as repeats.
-    spare = F.col("_copies") - F.when(F.col("reason").isNull(), 1).otherwise(0)
-    parts = F.transform(F.sequence(F.lit(0), F.floor((spare - 1) / COPIES)),
-                        lambda i: F.least(F.lit(COPIES), spare - i * COPIES).cast("int"))
-    again = rows.where(spare > 0).withColumn("_part", F.explode(parts)) \
-                .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_part")))) \
-                .select(*columns, F.coalesce("reason", F.lit("repeat")).alias("reason"))
-    return rows.where(F.col("reason").isNull()).select(*columns, "reason").union(again)
+              .when(F.col("_shared").isNotNull() & F.col("_known").isNull(), "no_profile") \
+              .when(F.col("_shared"), "conflicting_key")
+    # Of the copies of a row without a reason, the first is used and the others are repeats.
+    parts = F.transform(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPIES)),
+                        lambda i: F.least(F.lit(COPIES), F.col("_copies") - i * COPIES).cast("int"))
+    again = F.when((F.col("_part") > 0) | (F.col("_copy") > 0), "repeat")
+    return rows.join(faulty, keys, "left").select(*columns, reason.alias("reason"), "_copies") \
+               .select("*", F.posexplode(parts).alias("_part", "_size")) \
+               .select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("_size"))).alias("_copy", "_")) \
+               .select(*columns, F.coalesce("reason", again).alias("reason"))
 
 
 def quarantine_game_logs(spark: SparkSession, source: str | Layers, cleaned_ns: str = "cleaned_accepted",
@@ -118,10 +120,7 @@ def quarantine_game_logs(spark: SparkSession, source: str | Layers, cleaned_ns:
     layers = as_layers(spark, source)
     reports = []
     for table in GAME_LOG_TABLES:
-        judged = judged_game_logs(layers.staging(table), layers.staging("players"), table)
-        folder = run_folder(spark, "judged_game_logs")
-        judged.write.parquet(folder)
-        judged = spark.read.schema(judged.schema).parquet(folder)
+        judged = saved(judged_game_logs(layers.staging(table), layers.staging("players"), table), "judged_game_logs")
         accepted = judged.where(F.col("reason").isNull()).drop("reason")
         replace_table(clean.CLEANERS[table](accepted), cleaned_ns, SHORT_NAMES[table])
         refused = replace_table(judged.where(F.col("reason").isNotNull()), quarantine_ns, SHORT_NAMES[table])
@@ -165,9 +164,7 @@ def deliver_team_years(spark: SparkSession, delivery: DataFrame, namespace: str
     if not spark.catalog.tableExists(target):
         store_partitioned(new, namespace, TEAM_YEARS, "year")
     else:
-        folder = run_folder(spark, "team_years")
-        new.write.parquet(folder)
-        new = spark.read.schema(new.schema).parquet(folder)
+        new = saved(new, "team_years")
         for year, in new.select("year").distinct().orderBy("year").collect():
             replace_partition(new.where(F.col("year") == year), namespace, TEAM_YEARS, year)
     stored = spark.table(qualified(namespace, TEAM_YEARS)).select("player_id", "year", "teams")
