@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.test_seasons import Tables
+from turfline.plans import forecasts
 from turfline.plans.forecasts import ERRORS, FEATURES, MODEL, forecast_rushing_yards
 from turfline.sources.layers import as_layers
 
@@ -55,5 +56,19 @@ def test_a_first_season_is_forecast_from_its_own_weeks(spark):
     assert found == [(1, 0.0), (2, 2.0), (2, 2.0)]
 
 
+def test_raw_logs_are_cleaned_once(spark, data_dir, monkeypatch):
+    root, read = f"{data_dir}/sf0.001", {}
+    for step in ("known_before", "fit_weights"):
+        def noted(games, *rest, step=step, run=getattr(forecasts, step)):
+            read[step] = set(games.inputFiles())
+            return run(games, *rest)
+        monkeypatch.setattr(forecasts, step, noted)
+    forecast_rushing_yards(spark, root)
+    raw = set(as_layers(spark, root).staging("rb_game_logs").inputFiles())
+    assert read["known_before"] and not read["known_before"] & raw
+    # The features are saved too, as the fit goes over them more than once.
+    assert read["fit_weights"] and not read["fit_weights"] & (raw | read["known_before"])
+
+
 def test_no_rows_give_no_forecasts(spark):
     assert forecast_rushing_yards(spark, Tables(spark, rb_game_logs=([], SCHEMA))).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turfline.plans.saving import new_namespace
-from turfline.sources.io import replace_table
+from turfline.sources.io import replace_table, saved
 from turfline.sources.layers import Layers, as_layers
 
 MODEL, FORECASTS, ERRORS = "rushing_forecast_model", "rushing_forecasts", "rushing_forecast_errors"
@@ -73,22 +73,23 @@ def forecast_rushing_yards(spark: SparkSession, source: str | Layers, namespace:
     season's average so far, over the games that have such an average.
     """
     namespace = namespace or new_namespace("forecasts")
-    games = as_layers(spark, source).cleaned("rb_game_logs").where(F.col("season") == "Regular Season") \
-        .select("player_id", "year", "week", "opponent", "home_or_away", "rushing_yards")
+    # Cleaned once: every later step reads the six columns that it needs, not the raw rows.
+    games = saved(as_layers(spark, source).cleaned("rb_game_logs").where(F.col("season") == "Regular Season")
+                  .select("player_id", "year", "week", "opponent", "home_or_away", "rushing_yards"), "forecast_games")
     latest = games.agg(F.max("year")).first()[0]
     earlier = F.col("year") < F.lit(latest)
     league_average = games.where(earlier).agg(F.avg("rushing_yards")).first()[0] or 0.0
-    rows = known_before(games, league_average)
+    rows = saved(known_before(games, league_average), "forecast_rows")
     weights = replace_table(
         spark.createDataFrame(list(fit_weights(rows.where(earlier)).items()), "feature string, weight double"),
         namespace, MODEL)
     weight = {row.feature: row.weight for row in weights.collect()}
     forecast = sum((F.col(name) * weight[name] for name in FEATURES), F.lit(weight["constant"]))
-    saved = replace_table(rows.where(F.col("year") == F.lit(latest)).select(
+    forecasts = replace_table(rows.where(F.col("year") == F.lit(latest)).select(
         "player_id", "year", "week", "opponent", "rushing_yards", forecast.alias("forecast_yards"),
         "earlier_average"), namespace, FORECASTS)
     error = lambda guess: F.avg(F.pow(F.col(guess) - F.col("rushing_yards"), 2))
-    replace_table(saved.where("rushing_yards IS NOT NULL AND earlier_average IS NOT NULL").agg(
+    replace_table(forecasts.where("rushing_yards IS NOT NULL AND earlier_average IS NOT NULL").agg(
         F.count(F.lit(1)).alias("games"), error("forecast_yards").alias("forecast_error"),
         error("earlier_average").alias("season_average_error")), namespace, ERRORS)
-    return saved.drop("earlier_average")
+    return forecasts.drop("earlier_average")
