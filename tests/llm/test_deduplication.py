@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import line_dedup, near_dedup, passage_dedup, quality
 from tests.llm.brute import groups, odd_documents, prose, shingle_set, words
+from turfline.llm import repeated_passages as passages
 from turfline.llm.line_chunks import without_repeated_chunks
 from turfline.llm.near_duplicates import forest, near_duplicates
 from turfline.llm.near_vectors import near_vectors
@@ -75,6 +76,15 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_task_links_one_bucket_of_seeds(spark, monkeypatch):
+    text = " ".join(f"w{i}" for i in range(4000))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").repartition(2, "doc_id")
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 2 * len(text) // 15)
+    monkeypatch.setattr(passages, "BATCH_BYTES", 1)  # one document each, so that only buckets link them
+    links = passages.seed_links(docs, 4).groupBy(F.spark_partition_id()).count().collect()
+    assert len(links) == 16 and sum(r["count"] for r in links) == 3997
+
+
 def test_exact_passages_are_found_from_the_least_length_on(spark):
     rows, lengths = [], {}
     for i in range(40):
